@@ -7,6 +7,7 @@ written to a machine-local temporary folder, since executors on other hosts coul
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,9 +24,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         return configured.rstrip("/") if configured else current.rsplit("/", 1)[0]
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
+            )
+        # A single-machine session: its one process is the only reader, so a private folder of
+        # this run is shared enough.
+        configured = tempfile.mkdtemp(prefix="topiary-checkpoints-")
     sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
