@@ -66,10 +66,13 @@ def remove_stop_words(
     """
     words = stop_words if isinstance(stop_words, list) else stop_word_list(stop_words)
     if words is not None:
-        remover = StopWordsRemover(
-            inputCol=input_col, outputCol=output_col, stopWords=words, caseSensitive=True
-        )
-        return remover.transform(df)
+        # StopWordsRemover rejects null arrays: feed it an empty array and restore the null after.
+        empty = F.array().cast(T.ArrayType(T.StringType()))
+        guarded = df.withColumn("_sw_in", F.coalesce(F.col(input_col), empty))
+        remover = StopWordsRemover(inputCol="_sw_in", outputCol="_sw_out", stopWords=words, caseSensitive=True)
+        out = remover.transform(guarded)
+        out = out.withColumn(output_col, F.when(F.col(input_col).isNull(), F.lit(None)).otherwise(F.col("_sw_out")))
+        return out.drop("_sw_in", "_sw_out")
     if id_col is None:
         raise ValueError("a stop list this long needs id_col to rebuild the arrays")
     stop = stop_words.select(tx.normalize_stop_word("word").alias("_w")).distinct()

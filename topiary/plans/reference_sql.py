@@ -20,7 +20,7 @@ FROM documents
 """
 
 SPLIT_WHITESPACE = rf"""
-SELECT doc_id, list_filter(regexp_split_to_array(lower(text), '{_WS}+'), w -> w <> '') AS words
+SELECT doc_id, list_filter(regexp_split_to_array(lower(text), '{_WS}+'), lambda w: w <> '') AS words
 FROM documents
 """
 
@@ -33,7 +33,7 @@ stop AS (
 REMOVE_STOP_WORDS = rf"""
 WITH {_STOP_SET},
 words AS (
-    SELECT doc_id, text, list_filter(regexp_split_to_array(lower(text), '{_WS}+'), w -> w <> '') AS ws
+    SELECT doc_id, text, list_filter(regexp_split_to_array(lower(text), '{_WS}+'), lambda w: w <> '') AS ws
     FROM documents
 ),
 exploded AS (
@@ -54,7 +54,7 @@ FROM words LEFT JOIN kept USING (doc_id)
 SPLIT_AND_FILTER_WORDS = rf"""
 WITH {_STOP_SET},
 words AS (
-    SELECT doc_id, list_filter(regexp_split_to_array(lower(text), '{_WS}+'), w -> w <> '') AS ws
+    SELECT doc_id, list_filter(regexp_split_to_array(lower(text), '{_WS}+'), lambda w: w <> '') AS ws
     FROM documents
     WHERE text IS NOT NULL
 ),
