@@ -16,12 +16,22 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topiary.session import checkpoint_root, shuffle_partitions
+from topiary.session import checkpoint_root
 
 DEFAULT_K = 10
 DEFAULT_MAX_ITER = 10
 DEFAULT_SEED = 1
 DEFAULT_TERMS_PER_TOPIC = 10
+# Training partitions: one per this many documents, within these bounds. The count depends on the
+# corpus size only, never on how the input arrived, so a seed reproduces the same model; it stays
+# small on small corpora, where per-task overhead (a k x vocabulary statistics matrix per task)
+# would dominate, and grows with the corpus up to the upper bound.
+DOCS_PER_TRAINING_PARTITION = 2_500
+MAX_TRAINING_PARTITIONS = 8_192
+
+
+def training_partitions(corpus_size: int) -> int:
+    return max(1, min(MAX_TRAINING_PARTITIONS, -(-corpus_size // DOCS_PER_TRAINING_PARTITION)))
 
 
 @dataclass
@@ -42,7 +52,10 @@ def mini_batch_fraction(corpus_size: int) -> float:
 
 
 def training_layout(vectors: DataFrame, num_partitions: int, id_col: str = "doc_id") -> DataFrame:
-    """Deterministic placement of documents: hash of the id into a fixed number of partitions."""
+    """Deterministic placement of documents: hash of the id into a fixed number of partitions.
+
+    An explicit partition count is kept as is by adaptive execution (it never coalesces it).
+    """
     return vectors.repartition(num_partitions, id_col).sortWithinPartitions(id_col)
 
 
@@ -69,7 +82,7 @@ def fit_lda(
     if corpus_size <= 0:
         raise ValueError("cannot train a topic model on an empty corpus")
     spark = vectors.sparkSession
-    parts = num_partitions or shuffle_partitions(spark)
+    parts = num_partitions or training_partitions(corpus_size)
     layout = training_layout(vectors.select(id_col, features_col), parts, id_col)
     layout = layout.persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -2,9 +2,8 @@
 
 :func:`prepare_corpus` is the preparation half of every topic job. It computes the terms of each
 document once and persists them, because three consumers read them (vocabulary counting, the long
-vector table and the sparse vectors). The vocabulary is collected once - it is bounded by
-``vocab_size`` - and re-created as a small local DataFrame, so later joins against it neither
-recompute the term counts nor depend on anything but its ≤ ``vocab_size`` rows.
+vector table and the sparse vectors). The vocabulary (at most ``vocab_size`` rows) is checkpointed
+to the shared checkpoint folder and collected once as the term list the vectoriser needs.
 """
 
 from __future__ import annotations
@@ -24,8 +23,7 @@ from topiary.operators.vocabulary import (
     count_vectors,
     count_vectors_long,
 )
-
-VOCABULARY_SCHEMA = "term_id int, term string, term_count bigint"
+from topiary.session import checkpoint_root
 
 
 @dataclass
@@ -34,7 +32,7 @@ class PreparedCorpus:
 
     docs: DataFrame  # documents with non-null text: (doc_id, text, ...)
     terms: DataFrame  # (doc_id, terms array<string>), persisted
-    vocabulary: DataFrame  # (term_id, term, term_count), small and local
+    vocabulary: DataFrame  # (term_id, term, term_count), checkpointed
     vocabulary_terms: list[str]
     vectors: DataFrame  # (doc_id, features)
     corpus_size: int
@@ -68,16 +66,19 @@ def prepare_corpus(
         terms = terms.withColumnRenamed(id_col, "doc_id")
     terms = terms.persist(StorageLevel.MEMORY_AND_DISK)
     corpus_size = terms.count()
-    vocab_rows = build_vocabulary(terms, vocab_size).orderBy("term_id").collect()
-    if require_vocabulary and corpus_size == 0:
-        terms.unpersist()
-        raise ValueError("the corpus is empty: no document has text")
-    if require_vocabulary and not vocab_rows:
+    # The vocabulary is checkpointed (it is small): reports built on it stay valid, and cheap, after
+    # the terms are released.
+    checkpoint_root(spark)
+    vocabulary = build_vocabulary(terms, vocab_size).checkpoint(eager=True)
+    vocabulary_terms = [r.term for r in vocabulary.select("term_id", "term").orderBy("term_id").collect()]
+    if require_vocabulary and (corpus_size == 0 or not vocabulary_terms):
         terms.unpersist()
-        raise ValueError("the vocabulary is empty: no document has a term")
-    vocabulary = spark.createDataFrame([tuple(r) for r in vocab_rows], VOCABULARY_SCHEMA)
-    vocabulary_terms = [r.term for r in vocab_rows]
-    vectors = count_vectors(terms, vocabulary_terms) if vocabulary_terms else terms.withColumn("features", F.lit(None))
+        what = "no document has text" if corpus_size == 0 else "no document has a term"
+        raise ValueError(f"cannot train on this corpus: {what}")
+    if vocabulary_terms:
+        vectors = count_vectors(terms, vocabulary_terms)
+    else:
+        vectors = terms.withColumn("features", F.lit(None))
     return PreparedCorpus(
         docs=with_text,
         terms=terms,
