@@ -57,7 +57,8 @@ def approx_top_terms(
 
 def approx_distinct_terms(terms: DataFrame, terms_col: str = "terms", rsd: float = 0.01) -> DataFrame:
     """One row: HyperLogLog++ estimate of the number of different terms (order and repeats do not matter)."""
-    return terms.select(F.explode(terms_col).alias("term")).agg(
+    exploded = terms.select(F.explode_outer(terms_col).alias("term")).where(F.col("term").isNotNull())
+    return exploded.agg(
         F.approx_count_distinct("term", rsd).cast("bigint").alias("distinct_terms")
     )
 

@@ -76,7 +76,7 @@ def remove_stop_words(
     if id_col is None:
         raise ValueError("a stop list this long needs id_col to rebuild the arrays")
     stop = stop_words.select(tx.normalize_stop_word("word").alias("_w")).distinct()
-    exploded = df.select(id_col, F.posexplode(input_col).alias("_pos", "_w"))
+    exploded = df.select(id_col, F.posexplode_outer(input_col).alias("_pos", "_w")).where(F.col("_w").isNotNull())
     kept = exploded.join(stop, "_w", "left_anti")
     rebuilt = kept.groupBy(id_col).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_pos", "_w"))), lambda s: s["_w"]).alias(
@@ -92,6 +92,16 @@ def remove_stop_words(
     )
 
 
+def explode_terms(df: DataFrame, terms_col: str = "terms", keep: tuple[str, ...] = (), alias: str = "term") -> DataFrame:
+    """``(*keep, term)``: one row per term occurrence.
+
+    Uses the outer generator and drops the null rows it emits for empty arrays: a plain ``explode``
+    makes the optimizer infer a ``size(terms) > 0`` filter and push it below the input's exchange,
+    which would evaluate the stemmer twice.
+    """
+    return df.select(*keep, F.explode_outer(terms_col).alias(alias)).where(F.col(alias).isNotNull())
+
+
 def word_tokens(text: Column | str) -> Column:
     """Words of a text before stemming: numbers stripped, lower-cased, UAX #29 segments."""
     return tx.tokenize(tx.lowercase(tx.strip_numbers(text)))
@@ -132,7 +142,7 @@ def term_statistics(terms: DataFrame, terms_col: str = "terms", by: tuple[str, .
     """
     rows = terms.select(
         *by,
-        F.inline(
+        F.inline_outer(
             F.concat(
                 F.transform(terms_col, lambda t: F.struct(t.alias("term"), F.lit(1).alias("o"), F.lit(0).alias("d"))),
                 F.transform(
@@ -142,7 +152,7 @@ def term_statistics(terms: DataFrame, terms_col: str = "terms", by: tuple[str, .
             )
         ),
     )
-    return rows.groupBy(*by, "term").agg(
+    return rows.where(F.col("term").isNotNull()).groupBy(*by, "term").agg(
         F.sum("o").cast("bigint").alias("term_count"),
         F.sum("d").cast("bigint").alias("doc_count"),
     )
@@ -150,11 +160,7 @@ def term_statistics(terms: DataFrame, terms_col: str = "terms", by: tuple[str, .
 
 def term_counts(terms: DataFrame, terms_col: str = "terms") -> DataFrame:
     """``(term, term_count)``: total occurrences of every term."""
-    return (
-        terms.select(F.explode(terms_col).alias("term"))
-        .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("term_count"))
-    )
+    return explode_terms(terms, terms_col).groupBy("term").agg(F.count(F.lit(1)).alias("term_count"))
 
 
 def distinct_terms_in_order(terms_col: str = "terms") -> Column:

@@ -12,7 +12,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topiary.operators.terms import term_counts
+from topiary.operators.terms import explode_terms, term_counts
 from topiary.session import checkpoint_root
 
 DEFAULT_VOCAB_SIZE = 20_000
@@ -50,7 +50,7 @@ def count_vectors_long(
     Terms outside the vocabulary are dropped by the (broadcast) join before the only shuffle, the
     aggregation on ``(doc_id, term_id)``; documents without vocabulary terms give no row.
     """
-    exploded = terms.select(id_col, F.explode(terms_col).alias("term"))
+    exploded = explode_terms(terms, terms_col, keep=(id_col,))
     known = exploded.join(_lookup_side(vocabulary.select("term", "term_id"), vocab_size), "term")
     return known.groupBy(id_col, "term_id").agg(F.count(F.lit(1)).alias("tf"))
 

@@ -19,7 +19,6 @@ from topiary.operators.terms import document_terms, stop_word_list
 from topiary.operators.vocabulary import (
     DEFAULT_VOCAB_SIZE,
     build_vocabulary,
-    corpus_stats,
     count_vectors,
     count_vectors_long,
 )
@@ -41,7 +40,14 @@ class PreparedCorpus:
         return count_vectors_long(self.terms, self.vocabulary, len(self.vocabulary_terms) or 1)
 
     def stats(self) -> DataFrame:
-        return corpus_stats(self.docs, self.vocabulary, self.vectors_long())
+        """One row: corpus_size, vocab_size, nonzero_entries, token_occurrences (one pass over the vectors)."""
+        vectors = self.vectors_long()
+        return vectors.agg(
+            F.lit(self.corpus_size).cast("bigint").alias("corpus_size"),
+            F.lit(len(self.vocabulary_terms)).cast("bigint").alias("vocab_size"),
+            F.count(F.lit(1)).cast("bigint").alias("nonzero_entries"),
+            F.coalesce(F.sum("tf"), F.lit(0)).cast("bigint").alias("token_occurrences"),
+        )
 
     def release(self) -> None:
         self.terms.unpersist()

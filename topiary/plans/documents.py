@@ -126,17 +126,33 @@ def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return vb.build_vocabulary(_terms(spark, data_dir))
 
 
+def _vocabulary_corpus(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> PreparedCorpus:
+    """Terms computed once and persisted, with the vocabulary; for jobs that need both."""
+    docs = read_documents(spark, data_dir, ["doc_id", "text", *keep])
+    return prepare_corpus(docs, read_stop_words(spark, data_dir), require_vocabulary=False)
+
+
+def _materialised(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a result under the shared checkpoint folder and return the written table."""
+    out = work_path(spark, name)
+    df.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def count_vectorize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-form raw term counts of vocabulary terms per document."""
-    terms = _terms(spark, data_dir)
-    return vb.count_vectors_long(terms, vb.build_vocabulary(terms))
+    corpus = _vocabulary_corpus(spark, data_dir)
+    out = _materialised(spark, corpus.vectors_long(), "count-vectors")
+    corpus.release()
+    return out
 
 
 def count_nonzero_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of stored count-vector entries: distinct (document, vocabulary term) pairs."""
-    terms = _terms(spark, data_dir)
-    vectors = vb.count_vectors_long(terms, vb.build_vocabulary(terms))
-    return vectors.agg(F.count(F.lit(1)).cast("bigint").alias("nonzero_entries"))
+    corpus = _vocabulary_corpus(spark, data_dir)
+    n = corpus.vectors_long().count()
+    corpus.release()
+    return spark.createDataFrame([(n,)], "nonzero_entries bigint")
 
 
 def assign_doc_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,10 +168,10 @@ def count_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents, vocabulary size, stored vector entries and vocabulary-term occurrences."""
-    docs = read_documents(spark, data_dir)
-    terms = tm.document_terms(docs, read_stop_words(spark, data_dir))
-    vocabulary = vb.build_vocabulary(terms)
-    return vb.corpus_stats(docs.where(F.col("text").isNotNull()), vocabulary, vb.count_vectors_long(terms, vocabulary))
+    corpus = _vocabulary_corpus(spark, data_dir)
+    row = corpus.stats().collect()[0]
+    corpus.release()
+    return spark.createDataFrame([tuple(row)], "corpus_size bigint, vocab_size bigint, nonzero_entries bigint, token_occurrences bigint")
 
 
 def corpus_stats_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +182,7 @@ def corpus_stats_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum(F.size("terms")), F.lit(0)).cast("bigint").alias("term_occurrences"),
     )
     distinct = (
-        terms.select("lang", F.explode(F.array_distinct("terms")).alias("term"))
+        tm.explode_terms(terms.select("lang", F.array_distinct("terms").alias("terms")), keep=("lang",))
         .distinct()
         .groupBy("lang")
         .agg(F.count(F.lit(1)).alias("distinct_terms"))
@@ -186,7 +202,7 @@ def top_terms_per_language(spark: SparkSession, data_dir: str, n: int = 10) -> D
     """
     terms = _terms(spark, data_dir, keep=("lang",))
     counts = (
-        terms.select("lang", F.explode("terms").alias("term"))
+        tm.explode_terms(terms, keep=("lang",))
         .groupBy("lang", "term")
         .agg(F.count(F.lit(1)).alias("term_count"))
     )
@@ -197,15 +213,17 @@ def top_terms_per_language(spark: SparkSession, data_dir: str, n: int = 10) -> D
 
 def empty_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with text but no vocabulary term, with how many terms of any kind they have."""
-    terms = _terms(spark, data_dir)
-    vocabulary = vb.build_vocabulary(terms)
-    looked_up = terms.select("doc_id", F.explode_outer("terms").alias("term")).join(
-        F.broadcast(vocabulary.select("term", "term_id")), "term", "left"
+    corpus = _vocabulary_corpus(spark, data_dir)
+    looked_up = corpus.terms.select("doc_id", F.explode_outer("terms").alias("term")).join(
+        F.broadcast(corpus.vocabulary.select("term", "term_id")), "term", "left"
     )
     per_doc = looked_up.groupBy("doc_id").agg(
         F.count("term").alias("term_occurrences"), F.count("term_id").alias("_known")
     )
-    return per_doc.where(F.col("_known") == 0).select("doc_id", F.col("term_occurrences").cast("bigint"))
+    empty = per_doc.where(F.col("_known") == 0).select("doc_id", F.col("term_occurrences").cast("bigint"))
+    out = _materialised(spark, empty, "empty-documents")
+    corpus.release()
+    return out
 
 
 # ---------------------------------------------------------------------------------------------
@@ -222,15 +240,17 @@ def preprocess_documents(spark: SparkSession, data_dir: str, output_dir: str | N
     Tables go to ``output_dir`` (default: a fresh folder under the shared checkpoint folder), as
     ``vocabulary`` and ``vectors``. The totals are computed from the written tables.
     """
-    corpus = prepare_corpus(read_documents(spark, data_dir), read_stop_words(spark, data_dir), require_vocabulary=False)
+    corpus = _vocabulary_corpus(spark, data_dir)
     out = output_dir or work_path(spark, "preprocess-documents")
     corpus.vocabulary.write.mode("overwrite").parquet(f"{out}/vocabulary")
     corpus.vectors_long().write.mode("overwrite").parquet(f"{out}/vectors")
+    corpus_size = corpus.corpus_size
     corpus.release()
     vocabulary = spark.read.parquet(f"{out}/vocabulary")
     vectors = spark.read.parquet(f"{out}/vectors")
-    docs = read_documents(spark, data_dir).where(F.col("text").isNotNull())
-    return vb.corpus_stats(docs, vocabulary, vectors)
+    totals = vectors.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("tf"), F.lit(0)).alias("t")).collect()[0]
+    row = (corpus_size, vocabulary.count(), totals.n, totals.t)
+    return spark.createDataFrame([row], "corpus_size bigint, vocab_size bigint, nonzero_entries bigint, token_occurrences bigint")
 
 
 def _trained(spark: SparkSession, data_dir: str, k: int = tp.DEFAULT_K, optimizer: str = "online"):
