@@ -87,3 +87,14 @@ def test_language_reports(spark, sf0001):
         ranks = sorted(group, key=lambda x: x.rank)
         assert [x.rank for x in ranks] == list(range(1, len(ranks) + 1))
         assert all(a.term_count >= b.term_count for a, b in zip(ranks, ranks[1:]))
+
+
+def test_summarised_stats_equal_long_form_totals(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    stops = spark.read.parquet(f"{sf0001}/stop_words.parquet")
+    corpus = prepare_corpus(docs, stops)
+    stats = corpus.stats().collect()[0]
+    long = corpus.vectors_long().agg(F.count(F.lit(1)).alias("n"), F.sum("tf").alias("t")).collect()[0]
+    corpus.release()
+    assert (stats.nonzero_entries, stats.token_occurrences) == (long.n, long.t)
+    assert stats.vocab_size == len(corpus.vocabulary_terms)

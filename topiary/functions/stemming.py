@@ -5,11 +5,15 @@ is written to keep Python work proportional to the number of *distinct* words, n
 
 * the UDF receives whole Arrow batches of ``array<string>``;
 * it flattens a batch, dictionary-encodes the words (Arrow C++), stems each distinct word once
-  (with a per-worker memo), and rebuilds the arrays with Arrow ``take`` - no per-token Python loop.
+  (through a memo shared by all tasks of the worker process), and rebuilds the arrays with Arrow
+  ``take`` - there is no per-token Python loop.
 """
 
 from __future__ import annotations
 
+import sys
+import types
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -18,20 +22,40 @@ from pyspark.sql import types as T
 
 from topiary.functions.porter import porter_stem
 
-# Per-worker memo of word -> stem. It is cleared when it grows past this many entries, which only
-# bounds memory; every word is still stemmed.
+# Memo of word -> stem shared by every task a Python worker process runs. It lives in a module
+# object registered in sys.modules, so that it survives between tasks even though this package's
+# code is shipped to workers by value (which gives each task fresh module globals). It is cleared
+# when it grows past _MEMO_LIMIT entries, which only bounds memory; every word is still stemmed.
 _MEMO_LIMIT = 2_000_000
-_memo: dict[str, str] = {}
+_MEMO_MODULE = "_topiary_stem_memo"
+
+
+def _process_memo() -> dict[str, str]:
+    holder = sys.modules.get(_MEMO_MODULE)
+    if holder is None:
+        holder = types.ModuleType(_MEMO_MODULE)
+        holder.memo = {}
+        sys.modules[_MEMO_MODULE] = holder
+    if len(holder.memo) >= _MEMO_LIMIT:
+        holder.memo = {}
+    return holder.memo
+
+
+def stem_words(words: list[str]) -> list[str]:
+    """Stems of distinct words, through the process-wide memo."""
+    memo = _process_memo()
+    out = []
+    for w in words:
+        stem = memo.get(w)
+        if stem is None:
+            stem = porter_stem(w)
+            memo[w] = stem
+        out.append(stem)
+    return out
 
 
 def stem_word(word: str) -> str:
-    stem = _memo.get(word)
-    if stem is None:
-        if len(_memo) >= _MEMO_LIMIT:
-            _memo.clear()
-        stem = porter_stem(word)
-        _memo[word] = stem
-    return stem
+    return stem_words([word])[0]
 
 
 def stem_arrow_lists(words: pa.Array) -> pa.Array:
@@ -41,7 +65,7 @@ def stem_arrow_lists(words: pa.Array) -> pa.Array:
     offsets = pc.subtract(words.offsets, words.offsets[0])
     flat = pc.list_flatten(words)
     encoded = pc.dictionary_encode(flat)
-    stems = pa.array([stem_word(w) for w in encoded.dictionary.to_pylist()], pa.string())
+    stems = pa.array(stem_words(encoded.dictionary.to_pylist()), pa.string())
     values = stems.take(encoded.indices)
     return pa.ListArray.from_arrays(offsets, values, mask=words.is_null())
 
@@ -54,7 +78,7 @@ def _stem_tokens_udf(words: pa.Array) -> pa.Array:
 @F.arrow_udf(T.StringType())
 def _stem_strings_udf(words: pa.Array) -> pa.Array:
     encoded = pc.dictionary_encode(words)
-    stems = pa.array([stem_word(w) for w in encoded.dictionary.to_pylist()], pa.string())
+    stems = pa.array(stem_words(encoded.dictionary.to_pylist()), pa.string())
     return stems.take(encoded.indices)
 
 

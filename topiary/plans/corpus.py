@@ -11,6 +11,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,13 +42,28 @@ class PreparedCorpus:
         return count_vectors_long(self.terms, self.vocabulary, len(self.vocabulary_terms) or 1)
 
     def stats(self) -> DataFrame:
-        """One row: corpus_size, vocab_size, nonzero_entries, token_occurrences (one pass over the vectors)."""
-        vectors = self.vectors_long()
-        return vectors.agg(
+        """One row: corpus_size, vocab_size, nonzero_entries, token_occurrences.
+
+        Computed from the sparse vectors with Spark ML's ``Summarizer``: per-term nonzero counts and
+        sums are aggregated partially in each task (buffers of vocabulary size) and then summed, so
+        no (document, term) pair is shuffled.
+        """
+        zero = F.lit(0).cast("bigint")
+        if not self.vocabulary_terms:
+            totals = self.docs.sparkSession.range(1).select(zero.alias("n"), zero.alias("t"))
+        else:
+            summary = self.vectors.select(
+                Summarizer.metrics("numNonZeros", "sum").summary(F.col("features")).alias("s")
+            )
+            totals = summary.select(
+                F.aggregate(vector_to_array("s.numNonZeros"), F.lit(0.0), lambda a, x: a + x).alias("n"),
+                F.aggregate(vector_to_array("s.sum"), F.lit(0.0), lambda a, x: a + x).alias("t"),
+            )
+        return totals.select(
             F.lit(self.corpus_size).cast("bigint").alias("corpus_size"),
             F.lit(len(self.vocabulary_terms)).cast("bigint").alias("vocab_size"),
-            F.count(F.lit(1)).cast("bigint").alias("nonzero_entries"),
-            F.coalesce(F.sum("tf"), F.lit(0)).cast("bigint").alias("token_occurrences"),
+            F.round("n").cast("bigint").alias("nonzero_entries"),
+            F.round("t").cast("bigint").alias("token_occurrences"),
         )
 
     def release(self) -> None:

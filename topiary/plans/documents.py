@@ -150,7 +150,7 @@ def count_vectorize(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_nonzero_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of stored count-vector entries: distinct (document, vocabulary term) pairs."""
     corpus = _vocabulary_corpus(spark, data_dir)
-    n = corpus.vectors_long().count()
+    n = corpus.stats().collect()[0].nonzero_entries
     corpus.release()
     return spark.createDataFrame([(n,)], "nonzero_entries bigint")
 
