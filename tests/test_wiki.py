@@ -153,3 +153,17 @@ def test_latest_revision_ignores_timestamps(spark):
 
     got = {r.page_id: (r.rev_id, r.text, r.revision_count) for r in latest_revision_per_page(revs).collect()}
     assert got == {7: (2, "y", 2), 8: (3, None, 1)}
+
+
+def test_xml_source_route_reads_the_same_pages(spark, tmp_path):
+    folder = tmp_path / "dumps"
+    folder.mkdir()
+    for i in range(3):
+        pages = "".join(
+            f"<page><title>T{i}-{j}</title><ns>0</ns><id>{i * 10 + j}</id><revision><id>1</id><text>body {j}</text></revision></page>"
+            for j in range(4)
+        )
+        (folder / f"part{i}.xml").write_text(f"<mediawiki>{pages}</mediawiki>")
+    via_xml = {(r.page_id, r.title, r.text) for r in dump.read_dump_pages_xml(spark, str(folder)).collect()}
+    via_records = {(r.page_id, r.title, r.text) for r in dump.read_wiki_dump(dump.read_dump_files(spark, str(folder))).collect()}
+    assert via_xml == via_records and len(via_xml) == 12

@@ -77,6 +77,9 @@ WORD_PATTERN = (
 # A segment is a word when it holds a letter, a digit or an ideograph.
 WORD_CONTENT_PATTERN = r"[\p{L}\p{Nd}\p{IsIdeographic}]"
 
+# Connector punctuation (general category Pc) and the narrow no-break space: the ExtendNumLet class.
+CONNECTORS = ("_", "\u203f", "\u2040", "\u2054", "\ufe33", "\ufe34", "\ufe4d", "\ufe4e", "\ufe4f", "\uff3f", "\u202f")
+
 MAX_TOKEN_LENGTH = 255
 
 # A redirect page: optional white space, "#redirect" in any case, optional white space, an optional
@@ -104,9 +107,12 @@ def tokenize(text: Column | str, max_length: int = MAX_TOKEN_LENGTH) -> Column:
     Tokens longer than ``max_length`` characters are dropped; null text gives an empty array.
     """
     segments = F.regexp_extract_all(F.coalesce(_col(text), F.lit("")), F.lit(WORD_PATTERN), 0)
+    # A segment starts with a letter, digit, katakana or connector; only those starting with a
+    # connector can lack a letter or digit, so only they need the content test.
     return F.filter(
         segments,
-        lambda t: (F.length(t) <= max_length) & t.rlike(WORD_CONTENT_PATTERN),
+        lambda t: (F.length(t) <= max_length)
+        & (~F.substring(t, 1, 1).isin(*CONNECTORS) | t.rlike(WORD_CONTENT_PATTERN)),
     )
 
 

@@ -10,14 +10,16 @@ from topiary.functions import text as tx
 
 
 def select_articles(pages: DataFrame) -> DataFrame:
-    """``(doc_id, title, ns, rev_id, text, updated_ts)``: one row per distinct page id.
+    """``(doc_id, title, ns, rev_id, text, updated_ts, marked_target)``: one row per distinct page id.
 
-    The text, revision id and timestamp come from the *last* revision in array order. Rows that
+    The text, revision id and timestamp come from the *last* revision in array order;
+    ``marked_target`` is the page's own redirect element, when it has one. Rows that
     repeat a page id are copies; they are collapsed after projecting away the other revisions, with
     a partial (map-side) de-duplication so a much-repeated page never lands whole on one task.
     """
     last = F.try_element_at(F.col("revision"), F.lit(-1))
     has_ts = "timestamp" in pages.schema["revision"].dataType.elementType.fieldNames()
+    has_redirect = "redirect" in pages.columns
     projected = pages.select(
         F.col("id").alias("doc_id"),
         "title",
@@ -25,6 +27,7 @@ def select_articles(pages: DataFrame) -> DataFrame:
         last["id"].cast("bigint").alias("rev_id"),
         last["text"].alias("text"),
         (last["timestamp"] if has_ts else F.lit(None).cast("timestamp")).alias("updated_ts"),
+        (F.col("redirect._title") if has_redirect else F.lit(None).cast("string")).alias("marked_target"),
     )
     return projected.dropDuplicates(["doc_id"])
 

@@ -59,10 +59,7 @@ def drop_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redirect_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redirect pages with their target from the markup and from the dump's redirect element."""
-    pages = read_table(spark, data_dir, "wiki_pages", ["id", "title", "ns", "redirect", "revision"])
-    marked = pages.select(F.col("id").alias("_id"), F.col("redirect._title").alias("marked_target")).dropDuplicates(["_id"])
-    articles = ar.select_articles(pages).join(marked, F.col("doc_id") == F.col("_id"), "left")
-    return ar.redirect_targets(articles)
+    return ar.redirect_targets(_articles(spark, data_dir))
 
 
 def section_outline(spark: SparkSession, data_dir: str) -> DataFrame:
