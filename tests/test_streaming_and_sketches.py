@@ -58,3 +58,28 @@ def test_sketches_within_bounds(spark, sf001):
         ranks = [i for i, v in enumerate(lengths) if v == r.term_count]
         assert ranks and min(abs(i - r.quantile * n) for i in ranks) <= 0.01 * n + 1
     terms.unpersist()
+
+
+def _write_in_parts(spark, source, target, table, parts):
+    """Copy a table as a folder of ``parts`` Parquet files (one file per part)."""
+    df = spark.read.parquet(f"{source}/{table}.parquet")
+    df.repartition(parts).write.mode("overwrite").parquet(f"{target}/{table}.parquet")
+
+
+def test_stream_resumes_over_new_files_without_double_counting(spark, sf0001, tmp_path):
+    arriving = tmp_path / "arriving"
+    staged = tmp_path / "staged"
+    _write_in_parts(spark, sf0001, str(staged), "documents", 4)
+    _write_in_parts(spark, sf0001, str(arriving), "stop_words", 1)
+    files = sorted((staged / "documents.parquet").glob("*.parquet"))
+    (arriving / "documents.parquet").mkdir()
+    out = str(tmp_path / "out")
+    for f in files[:2]:
+        (arriving / "documents.parquet" / f.name).write_bytes(f.read_bytes())
+    first = {r.term: r.term_count for r in jobs.stream_term_counts(spark, str(arriving), out).collect()}
+    for f in files[2:]:
+        (arriving / "documents.parquet" / f.name).write_bytes(f.read_bytes())
+    final = {tuple(r) for r in jobs.stream_term_counts(spark, str(arriving), out).collect()}
+    batch = {tuple(r) for r in documents.term_statistics(spark, sf0001).collect()}
+    assert final == batch
+    assert sum(first.values()) < sum(c for _, c, _ in final)

@@ -167,3 +167,16 @@ def test_xml_source_route_reads_the_same_pages(spark, tmp_path):
     via_xml = {(r.page_id, r.title, r.text) for r in dump.read_dump_pages_xml(spark, str(folder)).collect()}
     via_records = {(r.page_id, r.title, r.text) for r in dump.read_wiki_dump(dump.read_dump_files(spark, str(folder))).collect()}
     assert via_xml == via_records and len(via_xml) == 12
+
+
+def test_compressed_dump_file(spark, tmp_path):
+    import bz2
+
+    body = "".join(
+        f"<page><title>P{i}</title><ns>0</ns><id>{i}</id><revision><id>{i}</id><text>w{i}</text></revision></page>\n"
+        for i in range(3000)
+    )
+    path = tmp_path / "dump.xml.bz2"
+    path.write_bytes(bz2.compress(f"<mediawiki>\n{body}</mediawiki>\n".encode()))
+    ids = [r.page_id for r in dump.read_wiki_dump(dump.read_dump_files(spark, str(path))).collect()]
+    assert sorted(ids) == list(range(3000))
