@@ -56,20 +56,23 @@ _KANA_RUN = (
     r"_\p{Pc}\u202F\p{M}[\p{Cf}&&[^\u200B]]]"
 )
 
+# Lookbehind tests on the character before a joint (itself possibly followed by up to three marks).
 _AFTER_CONNECTOR = rf"(?<={_EXTENDNUMLET}{_EXT}{{0,3}})"
-_AFTER_LETTER = rf"(?<={_LETTER}{_EXT}{{0,3}})"
-_AFTER_DIGIT = rf"(?<={_NUMERIC}{_EXT}{{0,3}})"
+_LETTER_BEFORE = rf"(?<={_LETTER}{_EXT}{{0,3}}{_MID_LETTER})"
+_DIGIT_BEFORE = rf"(?<={_NUMERIC}{_EXT}{{0,3}}{_MID_NUM})"
 
 # A segment is a run of letters/digits or of katakana; it continues across a connector into a run
 # of the other kind, across one MidLetter between letters (WB6/7) and one MidNum between digits
-# (WB11/12). Lookbehinds are only evaluated at those joints, so plain words cost one character-class
-# test per character; every loop is possessive, so no input can exhaust the regex engine's stack.
+# (WB11/12). Each continuation first tests the next character (one class test, which fails at once
+# on the space that ends most words) and only then looks behind, so plain words cost one class
+# test per character. Every loop is possessive, so no input can exhaust the regex engine's stack.
 WORD_PATTERN = (
     rf"(?=[{_LETTER}{_NUMERIC}{_EXTENDNUMLET}{_KATAKANA}])"
     rf"(?:{_RUN}++|{_KANA_RUN}++)"
-    rf"(?:{_AFTER_CONNECTOR}(?:{_KANA_RUN}++|{_RUN}++)"
-    rf"|{_AFTER_LETTER}{_MID_LETTER}{_EXT}*+(?={_LETTER}){_RUN}++"
-    rf"|{_AFTER_DIGIT}{_MID_NUM}{_EXT}*+(?={_NUMERIC}){_RUN}++"
+    rf"(?:(?={_KATAKANA}){_AFTER_CONNECTOR}{_KANA_RUN}++"
+    rf"|(?=[{_LETTER}{_NUMERIC}]){_AFTER_CONNECTOR}{_RUN}++"
+    rf"|{_MID_LETTER}{_LETTER_BEFORE}{_EXT}*+(?={_LETTER}){_RUN}++"
+    rf"|{_MID_NUM}{_DIGIT_BEFORE}{_EXT}*+(?={_NUMERIC}){_RUN}++"
     rf")*+"
     rf"|{_SINGLE}{_EXT}*+"
 )

@@ -176,7 +176,7 @@ def revision_snapshot_as_of(spark: SparkSession, data_dir: str, as_of: datetime
 def topic_model_snapshot(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Topics of the wiki's current state, built from the full revision history."""
     out = report_dir or work_path(spark, "topic-model-snapshot")
-    latest = rv.latest_revision_per_page(read_table(spark, data_dir, "page_revisions", _REVISION_COLUMNS))
+    latest = rv.current_revisions(read_table(spark, data_dir, "page_revisions", _REVISION_COLUMNS))
     docs = _rendered(latest.withColumnRenamed("page_id", "doc_id"))
     return _topic_report(docs, read_stop_words(spark, data_dir), out).topics
 
