@@ -180,3 +180,17 @@ def test_compressed_dump_file(spark, tmp_path):
     path.write_bytes(bz2.compress(f"<mediawiki>\n{body}</mediawiki>\n".encode()))
     ids = [r.page_id for r in dump.read_wiki_dump(dump.read_dump_files(spark, str(path))).collect()]
     assert sorted(ids) == list(range(3000))
+
+
+def test_outline_numbers_match_the_renderer(spark, sf001):
+    from topiary.functions import markup as mk
+
+    articles = ar.drop_redirects(wiki._articles(spark, sf001))
+    outline = {(r.doc_id, r.position): (r.level, r.number, r.title) for r in ar.section_outline(articles).collect()}
+    stripped = mk.strip_hidden_markup(F.col("text"), drop_tables=False)
+    stripped = F.regexp_replace(stripped, r"(?is)<(nowiki|pre|poem)(?:\s[^<>]*+)?>.*?</\1\s*>", "")
+    inline = {}
+    for r in articles.select("doc_id", mk.headings(stripped).alias("h")).collect():
+        for i, h in enumerate(r.h):
+            inline[(r.doc_id, i)] = (h.level, h.number, h.title)
+    assert outline == inline and len(outline) > 100

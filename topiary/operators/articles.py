@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topiary.functions import markup as mk
@@ -65,17 +65,31 @@ def redirect_targets(articles: DataFrame, marked_col: str = "marked_target") ->
 def section_outline(articles: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """``(doc_id, position, level, number, title)``: every section heading with its shown number.
 
-    Headings inside templates, comments and tags do not count, so those are removed first. Numbers
-    are computed per article by an ``aggregate`` over its headings; no shuffle.
+    Headings inside templates, comments and tags do not count, so those are removed first. A
+    level-L heading shows one counter per depth d = 2..L: the number of level-d headings since the
+    last heading of a level below d, at least 1. Each counter is two running sums over the
+    article's headings - one numbering the stretches between headings of a level below d, one
+    counting level-d headings within a stretch - so the work is linear in the headings. Only
+    heading rows are shuffled (once, by article); the later windows reuse that partitioning.
     """
     stripped = mk.strip_hidden_markup(F.col(text_col), drop_tables=False)
     stripped = F.regexp_replace(stripped, r"(?is)<(nowiki|pre|poem)(?:\s[^<>]*+)?>.*?</\1\s*>", "")
-    heads = mk.headings(stripped)
-    out = articles.select(id_col, F.posexplode(heads).alias("position", "h"))
-    return out.select(
-        id_col,
-        F.col("position").cast("int").alias("position"),
-        F.col("h.level").cast("int").alias("level"),
-        F.col("h.number").alias("number"),
-        F.col("h.title").alias("title"),
+    heads = articles.select(id_col, F.posexplode(mk.heading_lines(stripped)).alias("position", "h")).select(
+        id_col, F.col("position").cast("int").alias("position"), F.col("h.level").alias("level"), F.col("h.title").alias("title")
     )
+    running = Window.partitionBy(id_col).orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    depths = range(2, 7)
+    for d in depths:
+        heads = heads.withColumn(f"_stretch{d}", F.sum(F.when(F.col("level") < d, 1).otherwise(0)).over(running))
+    for d in depths:
+        within = (
+            Window.partitionBy(id_col, f"_stretch{d}")
+            .orderBy("position")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        heads = heads.withColumn(f"_count{d}", F.sum(F.when(F.col("level") == d, 1).otherwise(0)).over(within))
+    number = F.concat_ws(
+        "",
+        *[F.when(F.col("level") >= d, F.concat(F.greatest(F.col(f"_count{d}"), F.lit(1)).cast("string"), F.lit("."))) for d in depths],
+    )
+    return heads.select(id_col, "position", F.col("level").cast("int").alias("level"), number.alias("number"), "title")
