@@ -97,3 +97,21 @@ def test_export_plain_text_wraps(spark, sf0001, tmp_path):
     for r in rows:
         for line in r.text.split("\n"):
             assert len(line) <= 79 or " " not in line
+
+
+def test_topic_report_from_dump_files(spark, tmp_path, capsys):
+    from topiary.__main__ import main
+
+    # Made up for the test: pages drawn from two disjoint word groups, plus a redirect.
+    groups = [["alpha", "bravo", "charlie", "delta"], ["kilo", "lima", "mike", "november"]]
+    pages = []
+    for i in range(60):
+        words = " ".join(groups[i % 2][(i + j) % 4] for j in range(30))
+        pages.append(f"<page><title>P{i}</title><ns>0</ns><id>{i}</id><revision><id>{i}</id><text>'''{words}''' [[{groups[i % 2][0]}]]</text></revision></page>")
+    pages.append("<page><title>R</title><ns>0</ns><id>99</id><revision><id>99</id><text>#REDIRECT [[P1]]</text></revision></page>")
+    path = tmp_path / "dump.xml"
+    path.write_text("<mediawiki>\n" + "\n".join(pages) + "\n</mediawiki>\n")
+    main([str(path), "--topics", "2", "--terms", "4", "--report-dir", str(tmp_path / "report")])
+    printed = capsys.readouterr().out
+    assert printed.count("Topic ") == 2
+    assert "Corpus size: 60" in printed and "Vocabulary size: 8" in printed

@@ -7,8 +7,6 @@ tables first.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import RegexTokenizer, SQLTransformer, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +14,7 @@ from topiary.functions import text as tx
 from topiary.functions.stemming import stem_tokens as stem_tokens_col
 from topiary.operators import sketches, topics as tp
 from topiary.operators import terms as tm
+from topiary.operators import text as text_ops
 from topiary.operators import vocabulary as vb
 from topiary.plans.corpus import PreparedCorpus, prepare_corpus, train_topics
 from topiary.session import work_path
@@ -68,27 +67,13 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("doc_id", "filtered")
 
 
-def word_step_pipeline(stop_words: list[str]) -> Pipeline:
-    """The reusable two-stage word step: whitespace split, then stop-word removal.
-
-    Lower-casing runs first as a SQL stage so that it never depends on the JVM locale.
-    """
-    return Pipeline(
-        stages=[
-            SQLTransformer(statement="SELECT *, lower(text) AS _lower FROM __THIS__"),
-            RegexTokenizer(inputCol="_lower", outputCol="words", pattern=tx.ASCII_WHITESPACE, toLowercase=False),
-            StopWordsRemover(inputCol="words", outputCol="filtered", stopWords=stop_words, caseSensitive=True),
-        ]
-    )
-
-
 def split_and_filter_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and apply the two-stage word step; both word lists per document with text."""
     docs = read_documents(spark, data_dir).where(F.col("text").isNotNull())
     stops = tm.stop_word_list(read_stop_words(spark, data_dir))
     if stops is None:
         raise ValueError("stop list too long for the fitted word step")
-    model = word_step_pipeline(stops).fit(docs)
+    model = text_ops.token_pipeline(stops).fit(docs)
     return model.transform(docs).select("doc_id", "words", "filtered")
 
 

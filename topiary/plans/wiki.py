@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,8 @@ from topiary.functions.markup import render_wikitext
 from topiary.operators import articles as ar
 from topiary.operators import revisions as rv
 from topiary.operators import topics as tp
+from topiary.operators.text import write_plain_text
+from topiary.operators.vocabulary import DEFAULT_VOCAB_SIZE
 from topiary.plans.corpus import prepare_corpus, train_topics
 from topiary.session import work_path
 from topiary.sources import dump
@@ -76,10 +79,8 @@ def wikitext_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_plain_text(spark: SparkSession, data_dir: str, output_dir: str | None = None, wrap_col: int = 80) -> DataFrame:
     """Write every article as plain text wrapped at ``wrap_col`` columns, one JSON record per page."""
     out = output_dir or work_path(spark, "plain-text")
-    wikitext_to_text_wrapped = ar.drop_null_text(_articles(spark, data_dir)).select(
-        "doc_id", "title", render_wikitext("text", wrap_col=wrap_col).alias("text")
-    )
-    wikitext_to_text_wrapped.write.mode("overwrite").json(out)
+    articles = ar.drop_null_text(_articles(spark, data_dir)).select("doc_id", "title", "text")
+    write_plain_text(articles, out, wrap_col=wrap_col)
     return spark.read.schema("doc_id bigint, title string, text string").json(out)
 
 
@@ -103,10 +104,19 @@ def quarantine_bad_chunks(spark: SparkSession, data_dir: str, output_dir: str |
     return spark.read.parquet(out)
 
 
-def _topic_report(docs: DataFrame, stop_words: DataFrame, report_dir: str | None) -> TopicReport:
-    corpus = prepare_corpus(docs, stop_words)
-    model = train_topics(corpus)
-    topics = tp.describe_topics(model).select("topic", "rank", "term", "weight")
+def _topic_report(
+    docs: DataFrame,
+    stop_words: DataFrame | list[str],
+    report_dir: str | None,
+    k: int = tp.DEFAULT_K,
+    max_iter: int = tp.DEFAULT_MAX_ITER,
+    vocab_size: int = DEFAULT_VOCAB_SIZE,
+    seed: int = tp.DEFAULT_SEED,
+    terms_per_topic: int = tp.DEFAULT_TERMS_PER_TOPIC,
+) -> TopicReport:
+    corpus = prepare_corpus(docs, stop_words, vocab_size)
+    model = train_topics(corpus, k=k, max_iter=max_iter, seed=seed)
+    topics = tp.describe_topics(model, terms_per_topic).select("topic", "rank", "term", "weight")
     stats = corpus.stats()
     if report_dir:
         stats.write.mode("overwrite").parquet(f"{report_dir}/stats")
@@ -130,6 +140,29 @@ def dump_documents(chunks: DataFrame, quarantine_dir: str | None = None) -> Data
     return _rendered(pages)
 
 
+def topic_report_from_dump_files(
+    spark: SparkSession,
+    path: str,
+    stop_words: DataFrame | list[str] | None = None,
+    k: int = tp.DEFAULT_K,
+    max_iter: int = tp.DEFAULT_MAX_ITER,
+    vocab_size: int = DEFAULT_VOCAB_SIZE,
+    seed: int = tp.DEFAULT_SEED,
+    terms_per_topic: int = tp.DEFAULT_TERMS_PER_TOPIC,
+    report_dir: str | None = None,
+) -> TopicReport:
+    """The whole job on raw XML dump files (plain or compressed; a file, folder or glob).
+
+    Pages are read split at ``</page>``; malformed pages go to ``<report_dir>/quarantine``; pages
+    without text and redirects are dropped; markup is rendered; the topics and the corpus
+    statistics are returned. Without a stop-word table, Spark's default English list is used.
+    """
+    out = report_dir or work_path(spark, "topic-report")
+    docs = dump_documents(dump.read_dump_files(spark, path), f"{out}/quarantine")
+    stops = stop_words if stop_words is not None else StopWordsRemover.loadDefaultStopWords("english")
+    return _topic_report(docs, stops, out, k, max_iter, vocab_size, seed, terms_per_topic)
+
+
 def preprocess_dump(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Dump to stored vocabulary and long-form vectors; returns the corpus totals."""
     out = output_dir or work_path(spark, "preprocess-dump")
