@@ -29,6 +29,9 @@ FIXTURE_DUMP = """<mediawiki xmlns="http://www.mediawiki.org/xml/export-0.10/">
   <revision><id>16</id><text>new</text></revision></page>
 <page><title>Talk:Cat</title><ns>1</ns><id>6</id>
   <revision><id>17</id><text>The word wtredirect is only text.</text></revision></page>
+<page><title>Blank</title><ns>0</ns><id>9</id>
+  <revision><id>20</id><text xml:space="preserve">old text</text></revision>
+  <revision><id>21</id><text xml:space="preserve">  \n </text></revision></page>
 <page><title>Bad & page</title><ns>0</ns><id>7</id><revision><id>18</id><text>x</text></revision></page>
 <page><title>Cut</title><ns>0</ns><id>8</id><revision><id>19</id><text>trunc"""
 
@@ -41,13 +44,14 @@ def _chunks(spark):
 
 def test_fixture_dump(spark):
     pages = {r.page_id: r for r in dump.read_wiki_dump(_chunks(spark)).collect()}
-    assert sorted(pages) == [1, 2, 3, 4, 5, 6]
+    assert sorted(pages) == [1, 2, 3, 4, 5, 6, 9]
+    assert pages[9].text == "  \n "
     assert pages[1].text == "'''Cats''' hunt <b>mice</b>."
     assert pages[2].redirect_title == "Cat"
     assert pages[3].text == "" and pages[4].text is None
     assert pages[5].text == "new" and pages[5].revision_count == 2 and pages[5].title == "007"
     rejected = {r.chunk_id for r in dump.quarantine_bad_chunks(_chunks(spark)).collect()}
-    assert rejected == {0, 7, 8}  # the header-only chunk, the unescaped "&" and the truncated page
+    assert rejected == {0, 8, 9}  # the header-only chunk, the unescaped "&" and the truncated page
 
 
 def test_dump_files_split_into_partitions(spark, tmp_path):
