@@ -276,22 +276,27 @@ def fit_lda_em(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def _scored(spark: SparkSession, data_dir: str, report, name: str) -> DataFrame:
+    """Train, apply ``report(model, vectors)``, store the result and release the cached corpus."""
+    corpus, model = _trained(spark, data_dir)
+    out = _materialised(spark, report(model, corpus.vectors), name)
+    corpus.release()
+    return out
+
+
 def document_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's mixture over the ten topics."""
-    corpus, model = _trained(spark, data_dir)
-    return tp.document_topics(model, corpus.vectors)
+    return _scored(spark, data_dir, tp.document_topics, "document-topics")
 
 
 def dominant_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most likely topic of each document that has a vocabulary term."""
-    corpus, model = _trained(spark, data_dir)
-    return tp.dominant_topic(model, corpus.vectors)
+    return _scored(spark, data_dir, tp.dominant_topic, "dominant-topic")
 
 
 def topic_document_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many documents each topic dominates."""
-    corpus, model = _trained(spark, data_dir)
-    return tp.topic_document_counts(model, corpus.vectors)
+    return _scored(spark, data_dir, tp.topic_document_counts, "topic-document-counts")
 
 
 def lda_log_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
