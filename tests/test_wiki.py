@@ -198,3 +198,15 @@ def test_outline_numbers_match_the_renderer(spark, sf001):
         for i, h in enumerate(r.h):
             inline[(r.doc_id, i)] = (h.level, h.number, h.title)
     assert outline == inline and len(outline) > 100
+
+
+def test_section_numbers_do_not_change_terms(spark, sf001):
+    from topiary.operators import terms as tm
+
+    articles = ar.drop_redirects(wiki._articles(spark, sf001))
+
+    def stems(numbered: bool) -> dict:
+        rendered = articles.select("doc_id", render_wikitext("text", number_sections=numbered).alias("plain"))
+        return {r.doc_id: list(r.s) for r in rendered.select("doc_id", tm.stem_column("plain").alias("s")).collect()}
+
+    assert stems(True) == stems(False)

@@ -128,7 +128,7 @@ def _topic_report(
 def _rendered(articles: DataFrame) -> DataFrame:
     """Drop pages without text and redirects, then render the markup."""
     kept = ar.drop_redirects(articles)
-    return kept.select("doc_id", render_wikitext("text").alias("text"))
+    return kept.select("doc_id", render_wikitext("text", number_sections=False).alias("text"))
 
 
 def dump_documents(chunks: DataFrame, quarantine_dir: str | None = None) -> DataFrame:
