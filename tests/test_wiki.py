@@ -210,3 +210,15 @@ def test_section_numbers_do_not_change_terms(spark, sf001):
         return {r.doc_id: list(r.s) for r in rendered.select("doc_id", tm.stem_column("plain").alias("s")).collect()}
 
     assert stems(True) == stems(False)
+
+
+def test_truncated_dump_file_sets_the_cut_page_aside(spark, tmp_path):
+    pages = "".join(
+        f"<page><title>P{i}</title><ns>0</ns><id>{i}</id><revision><id>{i}</id><text>w{i}</text></revision></page>\n"
+        for i in range(5)
+    )
+    path = tmp_path / "cut.xml"
+    path.write_text("<mediawiki>\n" + pages + "<page><title>Cut</title><ns>0</ns><id>9</id><revision><id>9</id><text>half a sent")
+    chunks = dump.read_dump_files(spark, str(path))
+    assert sorted(r.page_id for r in dump.read_wiki_dump(chunks).collect()) == [0, 1, 2, 3, 4]
+    assert len(dump.quarantine_bad_chunks(chunks).collect()) == 1
