@@ -83,3 +83,18 @@ def test_stream_resumes_over_new_files_without_double_counting(spark, sf0001, tm
     batch = {tuple(r) for r in documents.term_statistics(spark, sf0001).collect()}
     assert final == batch
     assert sum(first.values()) < sum(c for _, c, _ in final)
+
+
+def test_kept_running_stream_catches_up(spark, sf0001, tmp_path):
+    out = str(tmp_path / "live")
+    started = []
+    jobs.stream_term_counts(spark, sf0001, out, runner=jobs.keep_running("1 second", started))
+    try:
+        for query in started:
+            query.processAllAvailable()
+    finally:
+        for query in started:
+            query.stop()
+    # Reading the stored table after the stream caught up gives the batch counts.
+    table = {tuple(r) for r in jobs.stream_term_counts(spark, sf0001, out).collect()}
+    assert table == {tuple(r) for r in documents.term_statistics(spark, sf0001).collect()}
