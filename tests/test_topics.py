@@ -63,3 +63,21 @@ def test_one_document_trains_and_empty_corpus_fails(spark):
     assert len(tp.describe_topics(model, 2).collect()) == 4
     with pytest.raises(ValueError):
         tp.mini_batch_fraction(0)
+
+
+def test_em_weights_ignore_input_partitioning(spark):
+    terms = planted_corpus(spark)
+
+    def weights(df):
+        vocab = vb.build_vocabulary(df)
+        words = vb.collect_vocabulary_terms(vocab)
+        vectors = vb.count_vectors(df, words).select("doc_id", "features")
+        model = tp.fit_lda(vectors, vocab, df.count(), k=4, max_iter=5, optimizer="em", num_partitions=4)
+        return sorted((r.topic, r.term_id, round(r.weight, 12)) for r in tp.topic_term_distributions(model).collect())
+
+    first = weights(terms)
+    assert first == weights(terms.repartition(3))
+    sums = {}
+    for topic, _, w in first:
+        sums[topic] = sums.get(topic, 0.0) + w
+    assert all(abs(s - 1) < 1e-9 for s in sums.values())
