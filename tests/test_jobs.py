@@ -115,3 +115,12 @@ def test_topic_report_from_dump_files(spark, tmp_path, capsys):
     printed = capsys.readouterr().out
     assert printed.count("Topic ") == 2
     assert "Corpus size: 60" in printed and "Vocabulary size: 8" in printed
+
+
+def test_topics_ignore_how_the_table_is_stored(spark, sf0001, tmp_path):
+    folder = tmp_path / "split"
+    spark.read.parquet(f"{sf0001}/documents.parquet").repartition(5).write.parquet(str(folder / "documents.parquet"))
+    spark.read.parquet(f"{sf0001}/stop_words.parquet").write.parquet(str(folder / "stop_words.parquet"))
+    one_file = sorted(map(tuple, documents.topic_model_documents(spark, sf0001).collect()))
+    five_files = sorted(map(tuple, documents.topic_model_documents(spark, str(folder)).collect()))
+    assert one_file == five_files
