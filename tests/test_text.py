@@ -87,3 +87,13 @@ def test_split_whitespace_and_stop_words(spark, sf001):
     for r in words:
         expected = None if r.text is None else [w for w in regex.split(r"[ \t\n\x0b\f\r]+", r.text.lower()) if w]
         assert (None if r.w is None else list(r.w)) == expected
+
+
+def test_long_stop_lists_use_a_join_with_the_same_result(spark, sf0001, monkeypatch):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text")
+    stops = spark.read.parquet(f"{sf0001}/stop_words.parquet")
+    inline = {r.doc_id: list(r.terms) for r in tm.document_terms(docs, stops).collect()}
+    monkeypatch.setattr(tm, "STOP_LIST_INLINE_LIMIT", 5)
+    assert tm.stop_word_list(stops) is None
+    joined = {r.doc_id: list(r.terms) for r in tm.document_terms(docs, stops).collect()}
+    assert joined == inline
