@@ -124,3 +124,12 @@ def test_topics_ignore_how_the_table_is_stored(spark, sf0001, tmp_path):
     one_file = sorted(map(tuple, documents.topic_model_documents(spark, sf0001).collect()))
     five_files = sorted(map(tuple, documents.topic_model_documents(spark, str(folder)).collect()))
     assert one_file == five_files
+
+
+def test_wiki_topics_ignore_how_the_table_is_stored(spark, sf0001, tmp_path):
+    folder = tmp_path / "split"
+    spark.read.parquet(f"{sf0001}/wiki_pages.parquet").repartition(3).write.parquet(str(folder / "wiki_pages.parquet"))
+    spark.read.parquet(f"{sf0001}/stop_words.parquet").write.parquet(str(folder / "stop_words.parquet"))
+    one_file = sorted(map(tuple, wiki.topic_model_wiki_pages(spark, sf0001).collect()))
+    three_files = sorted(map(tuple, wiki.topic_model_wiki_pages(spark, str(folder)).collect()))
+    assert one_file == three_files

@@ -222,3 +222,15 @@ def test_truncated_dump_file_sets_the_cut_page_aside(spark, tmp_path):
     chunks = dump.read_dump_files(spark, str(path))
     assert sorted(r.page_id for r in dump.read_wiki_dump(chunks).collect()) == [0, 1, 2, 3, 4]
     assert len(dump.quarantine_bad_chunks(chunks).collect()) == 1
+
+
+def test_raising_as_of_never_removes_a_page(spark, sf001):
+    from datetime import datetime, timezone
+
+    pages = []
+    for year in (2010, 2015, 2020, 2027):
+        rows = wiki.revision_snapshot_as_of(spark, sf001, datetime(year, 1, 1, tzinfo=timezone.utc)).collect()
+        pages.append({r.page_id for r in rows})
+    assert all(a <= b for a, b in zip(pages, pages[1:]))
+    latest = {r.page_id for r in wiki.latest_revision_per_page(spark, sf001).collect()}
+    assert pages[-1] == latest
