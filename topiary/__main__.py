@@ -1,7 +1,7 @@
 """Command line: topics of a MediaWiki XML dump.
 
     python -m topiary dump.xml --stop-words stop_words.parquet
-    spark-submit topiary/__main__.py /data/enwiki-pages-articles.xml.bz2 --topics 10 --iterations 10
+    PYTHONPATH=. spark-submit topiary/__main__.py /data/enwiki-pages-articles.xml.bz2 --topics 10
 
 Prints each topic's heaviest terms with their weights, then the corpus statistics.
 """
