@@ -98,3 +98,28 @@ def test_kept_running_stream_catches_up(spark, sf0001, tmp_path):
     # Reading the stored table after the stream caught up gives the batch counts.
     table = {tuple(r) for r in jobs.stream_term_counts(spark, sf0001, out).collect()}
     assert table == {tuple(r) for r in documents.term_statistics(spark, sf0001).collect()}
+
+
+def test_streamed_topic_scores_equal_batch_scores(spark, sf0001, tmp_path):
+    from pyspark.ml.clustering import LocalLDAModel
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.sql import functions as F
+
+    from topiary.functions.markup import render_wikitext
+    from topiary.operators.vocabulary import count_vectors
+
+    out = str(tmp_path / "scores")
+    streamed = {r.edit_id: list(r.weights) for r in jobs.stream_document_topics(spark, sf0001, out).collect()}
+    model = LocalLDAModel.load(f"{out}/model")
+    vocabulary = [r.term for r in spark.read.parquet(f"{out}/vocabulary").orderBy("term_id").collect()]
+    edits = spark.read.parquet(f"{sf0001}/page_edits.parquet").where(F.col("op") != "delete")
+    rendered = edits.select(
+        F.col("edit_id").alias("doc_id"), F.coalesce(render_wikitext("text", number_sections=False), F.lit("")).alias("text")
+    )
+    stops = spark.read.parquet(f"{sf0001}/stop_words.parquet")
+    scored = model.transform(count_vectors(tm.document_terms(rendered, stops), vocabulary))
+    batch = {r.doc_id: list(r.w) for r in scored.select("doc_id", vector_to_array("topicDistribution").alias("w")).collect()}
+    assert set(streamed) == set(batch)
+    for edit_id, weights in streamed.items():
+        assert all(abs(a - b) < 1e-9 for a, b in zip(weights, batch[edit_id]))
+        assert abs(sum(weights) - 1) < 1e-6 or all(w == 0 for w in weights)
