@@ -53,7 +53,7 @@ def _duck(folder: str, sql: str) -> list[tuple]:
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_job_equals_reference_sql(spark, data_root, name, folder):
-    path = f"{data_root}/{folder}" if folder != "odd" else "/root/testdata/odd"
+    path = f"{data_root}/{folder}"
     job, sql = CASES[name]
     got = sorted((tuple(_norm(x) for x in r) for r in job(spark, path).collect()), key=repr)
     expected = sorted((tuple(_norm(x) for x in r) for r in _duck(path, sql)), key=repr)

@@ -22,7 +22,7 @@ def uax29_words(text: str | None) -> list[str]:
 
 
 def test_tokenizer_matches_uax29_on_every_document(spark, data_root):
-    for folder in (f"{data_root}/sf0.01", f"{data_root}/../odd" if False else "/root/testdata/odd"):
+    for folder in (f"{data_root}/sf0.01", f"{data_root}/odd"):
         docs = spark.read.parquet(f"{folder}/documents.parquet")
         rows = docs.select(
             tx.lowercase(tx.strip_numbers("text")).alias("t"),

@@ -234,3 +234,12 @@ def test_raising_as_of_never_removes_a_page(spark, sf001):
     assert all(a <= b for a, b in zip(pages, pages[1:]))
     latest = {r.page_id for r in wiki.latest_revision_per_page(spark, sf001).collect()}
     assert pages[-1] == latest
+
+
+def test_quarantine_and_pages_partition_the_chunks(spark, data_root):
+    for folder in (f"{data_root}/sf0.1", f"{data_root}/odd"):
+        chunks = spark.read.parquet(f"{folder}/dump_xml.parquet")
+        readable = {r.chunk_id for r in dump.read_wiki_dump(chunks).collect()}
+        rejected = {r.chunk_id for r in dump.quarantine_bad_chunks(chunks).collect()}
+        assert not readable & rejected
+        assert readable | rejected == {r.chunk_id for r in chunks.select("chunk_id").collect()}
