@@ -184,7 +184,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value)
         for batch in batches:
-            for piece in text_pieces(batch, 1):
+            for piece in text_pieces(batch, 1, 1 << 20):
                 ids = encoder.encode([t or "" for t in piece.column(1).to_pylist()])
                 columns = [piece.column(0), pa.array([len(x) for x in ids], pa.int64()), pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "tokens"])

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topiary.llm import bpe, quality_rules
+from topiary.llm import bpe, language_id, quality_model, quality_rules, url_filter, vector_search
 from topiary.sources.tables import table_path
 
 
@@ -32,3 +32,46 @@ def encode_and_decode(spark: SparkSession, data_dir: str, vocabulary_path: str |
     return bpe.decode_documents(encoded, vocabulary).select(
         "doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")
     )
+
+
+def _remainder(divisor: int) -> Column:
+    """A stable split of documents: the checksum of the id's digits, modulo ``divisor``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the three quarters that are not held out."""
+    docs = _documents(spark, data_dir)
+    model = language_id.train(docs.where(_remainder(4) != 2))
+    found = language_id.predict(docs, model)
+    return found.select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+URL_RULES = (
+    url_filter.Rule("org", "/", "allow"),
+    url_filter.Rule("example.org", "/es/", "block"),
+    url_filter.Rule("example.org", "/en/1", "block"),
+    url_filter.Rule("com", "/fr/", "allow"),
+    url_filter.Rule("com", "/de/", "block"),
+)
+
+
+def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by the rules above, and where none fits, by the words in its host name."""
+    return url_filter.judge_urls(spark.read.parquet(table_path(data_dir, "pages")), URL_RULES)
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from labels of the four fifths that are not held out."""
+    docs = _documents(spark, data_dir)
+    labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", "quality")
+    model = quality_model.train(docs.where(_remainder(5) != 0), labels)
+    scored = quality_model.score(docs, model)
+    return scored.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five other embeddings with the largest inner product, for every fiftieth embedding."""
+    table = spark.read.parquet(table_path(data_dir, "embeddings"))
+    vectors = table.select("vec_id", vector_search.integer_vector(F.col("embedding")).alias("vector"))
+    return vector_search.search(vectors, vectors.where(F.col("vec_id") % 50 == 0))
