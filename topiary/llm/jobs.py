@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topiary.llm import bpe, language_id, quality_model, quality_rules, url_filter, vector_search
+from topiary.llm import bpe, language_id, language_model, near_duplicates, quality_model, quality_rules, url_filter, vector_search
 from topiary.sources.tables import table_path
 
 
@@ -75,3 +75,15 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     table = spark.read.parquet(table_path(data_dir, "embeddings"))
     vectors = table.select("vec_id", vector_search.integer_vector(F.col("embedding")).alias("vector"))
     return vector_search.search(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document at a similarity of 0.85; one of each group is kept."""
+    found = near_duplicates.near_duplicates(_documents(spark, data_dir), percent=85)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to a bigram model of the six sevenths that are not held out."""
+    scored = language_model.score_texts(_documents(spark, data_dir), _remainder(7) != 2)
+    return scored.withColumn("learned", ~F.col("learned")).withColumnRenamed("learned", "held_out")
