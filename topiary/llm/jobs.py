@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topiary.llm import bpe, language_id, language_model, near_duplicates, quality_model, quality_rules, url_filter, vector_search
+from topiary.llm import bpe, language_id, language_model, line_dedup, mixing, near_duplicates, quality_model, quality_rules, url_filter, vector_search
 from topiary.sources.tables import table_path
 
 
@@ -87,3 +87,25 @@ def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is to a bigram model of the six sevenths that are not held out."""
     scored = language_model.score_texts(_documents(spark, data_dir), _remainder(7) != 2)
     return scored.withColumn("learned", ~F.col("learned")).withColumnRenamed("learned", "held_out")
+
+
+def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one exactly or within two edits."""
+    return line_dedup.remove_repeated_lines(_documents(spark, data_dir)).select("doc_id", "text", "removed_lines")
+
+
+#: Target weights of long and short texts, and of the languages among each.
+MIXTURE = {("long",): 3.0, ("short",): 1.0} | {
+    (size, lang): weight for size in ("long", "short") for lang, weight in {"en": 5.0, "de": 2.0, "fr": 2.0, "es": 1.0}.items()
+}
+
+
+def by_length(docs: DataFrame) -> DataFrame:
+    """Add the domain of a text: ``long`` from 1,000 characters on, else ``short``."""
+    return docs.withColumn("domain", F.when(F.length("text") >= 1000, "long").otherwise("short"))
+
+
+def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents a training mixture of the corpus's own size uses, and how often."""
+    docs = by_length(_documents(spark, data_dir))
+    return mixing.mix_sources(docs, ["domain", "lang", "source"], MIXTURE).select("doc_id", "domain", "lang", "source", "n_tokens", "copies")
