@@ -1,0 +1,119 @@
+"""Operators equal plain Python versions, or the tokenizers library, on the small tables."""
+
+from __future__ import annotations
+
+import os
+import re
+from collections import Counter
+
+import numpy as np
+import pytest
+from tokenizers import Tokenizer
+
+from topiary.llm import bpe, jobs, line_dedup
+
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
+VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+@pytest.fixture(scope="module")
+def texts(spark, sf0001):
+    return {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
+
+
+def _fold(text):
+    return re.sub("[A-Z]", lambda m: m[0].lower(), text)
+
+
+def test_tokens_equal_the_library(texts):
+    odd = ["Hello, World! don'T aaa aaaa<|endoftext|>x", "ΟΔΟΣ İ é", "a\x1cb​c\x85d", "x" * 3000, "<|ENDOFTEXT|>", "½ ² 123"]
+    library = Tokenizer.from_file(VOCABULARY)
+    library.no_truncation()
+    cases = odd + list(texts.values())
+    for text, ids in zip(cases, bpe.Encoder(bpe.load_vocabulary(VOCABULARY)).encode(cases), strict=True):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_near_duplicates_equal_all_pairs(spark, sf0001, texts):
+    sets = {}
+    for i, text in texts.items():
+        w = WORD.findall(_fold(text))
+        sets[i] = {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
+    group = {i: i for i in sets}
+    for a in sets:
+        for b in sets:
+            if a < b and (n := len(sets[a] & sets[b])) and 100 * n >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = {i: low if g == high else g for i, g in group.items()}
+    found = jobs.find_near_duplicates(spark, sf0001).collect()
+    assert {r["doc_id"]: (r["component_id"], r["n_shingles"]) for r in found} == {i: (group[i], len(sets[i])) for i in sets}
+
+
+def test_repeated_window_words(spark, sf0001, texts):
+    for row in jobs.judge_quality(spark, sf0001).collect():
+        w = WORD.findall(texts[row["doc_id"]])
+        windows = list(zip(w, w[1:], w[2:], strict=False))
+        count = Counter(windows)
+        covered = {i + k for i, x in enumerate(windows) if count[x] > 1 for k in range(3)}
+        assert (row["n_words"], row["n_repeat_words"]) == (len(w), len(covered))
+
+
+def test_nearest_vectors(spark, sf0001):
+    rows = spark.read.parquet(f"{sf0001}/embeddings.parquet").collect()
+    ids = np.array([r["vec_id"] for r in rows])
+    table = np.floor(256 * np.array([r["embedding"] for r in rows], float)).astype(int)
+    expected = set()
+    for q in np.flatnonzero(ids % 50 == 0):
+        scores = table @ table[q]
+        best = [i for i in np.lexsort((ids, -scores)) if i != q][:5]
+        expected |= {(ids[q], n + 1, ids[i], scores[i]) for n, i in enumerate(best)}
+    assert {tuple(r) for r in jobs.nearest_vectors(spark, sf0001).collect()} == expected
+
+
+def _distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        new = [i]
+        for j, y in enumerate(b, 1):
+            new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (x != y)))
+        row = new
+    return row[-1]
+
+
+def test_line_automaton_and_signatures():
+    rng = np.random.default_rng(1)
+    for _ in range(1500):
+        edits = int(rng.integers(1, 4))
+        a = bytes(rng.choice(list(b"ab c"), rng.integers(edits + 2, 20)).tolist())
+        b = bytearray(a)
+        for _ in range(rng.integers(0, edits + 2)):
+            at = int(rng.integers(0, len(b)))
+            b[at : at + int(rng.integers(0, 2))] = b"z" * int(rng.integers(0, 2))
+        b = bytes(b)
+        near = _distance(a, b) <= edits
+        assert line_dedup.within(a, b, edits) == near
+        short, long = sorted((a, b), key=len)
+        if near and len(short) > edits:
+            assert set(line_dedup.signatures(short, edits)[0]) & set(line_dedup.signatures(long, edits)[1])
+
+
+@pytest.mark.parametrize("job", [jobs.score_quality, jobs.identify_languages])
+def test_held_out_accuracy(spark, sf001, job):
+    truth = {r["doc_id"]: r["lang"] for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    column = "lang_pred"
+    if job is jobs.score_quality:
+        truth, column = {r["doc_id"]: r["quality"] for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}, "predicted"
+    hits = [truth[r["doc_id"]] == r[column] for r in job(spark, sf001).collect() if r["held_out"] and truth.get(r["doc_id"]) is not None]
+    assert np.mean(hits) >= 0.95
+
+
+def test_bigrams_beat_unigrams_on_held_out_texts(spark, sf001):
+    rows = [r for r in jobs.score_likelihood(spark, sf001).collect() if r["held_out"]]
+    assert sum(r["score"] for r in rows) > sum(r["base_score"] for r in rows)
+
+
+def test_mixture_reaches_its_targets(spark, sf001):
+    rows = jobs.mix_documents(spark, sf001).collect()
+    total = sum(r["n_tokens"] * r["copies"] for r in rows)
+    english = sum(r["n_tokens"] * r["copies"] for r in rows if (r["domain"], r["lang"]) == ("long", "en"))
+    assert abs(english / total - 0.375) < 0.05

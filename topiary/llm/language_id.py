@@ -100,8 +100,8 @@ def train(
             least = F.create_map(*chain.from_iterable((F.lit(k), F.lit(share * v)) for k, v in sums.items()))
             frequent = counts.where(F.col("n") >= least[F.col("lang")]).select("word").distinct()
             rows = counts.join(frequent, "word").collect()
-            # A language that lacks an item gets half the count of one seen once.
-            floor = np.log([0.5 / (sums.get(x, 0) + 1) for x in languages])
+            # Languages that lack an item all get half a count in the largest one, so that little text is no advantage.
+            floor = np.full(len(languages), math.log(0.5 / (max(sums.values()) + 1)))
             out: dict[str, np.ndarray] = {}
             for row in rows:
                 at = languages.index(row["lang"])

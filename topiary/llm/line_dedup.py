@@ -211,9 +211,9 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     lines = lines.join(groups, "line", "left").select("id", "place", F.coalesce("component", "line").alias("line"))
     at = F.struct("id", "place")
     firsts = lines.groupBy("line").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first != last")
-    repeats = lines.join(firsts, "line").where(at != F.col("first")).groupBy("id").agg(F.collect_set("place").alias("_repeats"))
-    out = docs.join(repeats, docs[id_col] == repeats["id"], "left").drop(repeats["id"])
+    repeats = lines.join(firsts, "line").where(at != F.col("first")).groupBy(F.col("id").alias(id_col)).agg(F.collect_set("place").alias("_repeats"))
+    out = docs.join(repeats, id_col, "left")
     kept = F.filter(F.split(F.col(text_col), "\n"), lambda x, i: ~F.array_contains("_repeats", i))
     text = F.when(F.col("_repeats").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
     removed = F.coalesce(F.size("_repeats"), F.lit(0))
-    return out.select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns], removed.alias("removed_lines"))
+    return out.select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns if c != "removed_lines"], removed.alias("removed_lines"))

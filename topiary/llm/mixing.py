@@ -80,7 +80,8 @@ def mix_sources(
     path, as ``{("web",): 3, ("web", "en"): 2}``. ``budget`` is in tokens, by default those of all documents. A
     document belongs to its leaf's last, partial epoch if at least half of it lies within the budget. Nulls in a
     level form a node named ''. Documents without words, null texts among them, carry no tokens and are left out.
-    Rows that repeat an id are used alike, an empty table gives an empty result, and all columns are returned.
+    Rows that repeat an id are used alike, an empty table gives an empty result, and all columns are returned; ``n_tokens``
+    and ``copies`` replace columns of these names.
     """
     names = [f"_level{i}" for i in range(len(levels))]
     level = {n: F.coalesce(F.col(c).cast("string"), F.lit("")) for n, c in zip(names, levels, strict=True)}
@@ -113,4 +114,4 @@ def mix_sources(
     out = with_leaf(counted, plan).withColumn("_key", order_key(id_col))
     partly = F.coalesce((F.shiftright("_key", _BITS) < F.col("_last")) | (F.col("_key") <= F.col("_cut")), F.lit(False))
     out = out.withColumn("copies", (F.col("_epochs") + F.when(partly, 1).otherwise(0)).cast("int")).where("copies > 0")
-    return out.select(*docs.columns, "n_tokens", "copies")
+    return out.select(*[c for c in docs.columns if c not in ("n_tokens", "copies")], "n_tokens", "copies")
