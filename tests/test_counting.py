@@ -25,10 +25,10 @@ def test_vocabulary_ties_by_term(spark):
 def test_long_vectors_and_stats(spark):
     terms = _terms(spark)
     vocab = vb.build_vocabulary(terms, 3)
-    vectors = sorted(tuple(r) for r in vb.count_vectors_long(terms, vocab).collect())
+    vectors = sorted(tuple(r) for r in vb.count_vectors_long(vb.count_vectors(terms, vb.collect_vocabulary_terms(vocab))).collect())
     assert vectors == [(10, 0, 2), (10, 1, 1), (20, 1, 1), (20, 2, 1)]
     docs = terms.select("doc_id", F.lit("x").alias("text"))
-    stats = vb.corpus_stats(docs, vocab, vb.count_vectors_long(terms, vocab)).collect()[0]
+    stats = vb.corpus_stats(docs, vocab, vb.count_vectors_long(vb.count_vectors(terms, vb.collect_vocabulary_terms(vocab)))).collect()[0]
     assert tuple(stats) == (4, 3, 4, 5)
 
 

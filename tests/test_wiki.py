@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import xml.etree.ElementTree as ET
 
+import pytest
 from pyspark.sql import functions as F
 
 from topiary.functions.markup import render_wikitext
@@ -243,3 +244,17 @@ def test_quarantine_and_pages_partition_the_chunks(spark, data_root):
         rejected = {r.chunk_id for r in dump.quarantine_bad_chunks(chunks).collect()}
         assert not readable & rejected
         assert readable | rejected == {r.chunk_id for r in chunks.select("chunk_id").collect()}
+
+
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        ("a " + "{{x|" * 60 + "y" + "}}" * 60 + " b", "a b"),
+        ("a " + "[[File:p.png|" * 6 + "c" + "]]" * 6 + " b", "a b"),
+        ("a " + "{|\n" * 15 + "c" + "\n|}" * 15 + " b", "a\n\nb"),
+        ("a {{x b", "a {{x b"),
+    ],
+)
+def test_markup_of_any_depth_is_dropped(spark, markup, text):
+    df = spark.createDataFrame([(markup,)], "t string")
+    assert df.select(render_wikitext("t")).first()[0] == text

@@ -2,34 +2,13 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Counters kept by each task's Misra-Gries summary; a term's estimate is low by at most
-# (its task's term occurrences) / (capacity + 1), so by at most T / (capacity + 1) overall.
-DEFAULT_SUMMARY_CAPACITY = 20_000
-
+from topiary.operators.terms import explode_terms
 
-def _misra_gries(capacity: int, terms_col: str):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter[str] = Counter()
-        for batch in batches:
-            for terms in batch[terms_col]:
-                if terms is not None and len(terms):
-                    counts.update(terms.tolist() if hasattr(terms, "tolist") else terms)
-            if len(counts) > capacity:
-                values = np.fromiter(counts.values(), dtype=np.int64, count=len(counts))
-                # Subtract the (capacity+1)-th largest count from every counter; drop those at zero.
-                cut = int(np.partition(values, len(values) - capacity - 1)[len(values) - capacity - 1])
-                counts = Counter({t: c - cut for t, c in counts.items() if c > cut})
-        yield pd.DataFrame({"term": list(counts.keys()), "count": np.fromiter(counts.values(), dtype=np.int64, count=len(counts))})
-
-    return summarize
+# Terms tracked by each sketch; an estimate is off by a small multiple of (term occurrences) / capacity.
+DEFAULT_SUMMARY_CAPACITY = 20_000
 
 
 def approx_top_terms(
@@ -37,21 +16,16 @@ def approx_top_terms(
 ) -> DataFrame:
     """``(rank, term, estimated_count)``: the ``n`` most frequent terms in one bounded-memory pass.
 
-    Every task folds its documents into a Misra-Gries summary of at most ``capacity`` counters;
-    the summaries (at most ``capacity`` rows per task) are merged by summing on the term.
+    Every task keeps a frequent-items sketch of at most ``capacity`` terms; the sketches are merged. A corpus
+    without terms gives no rows.
     """
     if capacity < n:
         raise ValueError("capacity must be at least n")
-    summaries = terms.select(terms_col).mapInPandas(
-        _misra_gries(capacity, terms_col), schema="term string, count bigint"
-    )
-    merged = summaries.groupBy("term").agg(F.sum("count").alias("estimated_count"))
-    order = [F.col("estimated_count").desc(), F.col("term").asc()]
-    top = merged.orderBy(*order).limit(n)
-    return top.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-        "term",
-        F.col("estimated_count").cast("bigint").alias("estimated_count"),
+    top = explode_terms(terms, terms_col).agg(F.expr(f"approx_top_k(term, {n}, {capacity})").alias("top"))
+    rows = top.select(F.inline("top")).toDF("term", "estimated_count")
+    order = Window.orderBy(F.desc("estimated_count"), "term")
+    return rows.select(
+        F.row_number().over(order).cast("int").alias("rank"), "term", F.col("estimated_count").cast("bigint").alias("estimated_count")
     )
 
 

@@ -16,8 +16,6 @@ from topiary.operators.terms import explode_terms, term_counts
 from topiary.session import checkpoint_root
 
 DEFAULT_VOCAB_SIZE = 20_000
-# A vocabulary up to this many terms is broadcast to the tasks that look terms up in it.
-BROADCAST_VOCAB_LIMIT = 2_000_000
 
 
 def build_vocabulary(terms: DataFrame, vocab_size: int = DEFAULT_VOCAB_SIZE, terms_col: str = "terms") -> DataFrame:
@@ -34,25 +32,15 @@ def build_vocabulary(terms: DataFrame, vocab_size: int = DEFAULT_VOCAB_SIZE, ter
     return numbered.select("term_id", "term", F.col("term_count").cast("bigint").alias("term_count"))
 
 
-def _lookup_side(vocabulary: DataFrame, vocab_size: int) -> DataFrame:
-    return F.broadcast(vocabulary) if vocab_size <= BROADCAST_VOCAB_LIMIT else vocabulary
-
-
-def count_vectors_long(
-    terms: DataFrame,
-    vocabulary: DataFrame,
-    vocab_size: int = DEFAULT_VOCAB_SIZE,
-    id_col: str = "doc_id",
-    terms_col: str = "terms",
-) -> DataFrame:
+def count_vectors_long(vectors: DataFrame, id_col: str = "doc_id", features_col: str = "features") -> DataFrame:
     """Long-form count vectors ``(doc_id, term_id int, tf bigint)``, one row per nonzero entry.
 
-    Terms outside the vocabulary are dropped by the (broadcast) join before the only shuffle, the
-    aggregation on ``(doc_id, term_id)``; documents without vocabulary terms give no row.
+    The entries are read out of each document's sparse vector, so nothing is shuffled; documents without
+    vocabulary terms give no row.
     """
-    exploded = explode_terms(terms, terms_col, keep=(id_col,))
-    known = exploded.join(_lookup_side(vocabulary.select("term", "term_id"), vocab_size), "term")
-    return known.groupBy(id_col, "term_id").agg(F.count(F.lit(1)).alias("tf"))
+    vector = vectors.select(id_col, F.unwrap_udt(features_col).alias("_v"))
+    entries = vector.select(id_col, F.inline(F.arrays_zip("_v.indices", "_v.values")).alias("term_id", "_n"))
+    return entries.select(id_col, "term_id", F.col("_n").cast("bigint").alias("tf"))
 
 
 def collect_vocabulary_terms(vocabulary: DataFrame) -> list[str]:

@@ -39,7 +39,10 @@ class PreparedCorpus:
     corpus_size: int
 
     def vectors_long(self) -> DataFrame:
-        return count_vectors_long(self.terms, self.vocabulary, len(self.vocabulary_terms) or 1)
+        """One row per nonzero vector entry; none without a vocabulary."""
+        if not self.vocabulary_terms:
+            return self.terms.select("doc_id", F.lit(0).alias("term_id"), F.lit(0).cast("bigint").alias("tf")).limit(0)
+        return count_vectors_long(self.vectors)
 
     def stats(self) -> DataFrame:
         """One row: corpus_size, vocab_size, nonzero_entries, token_occurrences.

@@ -72,7 +72,9 @@ def split_and_filter_words(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir).where(F.col("text").isNotNull())
     stops = tm.stop_word_list(read_stop_words(spark, data_dir))
     if stops is None:
-        raise ValueError("stop list too long for the fitted word step")
+        words = text_ops.split_whitespace(docs)
+        filtered = tm.remove_stop_words(words, "words", "filtered", read_stop_words(spark, data_dir), id_col="doc_id")
+        return filtered.select("doc_id", "words", "filtered")
     model = text_ops.token_pipeline(stops).fit(docs)
     return model.transform(docs).select("doc_id", "words", "filtered")
 
@@ -142,13 +144,13 @@ def count_nonzero_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_doc_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense 0..N-1 indexes of the documents with text, in doc_id order."""
-    docs = read_documents(spark, data_dir).where(F.col("text").isNotNull())
+    docs = read_documents(spark, data_dir, balance=False).where(F.col("text").isNotNull())
     return vb.assign_doc_index(docs)
 
 
 def count_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many documents have text (empty ones included)."""
-    return vb.count_documents(read_documents(spark, data_dir))
+    return vb.count_documents(read_documents(spark, data_dir, balance=False))
 
 
 def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,13 +201,9 @@ def top_terms_per_language(spark: SparkSession, data_dir: str, n: int = 10) -> D
 def empty_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with text but no vocabulary term, with how many terms of any kind they have."""
     corpus = _vocabulary_corpus(spark, data_dir)
-    looked_up = corpus.terms.select("doc_id", F.explode_outer("terms").alias("term")).join(
-        F.broadcast(corpus.vocabulary.select("term", "term_id")), "term", "left"
-    )
-    per_doc = looked_up.groupBy("doc_id").agg(
-        F.count("term").alias("term_occurrences"), F.count("term_id").alias("_known")
-    )
-    empty = per_doc.where(F.col("_known") == 0).select("doc_id", F.col("term_occurrences").cast("bigint"))
+    rows = vb.count_vectors(corpus.terms, corpus.vocabulary_terms) if corpus.vocabulary_terms else corpus.terms
+    known = F.size(F.unwrap_udt("features")["indices"]) if corpus.vocabulary_terms else F.lit(0)
+    empty = rows.where(known == 0).select("doc_id", F.size("terms").cast("bigint").alias("term_occurrences"))
     out = _materialised(spark, empty, "empty-documents")
     corpus.release()
     return out

@@ -42,7 +42,7 @@ class TopicReport:
 
 
 def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ar.select_articles(read_table(spark, data_dir, "wiki_pages", ["id", "title", "ns", "redirect", "revision"]))
+    return ar.select_articles(read_table(spark, data_dir, "wiki_pages", ["id", "title", "ns", "redirect", "revision"], balance=True))
 
 
 def select_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def export_plain_text(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def _chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "dump_xml", ["chunk_id", "dump_file", "seq", "xml"])
+    return read_table(spark, data_dir, "dump_xml", ["chunk_id", "dump_file", "seq", "xml"], balance=True)
 
 
 def read_wiki_dump(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -10,20 +11,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a table that arrives in fewer partitions than the cluster has cores.
+    """Spread a table for text-heavy work if most cores would otherwise have no rows to work on.
 
-    A small file with one row group is read by a single task, which would serialise the text work
-    (tokenising, stemming, markup) on one core. Large inputs already arrive in many splits, and are
-    left untouched: the check reads only the partition count of the scan, and never shuffles them.
+    A file with one row group is read by a single task, however many splits it has. What counts is therefore
+    how many partitions hold rows, which a scan without columns tells. A shuffle of the texts pays only if it
+    puts at least four times as many cores to work.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    filled = df.select(F.spark_partition_id().alias("p")).distinct().count()
+    return df.repartition(cores) if 0 < filled * 4 <= cores else df
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None, balance: bool = True
+    spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None, balance: bool = False
 ) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, pruned to ``columns`` so the scan reads only those."""
     df = spark.read.parquet(table_path(data_dir, name))
@@ -31,11 +31,11 @@ def read_table(
     return spread(df) if balance else df
 
 
-def read_documents(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+def read_documents(spark: SparkSession, data_dir: str, columns: list[str] | None = None, balance: bool = True) -> DataFrame:
     """The plain-text corpus: ``doc_id, text, lang, source, n_chars``."""
-    return read_table(spark, data_dir, "documents", columns or ["doc_id", "text"])
+    return read_table(spark, data_dir, "documents", columns or ["doc_id", "text"], balance)
 
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept stop-word list: ``word, lang, source``."""
-    return read_table(spark, data_dir, "stop_words", ["word", "lang", "source"], balance=False)
+    return read_table(spark, data_dir, "stop_words", ["word", "lang", "source"])
