@@ -90,14 +90,21 @@ def _census(buckets: int):
                 flat, _ = _texts_with_ends(piece.column(0))
                 keys, counts = np.unique(flat[flat != START], return_counts=True)
                 at = _ranges(keys, buckets)
-                rows = [(b, keys[at[b] : at[b + 1]].tobytes(), counts[at[b] : at[b + 1]].astype("<u4").tobytes()) for b in range(buckets) if at[b + 1] > at[b]]
+                rows = [(b, _planes(keys[at[b] : at[b + 1]]), _planes(counts[at[b] : at[b + 1]].astype("<u4"))) for b in range(buckets) if at[b + 1] > at[b]]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["bucket", "keys", "counts"])
 
     return run
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Numbers with all first bytes together, then all second ones: sorted or small ones compress well so."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
 def _column(table: pa.Table, name: str, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(table[name].to_pylist()), kind)
+    width = np.dtype(kind).itemsize
+    parts = [np.frombuffer(b, np.uint8).reshape(width, -1).T.reshape(-1).view(kind) for b in table[name].to_pylist()]
+    return np.concatenate(parts) if parts else np.empty(0, kind)
 
 
 def _totals(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -151,14 +158,14 @@ def score_texts(
         counts = np.bincount(at, np.concatenate(counts), len(keys)).astype("<u4")
         edges = _ranges(keys, buckets)
         full = [b for b in range(buckets) if edges[b + 1] > edges[b]]
-        cut = lambda x: pa.array([x[edges[b] : edges[b + 1]].tobytes() for b in full], pa.binary())
+        cut = lambda x: pa.array([_planes(x[edges[b] : edges[b + 1]]) for b in full], pa.binary())
         return pa.table({"bucket": pa.array(full, pa.int32()), "block": pa.array([table["block"][0].as_py()] * len(full), pa.int32()), "keys": cut(keys), "counts": cut(counts)})
 
     def answer(table: pa.Table) -> pa.Table:
         at, sums = _totals(table)
         replies = np.minimum(sums, 2**32 - 1).astype("<u4")[at]
         ends = np.cumsum([len(k) // 8 for k in table["keys"].to_pylist()])
-        return pa.table({"block": table["block"], "bucket": table["bucket"], "counts": pa.array([x.tobytes() for x in np.split(replies, ends[:-1])], pa.binary())})
+        return pa.table({"block": table["block"], "bucket": table["bucket"], "counts": pa.array([_planes(x) for x in np.split(replies, ends[:-1])], pa.binary())})
 
     def read(table: pa.Table, replies: pa.Table) -> pa.Table:
         flat, sizes = _texts_with_ends(table["text"])
