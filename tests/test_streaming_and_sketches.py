@@ -123,3 +123,17 @@ def test_streamed_topic_scores_equal_batch_scores(spark, sf0001, tmp_path):
     for edit_id, weights in streamed.items():
         assert all(abs(a - b) < 1e-9 for a, b in zip(weights, batch[edit_id]))
         assert abs(sum(weights) - 1) < 1e-6 or all(w == 0 for w in weights)
+
+
+def test_edit_stream_keeps_its_table_current_across_restarts(spark, sf0001, tmp_path):
+    arriving, staged, out = tmp_path / "arriving", tmp_path / "staged", str(tmp_path / "out")
+    _write_in_parts(spark, sf0001, str(staged), "page_edits", 4)
+    _write_in_parts(spark, sf0001, str(arriving), "wiki_pages", 1)
+    (arriving / "page_edits.parquet").mkdir()
+    files = sorted((staged / "page_edits.parquet").glob("*.parquet"))
+    for part in (files[:1], files[1:3], files[3:]):
+        for f in part:
+            (arriving / "page_edits.parquet" / f.name).write_bytes(f.read_bytes())
+        jobs.stream_apply_page_edits(spark, str(arriving), out)
+        stored = sorted(map(repr, jobs.stored_articles(spark, out).collect()))
+        assert stored == sorted(map(repr, wiki.upsert_page_edits(spark, str(arriving)).collect()))
