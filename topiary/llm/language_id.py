@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -53,16 +53,25 @@ class LanguageModel:
     words: dict[str, np.ndarray]
     grams: list[dict[str, np.ndarray]]
 
-    def score_word(self, word: str) -> np.ndarray:
-        known = self.words.get(word)
-        if known is not None:
-            return known
+    def score_words(self, words: list[str]) -> np.ndarray:
+        """One row of scores per word; words without any known n-gram score 0 in all languages."""
+        out = np.zeros((len(words), len(self.languages)))
+        unseen = _fill(out, range(len(words)), [[w] for w in words], self.words)
         for n in range(LONGEST_GRAM, 0, -1):
-            table = self.grams[n - 1]
-            found = [s for g in grams(word, n) if (s := table.get(g)) is not None]
-            if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+            unseen = _fill(out, unseen, [grams(words[i], n) for i in unseen], self.grams[n - 1])
+        return out
+
+
+def _fill(out: np.ndarray, rows: Iterable[int], items: list[list[str]], table: dict[str, np.ndarray]) -> list[int]:
+    """Set each row to the mean score of its items that ``table`` knows; return the rows without any."""
+    found = [[s for x in own if (s := table.get(x)) is not None] for own in items]
+    sizes = np.array([len(f) for f in found], np.int64)
+    hit = sizes > 0
+    if hit.any():
+        starts = np.cumsum(sizes[hit]) - sizes[hit]
+        sums = np.add.reduceat(np.array(list(chain.from_iterable(found))), starts, axis=0)
+        out[np.array(rows)[hit]] = sums / sizes[hit][:, None]
+    return [row for row, known in zip(rows, hit.tolist(), strict=True) if not known]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,8 +120,9 @@ def train(
         known = model_rows(table, word_share)
         by_length = []
         for n in range(1, LONGEST_GRAM + 1):
-            pieces = table.select("lang", F.explode(_grams_column(n)).alias("word"), "n").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+            pieces = table.select("lang", F.explode(_grams_column(n)).alias("word"), "n").groupBy("lang", "word").agg(F.sum("n").alias("n")).persist()
             by_length.append(model_rows(pieces, gram_share))
+            pieces.unpersist()
         prior = np.array([totals[x] for x in languages], float)
         return LanguageModel(languages, np.log(prior / prior.sum()), known, by_length)
     finally:
@@ -134,7 +144,7 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
             for piece in text_pieces(batch, 1, _MIN_PIECE):
                 texts = [words(t) for t in piece.column(1).to_pylist()]
                 index = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(texts)))}
-                table = np.array([model.score_word(w) for w in index]).reshape(len(index), len(model.languages))
+                table = model.score_words(list(index))
                 names, scores = [], []
                 for found in texts:
                     if not found:
