@@ -42,18 +42,18 @@ def _widen(m: np.ndarray, width: int) -> np.ndarray:
     return np.pad(m, ((0, 0), (0, width - m.shape[1]))) if m.shape[1] < width else m
 
 
-def candidates(q: np.ndarray, v: np.ndarray, lengths: np.ndarray, threshold: float) -> np.ndarray:
+def candidates(q: np.ndarray, v: np.ndarray, lengths: np.ndarray, threshold: float) -> np.ndarray | slice:
     """Positions in a bucket that may reach ``threshold`` with ``q``; ``lengths`` fall."""
     longest, size = lengths[0], float(np.linalg.norm(q))
     if threshold <= 0 or not size or not longest:
-        return np.arange(len(v)) if threshold <= 0 else np.empty(0, np.int64)
+        return slice(len(v) if threshold <= 0 else 0)
     cosine = threshold / (size * longest) - 1e-9
     if cosine > 1:
-        return np.empty(0, np.int64)
+        return slice(0)
     # A vector shorter than threshold / |q| cannot reach it, whatever its direction.
     enough = int(np.searchsorted(-lengths, -(threshold / size) * (1 - 1e-9), "right"))
     if cosine < 0.5:
-        return np.arange(enough)
+        return slice(enough)
     at = int(np.abs(q).argmax())
     x = q[at] / size
     spread = np.sqrt(max(0.0, 1 - cosine**2) * max(0.0, 1 - x**2)) + 1e-9
@@ -77,13 +77,13 @@ def _search(q_ids: np.ndarray, q: np.ndarray, thresholds: np.ndarray, ids: np.nd
     found = []
     for i, own in enumerate(q_ids):
         at = candidates(q[i].astype(float), real, lengths, thresholds[i])
-        at = at[ids[at] != own]
+        near = ids[at]
         scores = (real[at] @ q[i].astype(float)).astype(np.int64) if exact else v[at] @ q[i]
-        keep = np.flatnonzero(scores >= thresholds[i])
+        keep = np.flatnonzero((scores >= thresholds[i]) & (near != own))
         if len(keep) > k:
             keep = keep[scores[keep] >= np.partition(scores[keep], len(keep) - k)[len(keep) - k]]
-        keep = keep[np.lexsort((ids[at[keep]], -scores[keep]))[:k]]
-        found.append(np.stack([np.full(len(keep), own), ids[at[keep]], scores[keep]]))
+        keep = keep[np.lexsort((near[keep], -scores[keep]))[:k]]
+        found.append(np.stack([np.full(len(keep), own), near[keep], scores[keep]]))
     return found
 
 
@@ -128,7 +128,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "ve
     parts = max(1, -(-asked.count() // QUERY_ROWS))
     asked = asked.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)))
 
-    first = buckets.agg(F.min("bucket")).first()[0]
+    first, last = buckets.agg(F.min("bucket"), F.max("bucket")).first()
     if first is None:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
     start = _blocks(asked.withColumn("least", F.lit(None).cast("bigint")), {"id": "q_ids", "x": "q", "least": "least"}, "part")
@@ -136,7 +136,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "ve
     least = best.groupBy("query_id").agg(F.when(F.count("score") >= k, F.min("score")).alias("least"))
     known = asked.join(least, asked["id"] == least["query_id"], "left").select("id", "x", "part", "least")
     every = _blocks(known, {"id": "q_ids", "x": "q", "least": "least"}, "part")
-    hits = _tiles(every.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(count - 1)))), buckets, k)
+    hits = _tiles(every.withColumn("bucket", F.explode(F.sequence(F.lit(first), F.lit(last)))), buckets, k)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
