@@ -131,12 +131,17 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "ve
     first, last = buckets.agg(F.min("bucket"), F.max("bucket")).first()
     if first is None:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
+
+    def to_visit(blocks: DataFrame, low: int, high: int) -> DataFrame:
+        # Exploded even for a single bucket: a constant would turn the join on the bucket into a cross join.
+        return blocks.withColumn("bucket", F.explode(F.sequence(F.lit(low), F.lit(high))))
+
     start = _blocks(asked.withColumn("least", F.lit(None).cast("bigint")), {"id": "q_ids", "x": "q", "least": "least"}, "part")
-    best = _tiles(start.withColumn("bucket", F.lit(first)), buckets, k)
+    best = _tiles(to_visit(start, first, first), buckets, k)
     least = best.groupBy("query_id").agg(F.when(F.count("score") >= k, F.min("score")).alias("least"))
     known = asked.join(least, asked["id"] == least["query_id"], "left").select("id", "x", "part", "least")
     every = _blocks(known, {"id": "q_ids", "x": "q", "least": "least"}, "part")
-    hits = _tiles(every.withColumn("bucket", F.explode(F.sequence(F.lit(first), F.lit(last)))), buckets, k)
+    hits = _tiles(to_visit(every, first, last), buckets, k)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
