@@ -22,9 +22,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     if labelled.isEmpty():
         return docs.limit(0)
-    found = language_id.predict(docs.select("doc_id", "text").distinct(), language_id.train(labelled))
-    known = found.where(F.col("lang_pred") != language_id.UNDETERMINED).select("doc_id", F.col("lang_pred").alias("_lang"))
-    return docs.join(known, "doc_id").withColumn("lang", F.col("_lang")).select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    found = language_id.predict(rows, language_id.train(labelled), id_col="row").where(F.col("lang_pred") != language_id.UNDETERMINED)
+    return found.select(*[F.col("lang_pred" if c == "lang" else f"row.{c}").alias(c) for c in docs.columns])
 
 
 def remove_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

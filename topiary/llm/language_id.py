@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from topiary.llm.tokens import text_pieces
 
@@ -133,10 +134,11 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
     """``(id, lang_pred, score)``: the likeliest language of every whole text and its share of the evidence.
 
     Null texts and those without a letter are ``und`` with score 0. Ties go to the first language by name.
-    Repeated rows are each judged, an empty table gives none, and other columns are ignored.
+    Repeated rows are each judged, an empty table gives none, and other columns are ignored. The id may be a
+    struct of all columns, which keeps whole rows together with their language without a join.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    id_type = docs.schema[id_col].dataType.simpleString()
+    result = StructType([StructField("id", docs.schema[id_col].dataType), StructField("lang_pred", StringType()), StructField("score", DoubleType())])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -157,5 +159,5 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
                     scores.append(float(1 / np.exp(total - total[best]).sum()))
                 yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(names), pa.array(scores)], ["id", "lang_pred", "score"])
 
-    out = docs.select(F.col(id_col), F.col(text_col)).mapInArrow(judge, f"id {id_type}, lang_pred string, score double")
+    out = docs.select(F.col(id_col), F.col(text_col)).mapInArrow(judge, result)
     return out.withColumnRenamed("id", id_col)
