@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from topiary.llm import bpe, language_id, language_model, line_dedup, mixing, near_duplicates, quality_model, quality_rules, url_filter, vector_search
 
 PROSE = "the cat and the dog went to the sea with a boat and it was the best of days"
@@ -92,3 +93,11 @@ def test_vectors(spark):
     found = vector_search.search(vectors, vectors.where("vec_id in (0, 4)"), k=5).orderBy("rank").collect()
     assert [tuple(r) for r in found] == [(0, 1, 1, 65536), (0, 2, 2, 65536), (0, 3, 6, -65536)]
     assert vector_search.search(vectors.where("false"), vectors).collect() == []
+
+
+def test_pipeline_keeps_whole_rows_with_a_language(spark, docs):
+    found = corpus_pipeline.identify_language(spark, docs, "")
+    assert found.columns == docs.columns
+    rows = sorted((r["doc_id"], r["source"], r["key"]) for r in found.where("doc_id in (2, 3, 4, 5, 6)").collect())
+    assert rows == [(5, "b", "other"), (5, "b", "other"), (6, "b", "other")]
+    assert corpus_pipeline.identify_language(spark, docs.where("false"), "").collect() == []
