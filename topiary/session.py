@@ -1,8 +1,9 @@
 """Session-level helpers: where jobs may write intermediate tables and checkpoints.
 
 Jobs that materialise data (vocabulary and vector tables, streaming checkpoints, model files) write
-under the cluster's shared checkpoint folder, named by ``spark.checkpoint.dir``. Nothing is ever
-written to a machine-local temporary folder, since executors on other hosts could not read it.
+under the cluster's shared checkpoint folder, named by ``spark.checkpoint.dir``. A cluster session
+without that setting is refused, since executors on other hosts could not read a machine-local folder;
+only a session that runs on a single machine gets a temporary folder of its own.
 """
 
 from __future__ import annotations
