@@ -74,6 +74,28 @@ def test_mixture_leaves_out_texts_without_words(docs):
     assert mixing.mix_sources(docs.where("false"), ["lang", "source"]).collect() == []
 
 
+def test_unlisted_languages_keep_their_share_at_every_size(spark):
+    targets = {("en",): 5.0, ("de",): 2.0, ("fr",): 2.0, ("es",): 1.0}
+    tokens = {"en": 35, "de": 10, "fr": 10, "es": 10, "": 35}
+    for scale in (1, 1_000_000):
+        leaves = spark.createDataFrame([(k, n * scale) for k, n in tokens.items()], "_level0 string, _tokens bigint")
+
+        def shares(**options):
+            rows = mixing.leaf_budgets(leaves, ["_level0"], options.pop("weights", targets), None, 4, 0.5, **options).collect()
+            return {r["_level0"]: round(r["_budget"] / scale, 6) for r in rows}
+
+        assert shares() == {"en": 32.5, "de": 13, "fr": 13, "es": 6.5, "": 35}
+        assert shares(unlisted_share=0.1) == {"en": 45, "de": 18, "fr": 18, "es": 9, "": 10}
+        assert shares(weights={("",): 0.0})[""] == 0
+
+
+def test_mixture_keeps_a_large_part_without_a_language(spark):
+    rows = [(i, "one two three four five", None if i % 3 == 0 else "en" if i % 3 == 1 else "de") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    found = mixing.mix_sources(docs, ["lang"], {("en",): 1.0, ("de",): 1.0}).groupBy("lang").agg(F.sum("copies").alias("n")).collect()
+    assert all(abs(r["n"] - 1000) <= 1 for r in found) and len(found) == 3
+
+
 def test_urls(spark):
     rules = (url_filter.Rule("example.org", "/a", "block"), url_filter.Rule("org", "/", "allow"))
     urls = [None, "", "no scheme", "http://X.Example.org/abc?q", "http://example.org", "http://example.org/b", "http://casino.test/", "http://casino.test/"]

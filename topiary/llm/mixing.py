@@ -35,11 +35,19 @@ def share(nodes: DataFrame, parent: list[str], budget: str, capacity: str, weigh
 
 
 def leaf_budgets(
-    leaves: DataFrame, names: list[str], weights: dict[tuple[str, ...], float], budget: float | None, max_epochs: float, temperature: float
+    leaves: DataFrame,
+    names: list[str],
+    weights: dict[tuple[str, ...], float],
+    budget: float | None,
+    max_epochs: float,
+    temperature: float,
+    unlisted_share: float | None = None,
 ) -> DataFrame:
     """Add ``_budget`` to a table of leaves with their ``_tokens``, level by level from the root.
 
-    A node's weight is the one given for its path, else its tokens to the power of ``temperature``.
+    Siblings with a given weight divide their part of the budget by it, and the others theirs by their tokens to
+    the power of ``temperature``. The others' part is ``unlisted_share``, or else what they have of the tokens, so
+    the mixture is the same for a small and a large corpus.
     """
     out = leaves.where("_tokens > 0").withColumn("_capacity", F.col("_tokens") * float(max_epochs))
     budgets = None
@@ -47,13 +55,22 @@ def leaf_budgets(
         path, parent = names[:depth], names[: depth - 1]
         nodes = out.groupBy(*path).agg(F.sum("_capacity").cast("double").alias("_capacity"), F.sum("_tokens").cast("double").alias("_tokens"))
         given = [(k, w) for k, w in weights.items() if len(k) == depth]
-        weight: Column = F.pow("_tokens", F.lit(float(temperature)))
+        target: Column = F.lit(None).cast("double")
         for key, value in given:
             same = F.lit(True)
             for name, part in zip(path, key, strict=True):
                 same = same & (F.col(name) == part)
-            weight = F.when(same, F.lit(float(value))).otherwise(weight)
-        nodes = nodes.withColumn("_weight", F.greatest(weight, F.lit(1e-12)))
+            target = F.when(same, F.lit(float(value))).otherwise(target)
+        nodes = nodes.withColumn("_target", target).withColumn("_listed", F.col("_target").isNotNull())
+        family = parent or [F.lit(0)]
+        alike = Window.partitionBy(*family, "_listed")
+        part = F.sum("_tokens").over(alike) / F.sum("_tokens").over(Window.partitionBy(*family))
+        if unlisted_share is not None:
+            part = F.when(part < 1, F.when(F.col("_listed"), 1.0 - unlisted_share).otherwise(float(unlisted_share))).otherwise(part)
+        own = F.coalesce("_target", F.pow("_tokens", F.lit(float(temperature))))
+        # Targets may all be 0.
+        weight = F.coalesce(F.try_divide(own, F.sum(own).over(alike)) * part, F.lit(0.0))
+        nodes = nodes.withColumn("_weight", F.greatest(weight, F.lit(1e-12))).drop("_target", "_listed")
         if budgets is None:
             every = F.sum("_tokens").over(Window.partitionBy(F.lit(0)))
             nodes = nodes.withColumn("_from", every if budget is None else F.lit(float(budget)))
@@ -73,11 +90,14 @@ def mix_sources(
     seed: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
+    unlisted_share: float | None = None,
 ) -> DataFrame:
     """The documents that make up the mixture, with ``n_tokens`` (words) and ``copies``, how often each is used.
 
     ``levels`` names the columns of the tree from the root down, ``weights`` gives weights among siblings by
-    path, as ``{("web",): 3, ("web", "en"): 2}``. ``budget`` is in tokens, by default those of all documents. A
+    path, as ``{("web",): 3, ("books",): 1, ("web", "en"): 2, ("web", "de"): 1}``. Siblings without a weight together
+    get ``unlisted_share`` of their parent's budget, by default their share of its tokens, and the weights divide the
+    rest; so a weight that no sibling shares has an effect only if ``unlisted_share`` is set, or if it is 0. ``budget`` is in tokens, by default those of all documents. A
     document belongs to its leaf's last, partial epoch if at least half of it lies within the budget. Nulls in a
     level form a node named ''. Documents without words, null texts among them, carry no tokens and are left out.
     Rows that repeat an id are used alike, an empty table gives an empty result, and all columns are returned; ``n_tokens``
@@ -89,7 +109,7 @@ def mix_sources(
     slim = counted.select(F.col(id_col).alias("_id"), *names, "n_tokens").persist()
 
     leaves = slim.groupBy(*names).agg(F.sum("n_tokens").alias("_tokens"))
-    leaves = leaf_budgets(leaves, names, weights or {}, budget, max_epochs, temperature)
+    leaves = leaf_budgets(leaves, names, weights or {}, budget, max_epochs, temperature, unlisted_share)
     leaves = leaves.select(*names, F.floor(F.col("_budget") / F.col("_tokens") + 1e-9).alias("_epochs"), "_budget", "_tokens")
     leaves = leaves.withColumn("_rest", F.greatest(F.lit(0.0), F.col("_budget") - F.col("_epochs") * F.col("_tokens"))).select(*names, "_epochs", "_rest").persist()
     small = leaves.count() <= BROADCAST_LEAVES
