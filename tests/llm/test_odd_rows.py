@@ -62,6 +62,13 @@ def test_groups_and_lines(docs):
     assert (texts[1], texts[2], texts[4], texts[6]) == (PROSE, None, " \n\t ", "")
 
 
+def test_short_lines_that_differ_slightly_are_repeats(spark):
+    lines = ["Page 3 of 12", "Page 4 of 12", "Home | News | Contact us", "Home / News / Contact us", "Yes", "Yet", "Page 31 of 12", "Rome / News / Contact as"]
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    found = {r["doc_id"] for r in line_dedup.remove_repeated_lines(table).where("removed_lines = 1").collect()}
+    assert found == {1, 3, 6, 7}
+
+
 def test_languages(docs):
     model = language_id.train(docs)
     found = {r["doc_id"]: r["lang_pred"] for r in language_id.predict(docs, model).collect()}

@@ -1,16 +1,18 @@
 """Removal of lines that repeat, exactly or within a few edits, anywhere in the corpus.
 
 Two lines within k edits share one of k + 1 segments of the shorter one, at almost the same place. So every
-long line files its own segments under its length, and looks up, for each length up to k bytes shorter, the few
+line files its own segments under its length, and looks up, for each length up to k bytes shorter, the few
 substrings where an untouched segment could lie. Lines that meet this way are then compared by a bit-parallel
 automaton that follows only the 2k + 1 diagonals an alignment within k edits can use.
 
-Lines are known by a 64-bit hash of their bytes. Shorter lines are only compared for equality.
+A line takes one edit for every ``MIN_BYTES`` bytes, up to the greatest number: in a few letters, one more edit
+makes another word. Lines are known by a 64-bit hash of their bytes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from topiary.llm.components import connected_components
 from topiary.llm.tokens import text_pieces
 
-MIN_BYTES = 60
+MIN_BYTES = 12
 TILE_LINES = 1500
 BUCKET_BYTES = 8 << 20
 
@@ -38,22 +40,31 @@ def segments(length: int, edits: int) -> list[tuple[int, int]]:
     return [(sum(sizes[:i]), s) for i, s in enumerate(sizes)]
 
 
-def signatures(line: bytes, edits: int) -> tuple[list[int], list[int]]:
-    """Hashes under which a line is filed, and those it looks up among lines no longer than itself."""
+def allowance(length: int, edits: int, min_bytes: int) -> int:
+    """How many edits a line of this length takes: one for every ``min_bytes`` bytes, ``edits`` at most."""
+    return min(edits, length // min_bytes)
 
-    def key(part: bytes, length: int, i: int) -> int:
-        return xxhash.xxh3_64_intdigest(part, length * (edits + 1) + i)
 
-    n = len(line)
-    filed = [key(line[a : a + s], n, i) for i, (a, s) in enumerate(segments(n, edits))]
+@lru_cache(maxsize=10_000)
+def _places(n: int, edits: int, min_bytes: int) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
+    """Start, end and hash seed of the parts under which a line of n bytes is filed, and of those it looks up."""
+    filed = [(a, a + s, n * (edits + 1) + i) for i, (a, s) in enumerate(segments(n, allowance(n, edits, min_bytes)))]
     wanted = []
-    for length in range(n - edits, n + 1):
-        extra = n - length
-        for i, (a, s) in enumerate(segments(length, edits)):
-            # At most i edits lie left of segment i, and edits - i right of it.
-            low = max(0, a - i, a + extra - (edits - i))
-            high = min(n - s, a + i, a + extra + (edits - i))
-            wanted += [key(line[p : p + s], length, i) for p in range(low, high + 1)]
+    for length in range(max(min_bytes, n - edits), n + 1):
+        extra, k = n - length, allowance(length, edits, min_bytes)
+        if extra > k:
+            continue
+        for i, (a, s) in enumerate(segments(length, k)):
+            # At most i edits lie left of segment i, and k - i right of it.
+            low = max(0, a - i, a + extra - (k - i))
+            high = min(n - s, a + i, a + extra + (k - i))
+            wanted += [(p, p + s, length * (edits + 1) + i) for p in range(low, high + 1)]
+    return filed, wanted
+
+
+def signatures(line: bytes, edits: int, min_bytes: int = 1) -> tuple[list[int], list[int]]:
+    """Hashes under which a line is filed, and those it looks up among lines no longer than itself."""
+    filed, wanted = ([xxhash.xxh3_64_intdigest(line[a:b], seed) for a, b, seed in places] for places in _places(len(line), edits, min_bytes))
     return filed, wanted
 
 
@@ -120,7 +131,7 @@ def _signature_rows(edits: int, min_bytes: int, buckets: int):
             for piece in text_pieces(batch, 0):
                 found, keys, filed = [], [], []
                 for line in _long_lines(piece, 0, min_bytes):
-                    own, wanted = signatures(line, edits)
+                    own, wanted = signatures(line, edits, min_bytes)
                     found += own + wanted
                     keys += [xxhash.xxh3_64_intdigest(line)] * (len(own) + len(wanted))
                     filed += [1] * len(own) + [0] * len(wanted)
@@ -146,7 +157,7 @@ def _meet(table: pa.Table) -> pa.Table:
     return pa.table({"a": pairs[0], "b": pairs[1]})
 
 
-def _compare(edits: int):
+def _compare(edits: int, min_bytes: int):
     def run(table: pa.Table) -> pa.Table:
         ids, texts = table["line"].to_pylist(), table["content"].to_pylist()
         order = sorted(range(len(ids)), key=lambda i: len(texts[i]))
@@ -162,7 +173,7 @@ def _compare(edits: int):
             while len(texts[order[first]]) < len(texts[i]) - edits:
                 first += 1
             for j in order[first:n]:
-                if (r := root(j)) != (own := root(i)) and within(texts[j], texts[i], edits):
+                if (r := root(j)) != (own := root(i)) and within(texts[j], texts[i], allowance(len(texts[j]), edits, min_bytes)):
                     label[r] = own
                     out.append((ids[i], ids[j]))
         return pa.table({"a": pa.array([a for a, _ in out], pa.int64()), "b": pa.array([b for _, b in out], pa.int64())})
@@ -171,7 +182,7 @@ def _compare(edits: int):
 
 
 def similar_lines(docs: DataFrame, text_col: str = "text", edits: int = 2, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """``(line, component)``: groups of different long lines that are joined by steps of at most ``edits`` bytes."""
+    """``(line, component)``: groups of different lines that are joined by steps of as many edits as the shorter one takes."""
     texts = docs.select(F.col(text_col))
     size = texts.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     rows = texts.mapInArrow(_signature_rows(edits, min_bytes, 1 + size // BUCKET_BYTES), "bucket int, found binary, lines binary, filed binary")
@@ -191,16 +202,16 @@ def similar_lines(docs: DataFrame, text_col: str = "text", edits: int = 2, min_b
     # Large groups are cut into parts; every two parts meet in one task.
     others = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.struct(F.least(p, "part").alias("one"), F.greatest(p, "part").alias("two")))
     tiles = placed.select("line", "area", F.explode(others).alias("tile")).join(texts_of, "line")
-    links = tiles.groupBy("area", "tile").applyInArrow(_compare(edits), "a bigint, b bigint")
+    links = tiles.groupBy("area", "tile").applyInArrow(_compare(edits, min_bytes), "a bigint, b bigint")
     return connected_components(links).select(F.col("node").alias("line"), "component")
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 2, min_bytes: int = MIN_BYTES) -> DataFrame:
     """The documents with every line kept only at its first place in the corpus, and ``removed_lines`` added.
 
-    First is by document id, then by place in the text. Lines count as repeated if they are equal, or, from
-    ``min_bytes`` bytes on, joined to an earlier one by steps of at most ``edits`` inserted, deleted or replaced
-    bytes. Lines of white space only always stay. All columns are returned; a null text stays null, and a text of
+    First is by document id, then by place in the text. Lines count as repeated if they are equal, or
+    joined to an earlier one by steps of few inserted, deleted or replaced bytes: one for every ``min_bytes`` bytes
+    of the shorter line, ``edits`` at most. Lines of white space only always stay. All columns are returned; a null text stays null, and a text of
     repeated lines only becomes ''. Rows that repeat an id are treated as one document. An empty table gives an
     empty result.
     """
