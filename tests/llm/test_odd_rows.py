@@ -69,6 +69,14 @@ def test_short_lines_that_differ_slightly_are_repeats(spark):
     assert found == {1, 3, 6, 7}
 
 
+def test_lines_with_one_signature_do_not_meet_in_one_group(spark):
+    # Made-up log lines: one length and one first third.
+    texts = spark.range(3000).select(F.format_string("2020-01-01 service started on node %020d", F.col("id") * 7_919_000_033).alias("text"))
+    met = line_dedup.meetings(texts, 2, 12)
+    assert "FlatMapGroups" not in met._jdf.queryExecution().toString()
+    assert met.select("a").distinct().count() == 2999
+
+
 def test_languages(docs):
     model = language_id.train(docs)
     found = {r["doc_id"]: r["lang_pred"] for r in language_id.predict(docs, model).collect()}

@@ -26,7 +26,6 @@ from topiary.llm.tokens import text_pieces
 
 MIN_BYTES = 12
 TILE_LINES = 1500
-BUCKET_BYTES = 8 << 20
 
 #: Tables of line keys up to this many rows are sent to all tasks; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 500_000
@@ -125,36 +124,28 @@ def _long_lines(piece: pa.RecordBatch, column: int, min_bytes: int) -> list[byte
     return list({line for text in piece.column(column).to_pylist() for line in _lines(text) if len(line) >= min_bytes})
 
 
-def _signature_rows(edits: int, min_bytes: int, buckets: int):
+def _signature_rows(edits: int, min_bytes: int, filed: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in text_pieces(batch, 0):
-                found, keys, filed = [], [], []
+                found, keys, sizes = [], [], []
                 for line in _long_lines(piece, 0, min_bytes):
-                    own, wanted = signatures(line, edits, min_bytes)
-                    found += own + wanted
-                    keys += [xxhash.xxh3_64_intdigest(line)] * (len(own) + len(wanted))
-                    filed += [1] * len(own) + [0] * len(wanted)
-                table = np.stack([np.array(found, np.uint64), np.array(keys, np.uint64)])
-                order = np.argsort(table[0] % np.uint64(buckets), kind="stable")
-                bucket = (table[0] % np.uint64(buckets)).astype(np.int32)[order]
-                full, at = np.unique(bucket, return_index=True)
-                cut = lambda x: pa.array([p.tobytes() for p in np.split(x[order], at[1:])] if len(x) else [], pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), cut(table[0]), cut(table[1]), cut(np.array(filed, np.uint8))], ["bucket", "found", "lines", "filed"])
+                    places = _places(len(line), edits, min_bytes)[0 if filed else 1]
+                    found += [xxhash.xxh3_64_intdigest(line[a:b], seed) for a, b, seed in places]
+                    keys.append(xxhash.xxh3_64_intdigest(line))
+                    sizes.append(len(places))
+                yield pa.RecordBatch.from_arrays([pa.array(_signed(found)), pa.array(np.repeat(_signed(keys), np.array(sizes, np.int64)))], ["found", "line"])
 
     return run
 
 
-def _meet(table: pa.Table) -> pa.Table:
-    """Ties every line that shares a signature with a filed one to the smallest filed line."""
-    found, lines, filed = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("found", np.uint64), ("lines", np.int64), ("filed", np.uint8)))
-    _, group = np.unique(found, return_inverse=True)
-    least = np.full(int(group.max(initial=-1)) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(least, group[filed == 1], lines[filed == 1])
-    leader = least[group]
-    keep = (leader != np.iinfo(np.int64).max) & (leader != lines)
-    pairs = np.unique(np.stack([lines[keep], leader[keep]]), axis=1)
-    return pa.table({"a": pairs[0], "b": pairs[1]})
+def meetings(texts: DataFrame, edits: int, min_bytes: int) -> DataFrame:
+    """``(a, b)``: every line that looks up a signature, tied to the smallest line filed under it."""
+    filed, wanted = (texts.mapInArrow(_signature_rows(edits, min_bytes, x), "found bigint, line bigint") for x in (True, False))
+    least = filed.groupBy("found").agg(F.min("line").alias("b"))
+    # Hashed anew, so that both sides are dealt out for the join and a signature of very many lines can be split over tasks.
+    least = least.select(F.xxhash64("found").alias("key"), "b")
+    return wanted.select(F.xxhash64("found").alias("key"), F.col("line").alias("a")).join(least, "key").where("a != b").select("a", "b")
 
 
 def _compare(edits: int, min_bytes: int):
@@ -184,9 +175,7 @@ def _compare(edits: int, min_bytes: int):
 def similar_lines(docs: DataFrame, text_col: str = "text", edits: int = 2, min_bytes: int = MIN_BYTES) -> DataFrame:
     """``(line, component)``: groups of different lines that are joined by steps of as many edits as the shorter one takes."""
     texts = docs.select(F.col(text_col))
-    size = texts.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    rows = texts.mapInArrow(_signature_rows(edits, min_bytes, 1 + size // BUCKET_BYTES), "bucket int, found binary, lines binary, filed binary")
-    met = connected_components(rows.groupBy("bucket").applyInArrow(_meet, "a bigint, b bigint"))
+    met = connected_components(meetings(texts, edits, min_bytes))
     near = met.select(F.col("node").alias("line"), F.col("component").alias("area")).persist(StorageLevel.DISK_ONLY)
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
