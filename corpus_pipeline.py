@@ -18,10 +18,14 @@ from topiary.sources.tables import table_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language; ``lang`` becomes the language found in the text."""
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    """Drop documents without a recognisable language; ``lang`` becomes the language found in the text.
+
+    If no document has a language to learn from, all with letters are kept, and ``lang`` stays null.
+    """
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    labelled = lettered.where(F.col("lang").isNotNull())
     if labelled.isEmpty():
-        return docs.limit(0)
+        return lettered
     rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
     found = language_id.predict(rows, language_id.train(labelled), id_col="row").where(F.col("lang_pred") != language_id.UNDETERMINED)
     return found.select(*[F.col("lang_pred" if c == "lang" else f"row.{c}").alias(c) for c in docs.columns])

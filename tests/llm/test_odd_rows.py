@@ -138,3 +138,10 @@ def test_pipeline_keeps_whole_rows_with_a_language(spark, docs):
     rows = sorted((r["doc_id"], r["source"], r["key"]) for r in found.where("doc_id in (2, 3, 4, 5, 6)").collect())
     assert rows == [(5, "b", "other"), (5, "b", "other"), (6, "b", "other")]
     assert corpus_pipeline.identify_language(spark, docs.where("false"), "").collect() == []
+
+
+def test_pipeline_keeps_documents_when_none_has_a_language(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    found = corpus_pipeline.identify_language(spark, unlabelled, "")
+    assert found.columns == docs.columns
+    assert sorted((r["doc_id"], r["lang"]) for r in found.collect()) == [(i, None) for i in (1, 5, 5, 6, 7, 8)]
