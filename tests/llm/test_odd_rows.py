@@ -62,6 +62,13 @@ def test_groups_and_lines(docs):
     assert (texts[1], texts[2], texts[4], texts[6]) == (PROSE, None, " \n\t ", "")
 
 
+def test_bands_miss_few_pairs_at_every_threshold():
+    assert near_duplicates.bands_and_rows(85) == (32, 8)
+    for percent in range(4, 101):
+        bands, rows = near_duplicates.bands_and_rows(percent)
+        assert bands * rows <= 256 and (1 - (percent / 100) ** rows) ** bands <= 0.00004
+
+
 def test_short_lines_that_differ_slightly_are_repeats(spark):
     lines = ["Page 3 of 12", "Page 4 of 12", "Home | News | Contact us", "Home / News / Contact us", "Yes", "Yet", "Page 31 of 12", "Rome / News / Contact as"]
     table = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")

@@ -2,8 +2,9 @@
 
 1. Every text becomes the set of its word shingles, and 256 minima of random hashes over that set. Texts with
    equal sets are one class from here on, however many there are.
-2. Bands of eight minima bring together classes that may be alike: classes with an equal band, and theirs in
-   turn, form a neighbourhood. Two texts with a similarity of 0.85 share a band with a probability of 0.99996.
+2. Bands of minima bring together classes that may be alike: classes with an equal band, and theirs in turn, form
+   a neighbourhood. Bands are as long as they can be while two texts at the threshold share one with a probability
+   of 0.99996.
 3. Inside a neighbourhood, two bits of each minimum, packed into 64 bytes, give an estimate of the similarity by
    counting equal bits, corrected for chance. Pairs far below the threshold end here; the others are compared on
    their full shingle sets. A pair already linked through others is not compared again.
@@ -24,14 +25,13 @@ from pyspark.sql import types as T
 from topiary.llm.components import connected_components
 from topiary.llm.tokens import mix, text_pieces, tokenize
 
-BANDS, ROWS = 32, 8
+MISSED = 0.00004
 TILE_ROWS = 1500
 
-_MINIMA = BANDS * ROWS
+_MINIMA = 256
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(0, 2**63, _MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _OFFSETS = _RANDOM.integers(0, 2**63, _MINIMA, dtype=np.uint64)
-_PLACES = _FACTORS[:ROWS]
 _PAIR_BITS = np.uint64(0x5555555555555555)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -82,7 +82,19 @@ def estimate(one: np.ndarray, many: np.ndarray) -> np.ndarray:
     return (1 - unequal / _MINIMA - 0.25) / 0.75
 
 
-def _digest(width: int):
+def bands_and_rows(percent: int) -> tuple[int, int]:
+    """How many bands of how many minima miss a pair at the threshold with a probability of ``MISSED`` at most.
+
+    Below 4 percent no division of the minima does, and every one is a band of its own.
+    """
+    fit = [n for n in range(1, _MINIMA + 1) if (1 - (percent / 100) ** n) ** (_MINIMA // n) <= MISSED]
+    rows = max(fit, default=1)
+    return _MINIMA // rows, rows
+
+
+def _digest(width: int, percent: int):
+    n_bands, rows = bands_and_rows(percent)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in text_pieces(batch, 1):
@@ -95,7 +107,7 @@ def _digest(width: int):
                         keys.append(None)
                         continue
                     m = minima(s)
-                    bands.append(mix((m.reshape(BANDS, ROWS) * _PLACES).sum(axis=1, dtype=np.uint64)).view(np.int64))
+                    bands.append(mix((m[: n_bands * rows].reshape(n_bands, rows) * _FACTORS[:rows]).sum(axis=1, dtype=np.uint64)).view(np.int64))
                     packed.append(pack(m).tobytes())
                     # 128 bits that stand for the whole set.
                     keys.append(np.array([s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)]).tobytes())
@@ -159,7 +171,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     group. An empty table gives an empty result, and other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    digests = texts.mapInArrow(_digest(width), "id bigint, n_shingles bigint, key binary, bands array<bigint>, packed binary").persist()
+    digests = texts.mapInArrow(_digest(width, percent), "id bigint, n_shingles bigint, key binary, bands array<bigint>, packed binary").persist()
 
     # One document stands for all with the same shingles.
     classes = digests.where(F.col("key").isNotNull()).groupBy("key").agg(F.min(F.struct("id", "bands", "packed")).alias("first"))
