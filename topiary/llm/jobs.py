@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topiary.llm import bpe, language_id, language_model, line_dedup, mixing, near_duplicates, quality_model, quality_rules, url_filter, vector_search
+from topiary.llm import bpe, language_id, language_model, line_dedup, mixing, near_duplicates, quality_model, quality_rules, token_counts, url_filter, vector_search
 from topiary.sources.tables import table_path
 
 
@@ -34,6 +34,16 @@ def encode_and_decode(spark: SparkSession, data_dir: str, vocabulary_path: str |
     )
 
 
+def count_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None, limit: int = 4096) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than ``limit`` tokens.
+
+    ``model_path`` defaults to ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    """
+    pieces = token_counts.load_pieces(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    counted = token_counts.count_tokens(_documents(spark, data_dir), pieces)
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
 def _remainder(divisor: int) -> Column:
     """A stable split of documents: the checksum of the id's digits, modulo ``divisor``."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
