@@ -23,11 +23,12 @@ CASES = {
     "drop_null_text": (wiki.drop_null_text, reference_sql.DROP_NULL_TEXT),
     "drop_redirects": (wiki.drop_redirects, reference_sql.DROP_REDIRECTS),
     "redirect_targets": (wiki.redirect_targets, reference_sql.REDIRECT_TARGETS),
+    "redirect_resolution": (wiki.redirect_resolution, reference_sql.REDIRECT_RESOLUTION),
     "latest_revision_per_page": (wiki.latest_revision_per_page, reference_sql.LATEST_REVISION_PER_PAGE),
     "revision_snapshot_as_of": (wiki.revision_snapshot_as_of, reference_sql.REVISION_SNAPSHOT_AS_OF),
     "upsert_page_edits": (wiki.upsert_page_edits, reference_sql.UPSERT_PAGE_EDITS),
 }
-TABLES = ["documents", "stop_words", "wiki_pages", "page_revisions", "page_edits"]
+TABLES = ["documents", "stop_words", "wiki_pages", "moved_pages", "page_revisions", "page_edits"]
 
 
 def _norm(v):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topiary.functions import markup as mk
@@ -46,20 +46,20 @@ _REDIRECT_TARGET = r"^\s*(?i:#redirect)\s*:?\s*\[\[([^\]|#]*)"
 _REDIRECT_CLOSED = r"(?s)^\s*(?i:#redirect)\s*:?\s*\[\[.*\]\]"
 
 
+def redirect_target(text_col: str = "text") -> Column:
+    """Where a redirect's markup leads: after ``[[`` up to the first ``]``, ``|`` or ``#``, trimmed; null when no ``]]`` follows."""
+    target = F.regexp_replace(F.regexp_extract(text_col, _REDIRECT_TARGET, 1), r"^\s+|\s+$", "")
+    return F.when(F.col(text_col).rlike(_REDIRECT_CLOSED), target)
+
+
 def redirect_targets(articles: DataFrame, marked_col: str = "marked_target") -> DataFrame:
     """``(doc_id, title, target, marked_target)`` for every redirect article.
 
-    ``target`` is the link target after ``[[`` up to the first ``]``, ``|`` or ``#``, trimmed; null
-    when no ``]]`` follows. ``marked_target`` is the dump's own redirect element, when present.
+    ``target`` is what the markup says (:func:`redirect_target`); ``marked_target`` is the dump's own redirect
+    element, when present.
     """
     redirects = articles.where(tx.is_redirect("text"))
-    target = F.regexp_replace(F.regexp_extract("text", _REDIRECT_TARGET, 1), r"^\s+|\s+$", "")
-    return redirects.select(
-        "doc_id",
-        "title",
-        F.when(F.col("text").rlike(_REDIRECT_CLOSED), target).alias("target"),
-        F.col(marked_col).alias("marked_target"),
-    )
+    return redirects.select("doc_id", "title", redirect_target("text").alias("target"), F.col(marked_col).alias("marked_target"))
 
 
 def section_outline(articles: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:

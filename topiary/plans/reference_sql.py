@@ -130,6 +130,46 @@ FROM articles
 WHERE regexp_matches(text, {_REDIRECT})
 """
 
+REDIRECT_RESOLUTION = rf"""
+WITH RECURSIVE pages AS (
+    SELECT id AS doc_id, any_value(title) AS title, any_value(revision[-1].text) AS text FROM moved_pages GROUP BY id
+),
+redirects AS (
+    SELECT doc_id, title,
+           CASE WHEN regexp_matches(text, '(?s)^{_WS}*(?i:#redirect){_WS}*:?{_WS}*\[\[.*\]\]')
+                THEN regexp_replace(
+                         regexp_extract(text, '^{_WS}*(?i:#redirect){_WS}*:?{_WS}*\[\[([^\]|#]*)', 1),
+                         '^{_WS}+|{_WS}+$', '', 'g')
+           END AS target
+    FROM pages
+    WHERE regexp_matches(text, {_REDIRECT})
+),
+named AS (SELECT title, min(doc_id) AS next FROM pages GROUP BY title),
+step AS (
+    SELECT r.doc_id, r.title, r.target, n.next, n.next IN (SELECT doc_id FROM redirects) AS goes_on
+    FROM redirects r LEFT JOIN named n ON n.title = r.target
+),
+-- Twice as many hops as there are redirects: the second half of an endless walk covers its whole cycle.
+walk AS (
+    SELECT doc_id, target, next, coalesce(goes_on, false) AS goes_on, 1 AS hops FROM step
+    UNION ALL
+    SELECT w.doc_id, s.target, s.next, coalesce(s.goes_on, false), w.hops + 1
+    FROM walk w JOIN step s ON w.next = s.doc_id
+    WHERE w.goes_on AND w.hops < 2 * (SELECT count(*) FROM redirects)
+),
+ends AS (SELECT * FROM walk WHERE NOT goes_on),
+cycles AS (
+    SELECT doc_id, min(next) AS cycle_id FROM walk
+    WHERE hops > (SELECT count(*) FROM redirects) AND goes_on GROUP BY doc_id
+)
+SELECT r.doc_id, r.title,
+       CASE WHEN e.doc_id IS NULL THEN 'cycle' WHEN e.next IS NULL THEN 'missing' ELSE 'resolved' END AS outcome,
+       e.next AS final_id, e.target AS final_title,
+       CASE WHEN e.next IS NOT NULL THEN CAST(e.hops AS INTEGER) END AS hops,
+       CASE WHEN e.doc_id IS NULL THEN c.cycle_id END AS cycle_id
+FROM redirects r LEFT JOIN ends e USING (doc_id) LEFT JOIN cycles c USING (doc_id)
+"""
+
 _DISTINCT_REVISIONS = """
 revisions AS (
     SELECT DISTINCT ON (rev_id) rev_id, page_id, title, ns, rev_ts, text

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from topiary.functions.markup import render_wikitext
 from topiary.operators import articles as ar
+from topiary.operators import links as lk
 from topiary.operators import revisions as rv
 from topiary.operators import topics as tp
 from topiary.operators.text import write_plain_text
@@ -65,6 +66,20 @@ def redirect_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return ar.redirect_targets(_articles(spark, data_dir))
 
 
+def _moved_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ar.select_articles(read_table(spark, data_dir, "moved_pages", ["id", "title", "ns", "revision"])).select("doc_id", "title", "text")
+
+
+def redirect_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every redirect of a wiki after many page moves, followed to the page, dead end or cycle it finally leads to."""
+    return lk.resolve_redirects(_moved_articles(spark, data_dir))
+
+
+def article_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every article's rank by the links between articles, with links to redirects credited to the article behind them."""
+    return lk.rank_articles(_moved_articles(spark, data_dir))
+
+
 def section_outline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article's section headings with level and shown number (redirects skipped)."""
     return ar.section_outline(ar.drop_redirects(_articles(spark, data_dir)))
