@@ -137,3 +137,49 @@ def test_edit_stream_keeps_its_table_current_across_restarts(spark, sf0001, tmp_
         jobs.stream_apply_page_edits(spark, str(arriving), out)
         stored = sorted(map(repr, jobs.stored_articles(spark, out).collect()))
         assert stored == sorted(map(repr, wiki.upsert_page_edits(spark, str(arriving)).collect()))
+
+
+def test_stored_table_survives_replays_and_stays_small(spark, tmp_path):
+    from topiary.streaming.stored import StoredTable
+
+    schema = "term string, n bigint"
+    table = StoredTable(str(tmp_path / "t"), schema, schema, lambda a, b: a.unionByName(b).groupBy("term").agg({"n": "sum"}).toDF("term", "n"), fold_every=2)
+    assert table.read(spark).collect() == []
+    total = Counter()
+    for batch_id in range(9):
+        rows = [(t, batch_id + 1) for t in ("a", "b", f"c{batch_id}")] if batch_id != 4 else []
+        for _ in range(1 + batch_id % 3):  # some batches are stored again, as after a crash
+            table.add(spark.createDataFrame(rows, schema), batch_id)
+        total.update(dict(rows))
+        assert {r.term: r.n for r in table.read(spark).collect()} == total
+    assert len(list((tmp_path / "t").iterdir())) == 2 + 4
+
+
+def _months(spark, folder, size):
+    """Vocabulary changes from the whole feed at once, month by month."""
+    feed = spark.read.parquet(f"{folder}/article_feed.parquet").dropDuplicates(["feed_id"])
+    found = {r.feed_id: r.terms for r in tm.document_terms(feed, spark.read.parquet(f"{folder}/stop_words.parquet"), id_col="feed_id").collect()}
+    months: dict = {}
+    for r in feed.select("feed_id", "received_ts").collect():
+        months.setdefault(r.received_ts.date().replace(day=1), Counter()).update(found.get(r.feed_id, []))
+    total, before, changes = Counter(), {}, set()
+    for month in sorted(months):
+        total.update(months[month])
+        now = {t: i for i, t in enumerate(sorted(total, key=lambda t: (-total[t], t))[:size])}
+        changes |= {(month, t, "entered", now[t], total[t]) for t in now.keys() - before.keys()}
+        changes |= {(month, t, "left", before[t], total[t]) for t in before.keys() - now.keys()}
+        before = now
+    return changes
+
+
+def test_vocabulary_drift_resumes_and_ignores_order_and_copies(spark, data_root, tmp_path):
+    odd, arriving, staged, out = f"{data_root}/odd", tmp_path / "arriving", tmp_path / "staged", str(tmp_path / "out")
+    _write_in_parts(spark, odd, str(staged), "article_feed", 3)
+    _write_in_parts(spark, odd, str(arriving), "stop_words", 1)
+    (arriving / "article_feed.parquet").mkdir()
+    for n, f in enumerate(sorted((staged / "article_feed.parquet").glob("*.parquet"), reverse=True)):
+        (arriving / "article_feed.parquet" / f.name).write_bytes(f.read_bytes())
+        (arriving / "article_feed.parquet" / f"again-{f.name}").write_bytes(f.read_bytes())
+        found = [tuple(r) for r in jobs.stream_vocabulary_drift(spark, str(arriving), out, vocab_size=300).collect()]
+        if n != 1:
+            assert len(found) == len(set(found)) and set(found) == _months(spark, str(arriving), 300)

@@ -134,9 +134,11 @@ def document_terms(
     return out.select(id_col, *keep, output_col)
 
 
-def term_statistics(terms: DataFrame, terms_col: str = "terms", by: tuple[str, ...] = ()) -> DataFrame:
+def term_statistics(terms: DataFrame, terms_col: str = "terms", by: tuple[str, ...] = (), keep_null: bool = False) -> DataFrame:
     """``(*by, term, term_count, doc_count)``: occurrences and containing documents of every term.
 
+    Null terms are left out, unless ``keep_null`` is set; documents without terms then count as one null term.
+
     One pass and one shuffle: each document contributes an occurrence row per term occurrence and a
     document row per distinct term, and the aggregation is partial before the exchange.
     """
@@ -152,7 +154,7 @@ def term_statistics(terms: DataFrame, terms_col: str = "terms", by: tuple[str, .
             )
         ),
     )
-    return rows.where(F.col("term").isNotNull()).groupBy(*by, "term").agg(
+    return (rows if keep_null else rows.where(F.col("term").isNotNull())).groupBy(*by, "term").agg(
         F.sum("o").cast("bigint").alias("term_count"),
         F.sum("d").cast("bigint").alias("doc_count"),
     )
