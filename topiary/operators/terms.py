@@ -9,17 +9,21 @@ map-side partial aggregation (frequent terms collapse to one row per task before
 from __future__ import annotations
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topiary.functions import text as tx
 from topiary.functions.stemming import stem_strings, stem_tokens
+from topiary.session import checkpoint_root
 
 # Stop lists at most this long are shipped to tasks inside the filter; longer ones are applied
 # with a join instead.
 STOP_LIST_INLINE_LIMIT = 200_000
 
+# How many terms' document counts are sent to all tasks: at most 255 characters each, so a few dozen megabytes.
+COMMON_TERMS = 100_000
+
 
 def normalize_stop_words(stop_words: DataFrame, word_col: str = "word") -> DataFrame:
     """The exact set of words the stop-word step removes: ``(word, sources, langs)``.
@@ -160,6 +164,27 @@ def term_statistics(terms: DataFrame, terms_col: str = "terms", by: tuple[str, .
     )
 
 
+def document_keywords(terms: DataFrame, per_document: int = 10, common: int = COMMON_TERMS, id_col: str = "doc_id", terms_col: str = "terms") -> DataFrame:
+    """``(doc_id, rank, term, score)``: the terms that set each document apart from the rest of the corpus.
+
+    A term scores tf x ln((N + 1) / (df + 1)), rounded to six decimals: its occurrences in the document, weighted by
+    how few of all N documents have it. Ties go to the smaller term; documents without terms give no rows.
+
+    The document counts of the ``common`` most widespread terms are sent to all tasks, so their many rows are scored
+    where they are. Any other term has at most one row in ``common``, so the join that looks it up has no hot key.
+    """
+    checkpoint_root(terms.sparkSession)
+    n = terms.count()
+    rows = explode_terms(terms, terms_col, keep=(id_col,)).groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf")).checkpoint()
+    spread_of = rows.groupBy("term").agg(F.count(F.lit(1)).alias("df")).checkpoint()
+    widespread = F.broadcast(spread_of.orderBy(F.desc("df"), "term").limit(common))
+    rare = rows.join(widespread, "term", "left_anti").join(spread_of.join(widespread, "term", "left_anti"), "term")
+    score = F.round(F.col("tf") * F.log(F.lit(n + 1) / (F.col("df") + 1)), 6)
+    scored = rows.join(widespread, "term").unionByName(rare).select(id_col, "term", score.alias("score"))
+    order = Window.partitionBy(id_col).orderBy(F.desc("score"), "term")
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_document).select(id_col, "rank", "term", "score")
+
+
 def term_counts(terms: DataFrame, terms_col: str = "terms") -> DataFrame:
     """``(term, term_count)``: total occurrences of every term."""
     return explode_terms(terms, terms_col).groupBy("term").agg(F.count(F.lit(1)).alias("term_count"))

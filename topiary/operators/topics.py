@@ -169,6 +169,39 @@ def topic_document_counts(topic_model: TopicModel, vectors: DataFrame, id_col: s
     )
 
 
+def topic_coherence(topic_model: TopicModel, vectors: DataFrame, terms_per_topic: int = DEFAULT_TERMS_PER_TOPIC) -> DataFrame:
+    """``(topic, terms, coherence)``: each topic's heaviest terms, and how often they occur in the same documents.
+
+    Coherence sums ln((D(a, b) + 1) / D(a)) over all pairs of these terms, a being the heavier one; D counts the
+    documents with a term, or with both. It is 0 at best, and falls with every pair that documents keep apart.
+
+    One pass turns every document into one small number for each topic that it touches, with a bit for each of the
+    topic's terms that it holds. Equal numbers are counted in each task, so at most ``2 ** terms_per_topic`` rows a
+    topic are exchanged, however large the corpus is.
+    """
+    if not 1 <= terms_per_topic <= 30:
+        raise ValueError("terms_per_topic must be between 1 and 30")
+    spark: SparkSession = vectors.sparkSession
+    heaviest = describe_topics(topic_model, terms_per_topic).orderBy("topic", "rank").collect()
+    chosen: dict[int, list] = {}
+    for row in heaviest:
+        chosen.setdefault(row["topic"], []).append(row)
+    every = F.array(*[F.lit(i) for i in sorted({r["term_id"] for r in heaviest})])
+    held = vectors.select(F.array_intersect(F.unwrap_udt("features")["indices"], every).alias("held"))
+    bits = [
+        F.struct(F.lit(topic).alias("topic"), sum((F.array_contains("held", r["term_id"]).cast("int") * 2**i for i, r in enumerate(rows)), F.lit(0)).alias("bits"))
+        for topic, rows in chosen.items()
+    ]
+    sets = held.where(F.size("held") > 0).select(F.inline(F.array(*bits))).where("bits > 0").groupBy("topic", "bits").agg(F.count(F.lit(1)).alias("n"))
+    table = spark.createDataFrame([(t, [r["term"] for r in rows]) for t, rows in chosen.items()], "topic int, terms array<string>")
+    pairs = table.select("topic", F.explode(F.sequence(F.lit(0), F.size("terms") - 1)).alias("a"), F.size("terms").alias("n_terms"))
+    pairs = pairs.where("a < n_terms - 1").select("topic", "a", F.explode(F.sequence(F.col("a") + 1, F.col("n_terms") - 1)).alias("b"))
+    has_a, has_b = (F.expr(f"getbit(bits, {x}) = 1") for x in "ab")
+    counted = pairs.join(sets, "topic").groupBy("topic", "a", "b").agg(F.sum(F.when(has_a, F.col("n"))).alias("one"), F.sum(F.when(has_a & has_b, F.col("n")).otherwise(0)).alias("both"))
+    scores = counted.groupBy("topic").agg(F.sum(F.log((F.col("both") + 1) / F.col("one"))).alias("coherence"))
+    return table.join(scores, "topic", "left").select("topic", "terms", F.coalesce("coherence", F.lit(0.0)).alias("coherence"))
+
+
 def log_perplexity(topic_model: TopicModel, vectors: DataFrame, token_occurrences: int) -> DataFrame:
     """One row: log_likelihood (variational bound of the corpus), log_perplexity and token_occurrences.
 

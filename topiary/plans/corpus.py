@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topiary.operators import topics as tp
@@ -82,7 +82,6 @@ def prepare_corpus(
     require_vocabulary: bool = True,
 ) -> PreparedCorpus:
     """Terms, vocabulary and count vectors of the documents with non-null text."""
-    spark: SparkSession = docs.sparkSession
     stops = stop_words if isinstance(stop_words, list) else stop_word_list(stop_words)
     if stops is None:
         stops = stop_words
@@ -90,23 +89,25 @@ def prepare_corpus(
     terms = document_terms(with_text, stops, id_col=id_col, text_col=text_col)
     if id_col != "doc_id":
         terms = terms.withColumnRenamed(id_col, "doc_id")
-    terms = terms.persist(StorageLevel.MEMORY_AND_DISK)
+    corpus = corpus_of_terms(terms.persist(StorageLevel.MEMORY_AND_DISK), vocab_size, with_text)
+    if require_vocabulary and not corpus.vocabulary_terms:
+        corpus.release()
+        what = "no document has text" if corpus.corpus_size == 0 else "no document has a term"
+        raise ValueError(f"cannot train on this corpus: {what}")
+    return corpus
+
+
+def corpus_of_terms(terms: DataFrame, vocab_size: int = DEFAULT_VOCAB_SIZE, docs: DataFrame | None = None) -> PreparedCorpus:
+    """Vocabulary and count vectors of documents whose ``terms`` are known; persist them, as they are read several times."""
     corpus_size = terms.count()
     # The vocabulary is checkpointed (it is small): reports built on it stay valid, and cheap, after
     # the terms are released.
-    checkpoint_root(spark)
+    checkpoint_root(terms.sparkSession)
     vocabulary = build_vocabulary(terms, vocab_size).checkpoint(eager=True)
     vocabulary_terms = [r.term for r in vocabulary.select("term_id", "term").orderBy("term_id").collect()]
-    if require_vocabulary and (corpus_size == 0 or not vocabulary_terms):
-        terms.unpersist()
-        what = "no document has text" if corpus_size == 0 else "no document has a term"
-        raise ValueError(f"cannot train on this corpus: {what}")
-    if vocabulary_terms:
-        vectors = count_vectors(terms, vocabulary_terms)
-    else:
-        vectors = terms.withColumn("features", F.lit(None))
+    vectors = count_vectors(terms, vocabulary_terms) if vocabulary_terms else terms.withColumn("features", F.lit(None))
     return PreparedCorpus(
-        docs=with_text,
+        docs=terms if docs is None else docs,
         terms=terms,
         vocabulary=vocabulary,
         vocabulary_terms=vocabulary_terms,

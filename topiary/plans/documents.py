@@ -198,6 +198,11 @@ def top_terms_per_language(spark: SparkSession, data_dir: str, n: int = 10) -> D
     return ranked.select("lang", F.col("rank").cast("int"), "term", F.col("term_count").cast("bigint"))
 
 
+def document_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten terms that set each document apart from the rest of the corpus."""
+    return tm.document_keywords(_terms(spark, data_dir))
+
+
 def empty_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with text but no vocabulary term, with how many terms of any kind they have."""
     corpus = _vocabulary_corpus(spark, data_dir)
@@ -297,6 +302,11 @@ def topic_document_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored(spark, data_dir, tp.topic_document_counts, "topic-document-counts")
 
 
+def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each topic's ten heaviest terms occur in the same documents, to tell topics from noise."""
+    return _scored(spark, data_dir, tp.topic_coherence, "topic-coherence")
+
+
 def lda_log_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variational likelihood bound and per-token perplexity of the model on its own corpus."""
     corpus, model = _trained(spark, data_dir)

@@ -11,18 +11,22 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiary.functions.markup import render_wikitext
+from topiary.functions.time import utc_date
 from topiary.operators import articles as ar
 from topiary.operators import links as lk
 from topiary.operators import revisions as rv
+from topiary.operators import terms as tm
 from topiary.operators import topics as tp
 from topiary.operators.text import write_plain_text
-from topiary.operators.vocabulary import DEFAULT_VOCAB_SIZE
-from topiary.plans.corpus import prepare_corpus, train_topics
+from topiary.operators.vocabulary import DEFAULT_VOCAB_SIZE, count_vectors
+from topiary.plans.corpus import corpus_of_terms, prepare_corpus, train_topics
 from topiary.session import work_path
 from topiary.sources import dump
 from topiary.sources.tables import read_stop_words, read_table
@@ -229,6 +233,47 @@ def topic_model_snapshot(spark: SparkSession, data_dir: str, report_dir: str | N
     return _topic_report(docs, read_stop_words(spark, data_dir), out).topics
 
 
+def topic_shares_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the share of each topic in the wiki's articles rose and fell, with topics trained on the latest year.
+
+    ``(year, topic, documents, share, terms)`` for every year with a revision. A year's documents are the texts that
+    stood at its end, redirects excepted; ``share`` is the mean over those with a vocabulary term, 0 if none has.
+    Every text is rendered and scored once, however many years it stood.
+    """
+    revisions = read_table(spark, data_dir, "page_revisions", ["rev_id", "page_id", "rev_ts", "text"])
+    years = [r["y"] for r in revisions.select(F.year(utc_date("rev_ts")).alias("y")).distinct().orderBy("y").collect()]
+    texts = ar.drop_redirects(rv.yearly_periods(revisions)).select(
+        F.col("page_id").alias("doc_id"), "since", F.coalesce("until", F.lit(max(years, default=0))).alias("until"), render_wikitext("text", number_sections=False).alias("text")
+    )
+    terms = tm.document_terms(texts, read_stop_words(spark, data_dir), keep=("since", "until")).persist(StorageLevel.MEMORY_AND_DISK)
+    latest = terms.where(F.col("until") == max(years, default=0))
+    corpus = corpus_of_terms(latest)
+    topic_terms, weights = [[] for _ in range(tp.DEFAULT_K)], F.array_repeat(F.lit(0.0), tp.DEFAULT_K)
+    if corpus.vocabulary_terms:
+        model = train_topics(corpus)
+        for row in tp.describe_topics(model).orderBy("topic", "rank").collect():
+            topic_terms[row["topic"]].append(row["term"])
+        terms_scored = model.model.transform(count_vectors(terms, corpus.vocabulary_terms))
+        weights = vector_to_array("topicDistribution")
+    else:
+        terms_scored = terms
+    scored = terms_scored.select("since", "until", weights.alias("w"))
+    # Texts that stood in the same years are added up first; what is left to deal to years is a few rows.
+    sums = scored.groupBy("since", "until").agg(
+        F.count(F.lit(1)).alias("documents"), F.count_if(F.array_max("w") > 0).alias("scored"),
+        F.array(*[F.sum(F.get("w", F.lit(i))) for i in range(tp.DEFAULT_K)]).alias("w"),
+    )
+    out = work_path(spark, "topic-shares")
+    sums.write.parquet(out)
+    terms.unpersist()
+    topics = spark.createDataFrame([(y, i, t) for y in years for i, t in enumerate(topic_terms)], "year int, topic int, terms array<string>")
+    stood = topics.join(F.broadcast(spark.read.parquet(out)), F.col("year").between(F.col("since"), F.col("until")), "left")
+    share = F.coalesce(F.sum(F.get("w", "topic")) / F.nullif(F.sum("scored"), F.lit(0)), F.lit(0.0))
+    return stood.groupBy("year", "topic", "terms").agg(F.coalesce(F.sum("documents"), F.lit(0)).cast("bigint").alias("documents"), share.alias("share")).select(
+        "year", "topic", "documents", "share", "terms"
+    )
+
+
 def _base_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return _articles(spark, data_dir).select(
         F.col("doc_id").alias("page_id"), "title", "ns", "rev_id", "text", "updated_ts"
