@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import regex
 from pyspark.sql import functions as F
 
@@ -45,6 +47,64 @@ def test_tokenizer_examples(spark):
     assert got == cases
 
 
+def test_word_joints(spark):
+    marks = "\u0301" * 7
+    cases = {
+        f"a{marks}'b 1{marks},2 a{marks}.{marks}b": [f"a{marks}'b", f"1{marks},2", f"a{marks}.{marks}b"],
+        'צה"ל ג\' ג\'1 ג"1 ג"': ['צה"ל', "ג'", "ג'", "1", "ג", "1", "ג"],
+        'a"b a\' 1.a a.1 a_.b': ["a", "b", "a", "1", "a", "a", "1", "a_", "b"],
+        "カ_a カa _カ1_": ["カ_a", "カ", "a", "_カ", "1_"],
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    assert {r.t: list(r.k) for r in df.select("t", tx.tokenize("t").alias("k")).collect()} == cases
+
+
+# Word_Break classes of the characters in the random texts below; all others are marks.
+CLASSES = {"a": "L", "b": "L", "1": "N", "\u05d0": "H", "\u05d1": "H", "カ": "K", "_": "X", ".": "B", ",": "M", ":": "m", "'": "S", '"': "D", " ": "o", "-": "o", "中": "o"}
+
+
+def _joined(before: str, x: str, y: str, after: str) -> bool:
+    """Whether the published rules WB5 to WB13b keep the classes x and y together."""
+    letter, middle = set("LH"), set("mBS")
+    return (
+        (x in "LHN" and y in "LHN")
+        or (x in letter and y in middle and after in letter)
+        or (before in letter and x in middle and y in letter)
+        or (x == "H" and y == "S")
+        or (x == "H" and y == "D" and after == "H")
+        or (before == "H" and x == "D" and y == "H")
+        or (before == "N" and x in "MBS" and y == "N")
+        or (x == "N" and y in "MBS" and after == "N")
+        or (x == y == "K")
+        or (x in "LHNKX" and y == "X")
+        or (x == "X" and y in "LHNK")
+    )
+
+
+def _segments(text: str) -> list[str]:
+    units = regex.findall("[^\u0301\u00ad][\u0301\u00ad]*|^[\u0301\u00ad]+", text)
+    kinds = ["-", *[CLASSES.get(u[0], "o") for u in units], "-", "-"]
+    out = [""]
+    for i, unit in enumerate(units):
+        if i and not _joined(kinds[i - 1], kinds[i], kinds[i + 1], kinds[i + 2]):
+            out.append("")
+        out[-1] += unit
+    return [s for s in out if regex.search(r"[\p{L}\p{Nd}\p{Ideographic}]", s)]
+
+
+def test_tokenizer_follows_the_rules_on_random_texts(spark):
+    rng = random.Random(3)
+    texts = ["".join(rng.choices([*CLASSES, "\u0301", "\u00ad"], k=12)) for _ in range(30_000)]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    bad = [(r.t, list(r.k), _segments(r.t)) for r in df.select("t", tx.tokenize("t").alias("k")).collect() if list(r.k) != _segments(r.t)]
+    assert not bad, (len(bad), bad[:5])
+
+
+def test_lowercase_ignores_neighbours(spark):
+    df = spark.createDataFrame([("ΟΔΟΣ Σ İ ǅ ß",)], "t string")
+    assert df.select(tx.lowercase("t"), tx.split_whitespace("t")[0]).first()[:] == ("οδοσ σ i̇ ǆ ß", "οδοσ")
+
+
 def test_hostile_inputs_do_not_overflow(spark):
     hostile = ["a." * 50_000, "1," * 50_000, "x" * 200_000, "{" * 100_000, "ab'" * 60_000]
     df = spark.createDataFrame([(h,) for h in hostile], "t string")

@@ -149,6 +149,24 @@ def test_section_numbers(spark):
     ]
 
 
+def test_titles_keep_their_markup_and_hidden_lines_are_no_headings(spark):
+    cases = {
+        "== A {{x}} B ==\n== <nowiki>x</nowiki> ==\n== ''C'' [[d|e]] <!-- f --> ==": ["A {{x}} B", "<nowiki>x</nowiki>", "''C'' [[d|e]] <!-- f -->"],
+        "{{t}}== A ==\n{{t|\n== B ==\n{{u\n|== C ==\n}}\n== D ==\n}}\n== E ==": ["E"],
+        "<div>\n== A ==\n<div class='x'>\n</div>\n== B ==\n</div>\n== C ==\n<ref\nname=x/>\n== D ==": ["C", "D"],
+        "<!--\n== A ==\n{{\n-->\n== B ==\n<pre>\n== C ==\n}} </pre>\n\t== D == \n}}": ["B", "D"],
+        "<li>\n== A ==\n{{open\n== B ==\r\n== C\u2028c ==\r\n== not {{x\n}} ==\n== D == text": ["A", "B", "C\u2028c"],
+        "== A ==\n<!-- never closed\n== B ==": ["A"],
+        "": [],
+    }
+    articles = spark.createDataFrame([(i, t) for i, t in enumerate(cases)], "doc_id int, text string")
+    found = {i: [] for i in range(len(cases))}
+    for r in ar.section_outline(articles).orderBy("doc_id", "position").collect():
+        assert r.level == 2
+        found[r.doc_id].append(r.title)
+    assert list(found.values()) == list(cases.values())
+
+
 def test_latest_revision_ignores_timestamps(spark):
     rows = [(1, 7, "a", 0, "2020-01-02", "x"), (2, 7, "a", 0, "2020-01-01", "y"), (2, 7, "a", 0, "2020-01-01", "y"), (3, 8, "b", 0, "2019-01-01", None)]
     revs = spark.createDataFrame(rows, "rev_id bigint, page_id bigint, title string, ns int, rev_ts string, text string").withColumn(
@@ -191,13 +209,13 @@ def test_outline_numbers_match_the_renderer(spark, sf001):
     from topiary.functions import markup as mk
 
     articles = ar.drop_redirects(wiki._articles(spark, sf001))
-    outline = {(r.doc_id, r.position): (r.level, r.number, r.title) for r in ar.section_outline(articles).collect()}
+    outline = {(r.doc_id, r.position): (r.level, r.number) for r in ar.section_outline(articles).collect()}
     stripped = mk.strip_hidden_markup(F.col("text"), drop_tables=False)
     stripped = F.regexp_replace(stripped, r"(?is)<(nowiki|pre|poem)(?:\s[^<>]*+)?>.*?</\1\s*>", "")
     inline = {}
     for r in articles.select("doc_id", mk.headings(stripped).alias("h")).collect():
         for i, h in enumerate(r.h):
-            inline[(r.doc_id, i)] = (h.level, h.number, h.title)
+            inline[(r.doc_id, i)] = (h.level, h.number)
     assert outline == inline and len(outline) > 100
 
 

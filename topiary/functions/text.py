@@ -45,37 +45,29 @@ _MID_NUM = (
     r".\u2018\u2019\u2024\uFE52\uFF07\uFF0E']"
 )
 
-# Letters, digits, connectors and marks: any run of these is one segment (WB5, WB8-10, WB13a/b, WB4).
-_RUN = (
-    rf"[{_LATIN}0-9_[[\p{{IsAlphabetic}}\p{{Nd}}\p{{Pc}}\u202F\p{{M}}\p{{Cf}}]"
-    rf"&&[^\u200B{_NOT_ALETTER}]]\p{{M}}]"
-)
-# Katakana, connectors and marks: a katakana run (WB13, WB13a/b).
-_KANA_RUN = (
-    r"[\u30A1-\u30FA\u30FC-\u30FF\u31F0-\u31FF\uFF66-\uFF9D\u309B\u309C\u30A0\u3031-\u3035"
-    r"_\p{Pc}\u202F\p{M}[\p{Cf}&&[^\u200B]]]"
-)
-
-# Lookbehind tests on the character before a joint (itself possibly followed by up to three marks).
-_AFTER_CONNECTOR = rf"(?<={_EXTENDNUMLET}{_EXT}{{0,3}})"
-_LETTER_BEFORE = rf"(?<={_LETTER}{_EXT}{{0,3}}{_MID_LETTER})"
-_DIGIT_BEFORE = rf"(?<={_NUMERIC}{_EXT}{{0,3}}{_MID_NUM})"
-
-# A segment is a run of letters/digits or of katakana; it continues across a connector into a run
-# of the other kind, across one MidLetter between letters (WB6/7) and one MidNum between digits
-# (WB11/12). Each continuation first tests the next character (one class test, which fails at once
-# on the space that ends most words) and only then looks behind, so plain words cost one class
-# test per character. Every loop is possessive, so no input can exhaust the regex engine's stack.
-WORD_PATTERN = (
-    rf"(?=[{_LETTER}{_NUMERIC}{_EXTENDNUMLET}{_KATAKANA}])"
-    rf"(?:{_RUN}++|{_KANA_RUN}++)"
-    rf"(?:(?={_KATAKANA}){_AFTER_CONNECTOR}{_KANA_RUN}++"
-    rf"|(?=[{_LETTER}{_NUMERIC}]){_AFTER_CONNECTOR}{_RUN}++"
-    rf"|{_MID_LETTER}{_LETTER_BEFORE}{_EXT}*+(?={_LETTER}){_RUN}++"
-    rf"|{_MID_NUM}{_DIGIT_BEFORE}{_EXT}*+(?={_NUMERIC}){_RUN}++"
-    rf")*+"
-    rf"|{_SINGLE}{_EXT}*+"
-)
+_HEBREW = r"\u05D0-\u05EA\u05EF-\u05F2\uFB1D\uFB1F-\uFB4F"
+
+# Marks after a character belong to it (WB4), so every class below is followed by any number of them. Most characters
+# after a word are ASCII, which no mark is: one quick test then spares the slow ones.
+_MARKS = rf"(?:(?![\x00-\x7F]){_EXT}++)?+"
+# Letters and digits join in any order (WB5, WB8-10). A run of letters goes on over one MidLetter before another letter
+# (WB6/7), a run of digits over one MidNum before another digit (WB11/12). What a joint needs on its left has just been
+# matched, so nothing looks behind.
+_LETTERS = rf"[{_LETTER}&&[^{_HEBREW}]]++{_MARKS}(?:{_MID_LETTER}{_MARKS}(?={_LETTER}))?+"
+_DIGITS = rf"{_NUMERIC}++{_MARKS}(?:{_MID_NUM}{_MARKS}(?={_NUMERIC}))?+"
+# Hebrew letters also join over a double quote (WB7b/c), and keep an apostrophe that ends the word (WB7a).
+_HEBREW_LETTER = rf"[{_HEBREW}]{_MARKS}(?!'{_MARKS}(?!{_LETTER}))(?:{_MID_LETTER}{_MARKS}(?={_LETTER})|\"{_MARKS}(?=[{_HEBREW}]))?+"
+_HEBREW_END = rf"[{_HEBREW}]{_MARKS}'"
+_ALPHANUMERIC = rf"(?:(?:{_LETTERS}|{_DIGITS}|{_HEBREW_LETTER})++(?:{_HEBREW_END})?+|{_HEBREW_END})"
+# Katakana joins katakana (WB13); connectors join anything to anything (WB13a/b), but nothing to a closing apostrophe.
+_KANA = rf"(?:{_KATAKANA}{_MARKS})++"
+_CONNECTED = rf"(?:{_EXTENDNUMLET}{_MARKS})++(?:{_ALPHANUMERIC}|{_KANA})?+"
+
+# Most words are Latin letters up to a character that joins nothing; they need none of the above.
+_PLAIN = rf"[{_LATIN}]++(?=[ \t\r\n,;!?()\"/\-]|\.[ \r\n]|\z)"
+
+# Every loop is possessive, so no input can exhaust the regex engine's stack.
+WORD_PATTERN = rf"{_PLAIN}|(?:{_ALPHANUMERIC}|{_KANA}|{_CONNECTED})(?:(?<!'){_CONNECTED})*+{_MARKS}|{_SINGLE}{_EXT}*+"
 
 # A segment is a word when it holds a letter, a digit or an ideograph.
 WORD_CONTENT_PATTERN = r"[\p{L}\p{Nd}\p{IsIdeographic}]"
@@ -100,8 +92,11 @@ def strip_numbers(text: Column | str) -> Column:
 
 
 def lowercase(text: Column | str) -> Column:
-    """Locale-independent lower-casing with the Unicode default mapping."""
-    return F.lower(_col(text))
+    """Lower-case every character by the Unicode default mapping, whatever the locale and its neighbours.
+
+    A capital sigma always becomes a medial one; Spark's ``lower`` alone would make it a final one at a word's end.
+    """
+    return F.lower(F.replace(_col(text), F.lit("Σ"), F.lit("σ")))
 
 
 def tokenize(text: Column | str, max_length: int = MAX_TOKEN_LENGTH) -> Column:
@@ -121,7 +116,7 @@ def tokenize(text: Column | str, max_length: int = MAX_TOKEN_LENGTH) -> Column:
 
 def split_whitespace(text: Column | str) -> Column:
     """Lower-case and split at runs of ASCII white space, dropping empty strings; null stays null."""
-    parts = F.split(F.lower(_col(text)), ASCII_WHITESPACE)
+    parts = F.split(lowercase(text), ASCII_WHITESPACE)
     return F.filter(parts, lambda w: w != "")
 
 

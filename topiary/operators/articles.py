@@ -65,16 +65,14 @@ def redirect_targets(articles: DataFrame, marked_col: str = "marked_target") ->
 def section_outline(articles: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """``(doc_id, position, level, number, title)``: every section heading with its shown number.
 
-    Headings inside templates, comments and tags do not count, so those are removed first. A
+    Headings inside templates, comments and tags do not count (:func:`topiary.functions.markup.outline`). A
     level-L heading shows one counter per depth d = 2..L: the number of level-d headings since the
     last heading of a level below d, at least 1. Each counter is two running sums over the
     article's headings - one numbering the stretches between headings of a level below d, one
     counting level-d headings within a stretch - so the work is linear in the headings. Only
     heading rows are shuffled (once, by article); the later windows reuse that partitioning.
     """
-    stripped = mk.strip_hidden_markup(F.col(text_col), drop_tables=False)
-    stripped = F.regexp_replace(stripped, r"(?is)<(nowiki|pre|poem)(?:\s[^<>]*+)?>.*?</\1\s*>", "")
-    heads = articles.select(id_col, F.posexplode(mk.heading_lines(stripped)).alias("position", "h")).select(
+    heads = articles.select(id_col, F.posexplode(mk.outline(F.col(text_col))).alias("position", "h")).select(
         id_col, F.col("position").cast("int").alias("position"), F.col("h.level").alias("level"), F.col("h.title").alias("title")
     )
     running = Window.partitionBy(id_col).orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
