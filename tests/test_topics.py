@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from topiary.operators import topics as tp
 from topiary.operators import vocabulary as vb
+from topiary.operators.topics_em import fit_lda_em
 
 
 def planted_corpus(spark, partitions: int = 4):
@@ -65,15 +66,15 @@ def test_one_document_trains_and_empty_corpus_fails(spark):
         tp.mini_batch_fraction(0)
 
 
-def test_em_weights_ignore_input_partitioning(spark):
+def test_em_weights_ignore_input_partitioning(spark, tmp_path):
     terms = planted_corpus(spark)
 
     def weights(df):
         vocab = vb.build_vocabulary(df)
         words = vb.collect_vocabulary_terms(vocab)
         vectors = vb.count_vectors(df, words).select("doc_id", "features")
-        model = tp.fit_lda(vectors, vocab, df.count(), k=4, max_iter=5, optimizer="em", num_partitions=4)
-        return sorted((r.topic, r.term_id, round(r.weight, 12)) for r in tp.topic_term_distributions(model).collect())
+        topics = fit_lda_em(vectors, vocab, df.count(), str(tmp_path / str(df.rdd.getNumPartitions())), k=4, max_iter=5, num_partitions=4)
+        return sorted((r.topic, r.term_id, round(r.weight, 12)) for r in topics.collect())
 
     first = weights(terms)
     assert first == weights(terms.repartition(3))
@@ -81,3 +82,25 @@ def test_em_weights_ignore_input_partitioning(spark):
     for topic, _, w in first:
         sums[topic] = sums.get(topic, 0.0) + w
     assert all(abs(s - 1) < 1e-9 for s in sums.values())
+
+
+def test_em_resumes_and_its_posterior_never_falls(spark, tmp_path):
+    terms = planted_corpus(spark).unionByName(spark.createDataFrame([(1000, []), (1001, ["axaa"])], "doc_id bigint, terms array<string>"))
+    vocab = vb.build_vocabulary(terms).cache()
+    vectors = vb.count_vectors(terms, vb.collect_vocabulary_terms(vocab)).select("doc_id", "features")
+
+    def run(folder, iterations):
+        return sorted(fit_lda_em(vectors, vocab, terms.count(), str(tmp_path / folder), k=4, max_iter=iterations).collect())
+
+    whole = run("whole", 30)
+    stopped = run("stopped", 12)
+    first = (tmp_path / "stopped" / "iteration-12" / "_SUCCESS").stat().st_mtime_ns
+    (tmp_path / "stopped" / "iteration-12" / "_SUCCESS").unlink()  # as if the run had ended while writing
+    assert run("stopped", 30) == whole and stopped != whole
+    assert (tmp_path / "stopped" / "iteration-12" / "_SUCCESS").stat().st_mtime_ns > first
+    found = [spark.read.parquet(str(tmp_path / "whole" / f"iteration-{n}")).first()["log_posterior"] for n in range(1, 31)]
+    assert all(b >= a - 1e-9 * abs(a) for a, b in zip(found, found[1:], strict=False))
+    heaviest = [{r.term[0] for r in sorted(whole, key=lambda r: -r.weight) if r.topic == t and r.weight > 0.02} for t in range(4)]
+    assert sorted(map(sorted, heaviest)) == [["a"], ["b"], ["c"], ["d"]]
+    with pytest.raises(ValueError, match="another"):
+        fit_lda_em(vectors, vocab, 402, str(tmp_path / "whole"), k=5, max_iter=30)

@@ -16,8 +16,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topiary.session import checkpoint_root
-
 DEFAULT_K = 10
 DEFAULT_MAX_ITER = 10
 DEFAULT_SEED = 1
@@ -65,39 +63,25 @@ def fit_lda(
     corpus_size: int,
     k: int = DEFAULT_K,
     max_iter: int = DEFAULT_MAX_ITER,
-    optimizer: str = "online",
     seed: int = DEFAULT_SEED,
     num_partitions: int | None = None,
     id_col: str = "doc_id",
     features_col: str = "features",
-    checkpoint_interval: int = 10,
 ) -> TopicModel:
     """Train LDA on ``(doc_id, features)`` count vectors.
 
     Online variational Bayes uses the mini-batch fraction ``min(1, 0.05 + 1/N)``, priors ``1/k``
     (left to Spark's automatic choice), the document prior not learned, learning offset 1024 and
-    decay 0.51. The EM optimiser uses Spark's automatic priors (50/k + 1 and 1.1) and checkpoints
-    its graph every ``checkpoint_interval`` iterations into the shared checkpoint folder.
+    decay 0.51.
     """
     if corpus_size <= 0:
         raise ValueError("cannot train a topic model on an empty corpus")
-    spark = vectors.sparkSession
     parts = num_partitions or training_partitions(corpus_size)
     layout = training_layout(vectors.select(id_col, features_col), parts, id_col)
     layout = layout.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lda = LDA(
-            k=k,
-            maxIter=max_iter,
-            optimizer=optimizer,
-            seed=seed,
-            featuresCol=features_col,
-            checkpointInterval=checkpoint_interval,
-        )
-        if optimizer == "online":
-            lda = lda.setSubsamplingRate(mini_batch_fraction(corpus_size)).setOptimizeDocConcentration(False)
-        else:
-            checkpoint_root(spark)
+        lda = LDA(k=k, maxIter=max_iter, optimizer="online", seed=seed, featuresCol=features_col)
+        lda = lda.setSubsamplingRate(mini_batch_fraction(corpus_size)).setOptimizeDocConcentration(False)
         model = lda.fit(layout)
     finally:
         layout.unpersist()

@@ -120,7 +120,6 @@ def train_topics(
     corpus: PreparedCorpus,
     k: int = tp.DEFAULT_K,
     max_iter: int = tp.DEFAULT_MAX_ITER,
-    optimizer: str = "online",
     seed: int = tp.DEFAULT_SEED,
     num_partitions: int | None = None,
 ) -> tp.TopicModel:
@@ -130,7 +129,6 @@ def train_topics(
         corpus.corpus_size,
         k=k,
         max_iter=max_iter,
-        optimizer=optimizer,
         seed=seed,
         num_partitions=num_partitions,
     )

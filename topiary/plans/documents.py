@@ -16,6 +16,7 @@ from topiary.operators import sketches, topics as tp
 from topiary.operators import terms as tm
 from topiary.operators import text as text_ops
 from topiary.operators import vocabulary as vb
+from topiary.operators.topics_em import fit_lda_em as train_em
 from topiary.plans.corpus import PreparedCorpus, prepare_corpus, train_topics
 from topiary.session import work_path
 from topiary.sources.tables import read_documents, read_stop_words
@@ -241,9 +242,9 @@ def preprocess_documents(spark: SparkSession, data_dir: str, output_dir: str | N
     return spark.createDataFrame([row], "corpus_size bigint, vocab_size bigint, nonzero_entries bigint, token_occurrences bigint")
 
 
-def _trained(spark: SparkSession, data_dir: str, k: int = tp.DEFAULT_K, optimizer: str = "online"):
+def _trained(spark: SparkSession, data_dir: str, k: int = tp.DEFAULT_K):
     corpus = _prepared(spark, data_dir)
-    model = train_topics(corpus, k=k, optimizer=optimizer)
+    model = train_topics(corpus, k=k)
     return corpus, model
 
 
@@ -271,10 +272,14 @@ def fit_lda_online(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def fit_lda_em(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full topic-term distributions of the expectation-maximisation model."""
-    corpus, model = _trained(spark, data_dir, optimizer="em")
-    out = tp.topic_term_distributions(model)
+def fit_lda_em(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Full topic-term distributions by expectation-maximisation.
+
+    Every iteration is stored in ``state_dir`` (default: a fresh folder under the shared checkpoint folder); calling
+    the job again with the same folder goes on where a stopped run ended.
+    """
+    corpus = _prepared(spark, data_dir)
+    out = train_em(corpus.vectors, corpus.vocabulary, corpus.corpus_size, state_dir or work_path(spark, "lda-em"))
     corpus.release()
     return out
 

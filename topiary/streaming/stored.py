@@ -14,13 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-FOLD_EVERY = 16
-
+from topiary.session import is_written
 
-def is_written(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds a table whose last write was completed."""
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+FOLD_EVERY = 16
 
 
 @dataclass
