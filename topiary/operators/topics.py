@@ -67,21 +67,23 @@ def fit_lda(
     num_partitions: int | None = None,
     id_col: str = "doc_id",
     features_col: str = "features",
+    laid_out: bool = False,
 ) -> TopicModel:
     """Train LDA on ``(doc_id, features)`` count vectors.
 
     Online variational Bayes uses the mini-batch fraction ``min(1, 0.05 + 1/N)``, priors ``1/k``
     (left to Spark's automatic choice), the document prior not learned, learning offset 1024 and
-    decay 0.51.
+    decay 0.51. ``laid_out`` vectors come from :func:`training_layout` and are cached already.
     """
     if corpus_size <= 0:
         raise ValueError("cannot train a topic model on an empty corpus")
+    lda = LDA(k=k, maxIter=max_iter, optimizer="online", seed=seed, featuresCol=features_col)
+    lda = lda.setSubsamplingRate(mini_batch_fraction(corpus_size)).setOptimizeDocConcentration(False)
+    if laid_out:
+        return TopicModel(model=lda.fit(vectors), vocabulary=vocabulary, k=k, corpus_size=corpus_size)
     parts = num_partitions or training_partitions(corpus_size)
-    layout = training_layout(vectors.select(id_col, features_col), parts, id_col)
-    layout = layout.persist(StorageLevel.MEMORY_AND_DISK)
+    layout = training_layout(vectors.select(id_col, features_col), parts, id_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lda = LDA(k=k, maxIter=max_iter, optimizer="online", seed=seed, featuresCol=features_col)
-        lda = lda.setSubsamplingRate(mini_batch_fraction(corpus_size)).setOptimizeDocConcentration(False)
         model = lda.fit(layout)
     finally:
         layout.unpersist()

@@ -37,6 +37,7 @@ class PreparedCorpus:
     vocabulary_terms: list[str]
     vectors: DataFrame  # (doc_id, features)
     corpus_size: int
+    layout: DataFrame | None = None  # the vectors as training wants them, persisted; see keep_vectors
 
     def vectors_long(self) -> DataFrame:
         """One row per nonzero vector entry; none without a vocabulary."""
@@ -55,7 +56,7 @@ class PreparedCorpus:
         if not self.vocabulary_terms:
             totals = self.docs.sparkSession.range(1).select(zero.alias("n"), zero.alias("t"))
         else:
-            summary = self.vectors.select(
+            summary = (self.vectors if self.layout is None else self.layout).select(
                 Summarizer.metrics("numNonZeros", "sum").summary(F.col("features")).alias("s")
             )
             totals = summary.select(
@@ -69,8 +70,15 @@ class PreparedCorpus:
             F.round("t").cast("bigint").alias("token_occurrences"),
         )
 
+    def keep_vectors(self) -> None:
+        """Lay the vectors out for training and keep them, for jobs that train or count more than once."""
+        parts = tp.training_partitions(self.corpus_size)
+        self.layout = tp.training_layout(self.vectors, parts).persist(StorageLevel.MEMORY_AND_DISK)
+
     def release(self) -> None:
         self.terms.unpersist()
+        if self.layout is not None:
+            self.layout.unpersist()
 
 
 def prepare_corpus(
@@ -123,12 +131,14 @@ def train_topics(
     seed: int = tp.DEFAULT_SEED,
     num_partitions: int | None = None,
 ) -> tp.TopicModel:
+    ready = corpus.layout is not None and num_partitions is None
     return tp.fit_lda(
-        corpus.vectors,
+        corpus.layout if ready else corpus.vectors,
         corpus.vocabulary,
         corpus.corpus_size,
         k=k,
         max_iter=max_iter,
         seed=seed,
         num_partitions=num_partitions,
+        laid_out=ready,
     )

@@ -164,21 +164,14 @@ def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_stats_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language: documents, term occurrences and distinct terms (null lang is its own group)."""
-    terms = _terms(spark, data_dir, keep=("lang",))
-    per_doc = terms.groupBy("lang").agg(
-        F.count(F.lit(1)).alias("documents"),
-        F.coalesce(F.sum(F.size("terms")), F.lit(0)).cast("bigint").alias("term_occurrences"),
-    )
-    distinct = (
-        tm.explode_terms(terms.select("lang", F.array_distinct("terms").alias("terms")), keep=("lang",))
-        .distinct()
-        .groupBy("lang")
-        .agg(F.count(F.lit(1)).alias("distinct_terms"))
-        .withColumnRenamed("lang", "_lang")
-    )
-    joined = per_doc.join(distinct, per_doc["lang"].eqNullSafe(distinct["_lang"]), "left")
-    return joined.select(
-        "lang", "documents", "term_occurrences", F.coalesce("distinct_terms", F.lit(0)).cast("bigint").alias("distinct_terms")
+    # A null among the terms stands for the document itself, so one count of terms answers all three.
+    terms = _terms(spark, data_dir, keep=("lang",)).select("lang", F.array_append("terms", F.lit(None)).alias("terms"))
+    counts = tm.term_statistics(terms, by=("lang",), keep_null=True)
+    is_term = F.col("term").isNotNull()
+    return counts.groupBy("lang").agg(
+        F.sum(F.when(~is_term, F.col("doc_count"))).alias("documents"),
+        F.sum(F.when(is_term, F.col("term_count")).otherwise(0)).alias("term_occurrences"),
+        F.count_if(is_term).alias("distinct_terms"),
     )
 
 
@@ -324,7 +317,8 @@ def lda_log_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
 def lda_topic_count_sweep(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = (5, 10, 20)) -> DataFrame:
     """Perplexity and each topic's heaviest term for several topic counts on the same vectors."""
     corpus = _prepared(spark, data_dir)
-    tokens = int(corpus.vectors_long().agg(F.coalesce(F.sum("tf"), F.lit(0)).alias("n")).collect()[0].n)
+    corpus.keep_vectors()
+    tokens = corpus.stats().first()["token_occurrences"]
     rows = []
     for k in ks:
         model = train_topics(corpus, k=k)

@@ -8,6 +8,8 @@ persisted term computation.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -134,6 +136,7 @@ def _topic_report(
     terms_per_topic: int = tp.DEFAULT_TERMS_PER_TOPIC,
 ) -> TopicReport:
     corpus = prepare_corpus(docs, stop_words, vocab_size)
+    corpus.keep_vectors()
     model = train_topics(corpus, k=k, max_iter=max_iter, seed=seed)
     topics = tp.describe_topics(model, terms_per_topic).select("topic", "rank", "term", "weight")
     stats = corpus.stats()
@@ -150,13 +153,19 @@ def _rendered(articles: DataFrame) -> DataFrame:
     return kept.select("doc_id", render_wikitext("text", number_sections=False).alias("text"))
 
 
-def dump_documents(chunks: DataFrame, quarantine_dir: str | None = None) -> DataFrame:
-    """Rendered documents ``(doc_id, text)`` of a dump; unreadable chunks go to ``quarantine_dir``."""
-    parsed = dump.parse_pages(chunks, keep=("chunk_id", "dump_file", "seq"))
-    if quarantine_dir:
-        dump.rejected_rows(parsed, keep=("chunk_id", "dump_file", "seq")).write.mode("overwrite").parquet(quarantine_dir)
-    pages = dump.page_rows(parsed).withColumnRenamed("chunk_id", "doc_id")
-    return _rendered(pages)
+@contextmanager
+def dump_documents(chunks: DataFrame, quarantine_dir: str) -> Iterator[DataFrame]:
+    """Rendered documents ``(doc_id, text)`` of a dump, for use inside a ``with`` block; unreadable chunks go to ``quarantine_dir``.
+
+    Chunks are parsed once: pages and quarantine both read the parsed rows, which are kept on disk until the block ends.
+    """
+    keep = ("chunk_id", "dump_file", "seq")
+    parsed = dump.parse_pages(chunks, keep=keep).persist(StorageLevel.DISK_ONLY)
+    try:
+        dump.rejected_rows(parsed, keep=keep).write.mode("overwrite").parquet(quarantine_dir)
+        yield _rendered(dump.page_rows(parsed).withColumnRenamed("chunk_id", "doc_id"))
+    finally:
+        parsed.unpersist()
 
 
 def topic_report_from_dump_files(
@@ -177,29 +186,28 @@ def topic_report_from_dump_files(
     statistics are returned. Without a stop-word table, Spark's default English list is used.
     """
     out = report_dir or work_path(spark, "topic-report")
-    docs = dump_documents(dump.read_dump_files(spark, path), f"{out}/quarantine")
     stops = stop_words if stop_words is not None else StopWordsRemover.loadDefaultStopWords("english")
-    return _topic_report(docs, stops, out, k, max_iter, vocab_size, seed, terms_per_topic)
+    with dump_documents(dump.read_dump_files(spark, path), f"{out}/quarantine") as docs:
+        return _topic_report(docs, stops, out, k, max_iter, vocab_size, seed, terms_per_topic)
 
 
 def preprocess_dump(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Dump to stored vocabulary and long-form vectors; returns the corpus totals."""
     out = output_dir or work_path(spark, "preprocess-dump")
-    docs = dump_documents(_chunks(spark, data_dir), f"{out}/quarantine")
-    corpus = prepare_corpus(docs, read_stop_words(spark, data_dir), require_vocabulary=False)
-    corpus.vocabulary.write.mode("overwrite").parquet(f"{out}/vocabulary")
-    corpus.vectors_long().write.mode("overwrite").parquet(f"{out}/vectors")
-    stats = corpus.stats()
-    stats.write.mode("overwrite").parquet(f"{out}/stats")
-    corpus.release()
+    with dump_documents(_chunks(spark, data_dir), f"{out}/quarantine") as docs:
+        corpus = prepare_corpus(docs, read_stop_words(spark, data_dir), require_vocabulary=False)
+        corpus.vocabulary.write.mode("overwrite").parquet(f"{out}/vocabulary")
+        corpus.vectors_long().write.mode("overwrite").parquet(f"{out}/vectors")
+        corpus.stats().write.mode("overwrite").parquet(f"{out}/stats")
+        corpus.release()
     return spark.read.parquet(f"{out}/stats")
 
 
 def topic_model_dump(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Whole job from raw XML dump chunks: ten topics of ten weighted stem terms."""
     out = report_dir or work_path(spark, "topic-model-dump")
-    docs = dump_documents(_chunks(spark, data_dir), f"{out}/quarantine")
-    return _topic_report(docs, read_stop_words(spark, data_dir), out).topics
+    with dump_documents(_chunks(spark, data_dir), f"{out}/quarantine") as docs:
+        return _topic_report(docs, read_stop_words(spark, data_dir), out).topics
 
 
 def topic_model_wiki_pages(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
