@@ -152,3 +152,19 @@ def test_pipeline_keeps_documents_when_none_has_a_language(spark, docs):
     found = corpus_pipeline.identify_language(spark, unlabelled, "")
     assert found.columns == docs.columns
     assert sorted((r["doc_id"], r["lang"]) for r in found.collect()) == [(i, None) for i in (1, 5, 5, 6, 7, 8)]
+
+
+def test_signs_are_no_letters_and_unlabelled_tables_have_no_language(spark):
+    texts = spark.createDataFrame([(1, "½ ² ①"), (2, "x² und ½"), (3, None)], "doc_id int, text string").withColumn("lang", F.lit("de"))
+    model = language_id.train(texts)
+    assert [r["lang_pred"] for r in language_id.predict(texts, model).orderBy("doc_id").collect()] == ["und", "de", "und"]
+    none = language_id.train(texts.where("false"))
+    assert {(r["lang_pred"], r["score"]) for r in language_id.predict(texts, none).collect()} == {("und", 0.0)}
+
+
+def test_all_stages_of_the_pipeline_on_odd_rows(spark, docs):
+    kept = docs
+    for _, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, kept, "").checkpoint()
+    rows = kept.collect()
+    assert {r["doc_id"] for r in rows} <= {1, 5, 7, 8} and rows

@@ -178,11 +178,12 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc
     Null and empty texts, and texts of white space only, have no tokens. Repeated rows are each encoded,
     an empty table gives an empty result, and other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    # Plain fields: executors need not have this library to read them.
+    shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = Encoder(Vocabulary(**shared.value))
         for batch in batches:
             for piece in text_pieces(batch, 1, 1 << 20):
                 ids = encoder.encode([t or "" for t in piece.column(1).to_pylist()])

@@ -29,7 +29,11 @@ _MIN_PIECE = 1 << 20
 
 def words(text: str | None) -> list[str]:
     """Runs of letters, lower-cased."""
-    return _WORD.findall(text.lower()) if text else []
+    found = _WORD.findall(text.lower()) if text else []
+    if all(map(str.isalpha, found)):
+        return found
+    # Signs such as superscripts and fractions are no digits to the pattern, but no letters either.
+    return "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
 
 
 def grams(word: str, n: int) -> list[str]:
@@ -94,7 +98,7 @@ def train(
 
     A word is kept if it makes up ``word_share`` of a language's words, an n-gram likewise, so a language has
     at most ``1 / word_share`` words and ``1 / gram_share`` n-grams of each length in the model, whatever the
-    corpus. Rows without a language or text teach nothing; without any words, ValueError is raised.
+    corpus. Rows without a language or text teach nothing; without any words, the model knows no language.
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     counted = labelled.select(F.col(lang_col), F.col(text_col)).mapInArrow(_count, "lang string, word string, n bigint")
@@ -102,7 +106,7 @@ def train(
     try:
         totals = {r["lang"]: r["n"] for r in table.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
         if not totals:
-            raise ValueError("no text with a language to learn from")
+            return LanguageModel([], np.zeros(0), {}, [{} for _ in range(LONGEST_GRAM)])
         languages = sorted(totals)
 
         def model_rows(counts: DataFrame, share: float) -> dict[str, np.ndarray]:
@@ -130,34 +134,47 @@ def train(
         table.unpersist()
 
 
-def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, lang_pred, score)``: the likeliest language of every whole text and its share of the evidence.
-
-    Null texts and those without a letter are ``und`` with score 0. Ties go to the first language by name.
-    Repeated rows are each judged, an empty table gives none, and other columns are ignored. The id may be a
-    struct of all columns, which keeps whole rows together with their language without a join.
+def judge(texts: list[str | None], model: LanguageModel) -> tuple[list[str], list[float]]:
+    """The likeliest language of each text, and its share of the evidence."""
+    found_words = [words(t) for t in texts]
+    index = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(found_words)))}
+    table = model.score_words(list(index)) if model.languages else None
+    names, scores = [], []
+    for found in found_words:
+        if not found or table is None:
+            names.append(UNDETERMINED)
+            scores.append(0.0)
+            continue
+        total = model.prior + table[np.fromiter(map(index.__getitem__, found), np.int64, len(found))].sum(axis=0)
+        best = int(total.argmax())
+        names.append(model.languages[best])
+        scores.append(float(1 / np.exp(total - total[best]).sum()))
+    return names, scores
+
+
+def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", output_col: str = "language") -> DataFrame:
+    """All columns, and ``output_col`` as a struct of ``lang_pred`` and ``score``; only the texts leave the JVM.
+
+    Null texts and those without a letter are ``und`` with score 0, and so are all if the model knows no language.
+    Ties go to the first language by name. Repeated rows are each judged, and an empty table gives none.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    result = StructType([StructField("id", docs.schema[id_col].dataType), StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for batch in batches:
-            for piece in text_pieces(batch, 1, _MIN_PIECE):
-                texts = [words(t) for t in piece.column(1).to_pylist()]
-                index = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(texts)))}
-                table = model.score_words(list(index))
-                names, scores = [], []
-                for found in texts:
-                    if not found:
-                        names.append(UNDETERMINED)
-                        scores.append(0.0)
-                        continue
-                    total = model.prior + table[np.fromiter(map(index.__getitem__, found), np.int64, len(found))].sum(axis=0)
-                    best = int(total.argmax())
-                    names.append(model.languages[best])
-                    scores.append(float(1 / np.exp(total - total[best]).sum()))
-                yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(names), pa.array(scores)], ["id", "lang_pred", "score"])
-
-    out = docs.select(F.col(id_col), F.col(text_col)).mapInArrow(judge, result)
-    return out.withColumnRenamed("id", id_col)
+    # Plain fields: executors need not have this library to read them.
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+    result = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+
+    def find(texts: pa.Array) -> pa.Array:
+        model, names, scores = LanguageModel(**shared.value), [], []
+        for piece in text_pieces(pa.RecordBatch.from_arrays([texts], ["text"]), 0, _MIN_PIECE):
+            more = judge(piece.column(0).to_pylist(), model)
+            names += more[0]
+            scores += more[1]
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
+
+    # Declared as not repeatable, so that a filter on the result does not have the texts judged twice.
+    return docs.withColumn(output_col, F.arrow_udf(find, result).asNondeterministic()(F.col(text_col)))
+
+
+def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(id, lang_pred, score)``: the language of every whole text, as :func:`with_language` finds it."""
+    found = with_language(docs.select(F.col(id_col), F.col(text_col).alias("_text")), model, "_text", "_language")
+    return found.select(id_col, "_language.lang_pred", "_language.score")

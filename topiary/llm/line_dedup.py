@@ -12,12 +12,10 @@ makes another word. Lines are known by a 64-bit hash of their bytes.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +24,12 @@ from topiary.llm.tokens import text_pieces
 
 MIN_BYTES = 12
 TILE_LINES = 1500
+PIECE_BYTES = 1 << 20
 
 #: Tables of line keys up to this many rows are sent to all tasks; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 500_000
+#: Likewise for the places of repeated lines, each of four bytes.
+BROADCAST_PLACES = 5_000_000
 
 
 def segments(length: int, edits: int) -> list[tuple[int, int]]:
@@ -44,8 +45,21 @@ def allowance(length: int, edits: int, min_bytes: int) -> int:
     return min(edits, length // min_bytes)
 
 
-@lru_cache(maxsize=10_000)
+_PLACES: dict[tuple[int, int, int], tuple] = {}  # of line lengths met before
+
+
 def _places(n: int, edits: int, min_bytes: int) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
+    """:func:`_find_places`, worked out once for each of the shorter lengths."""
+    key = n, edits, min_bytes
+    if key in _PLACES:
+        return _PLACES[key]
+    found = _find_places(*key)
+    if n < 10_000:
+        _PLACES[key] = found
+    return found
+
+
+def _find_places(n: int, edits: int, min_bytes: int) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """Start, end and hash seed of the parts under which a line of n bytes is filed, and of those it looks up."""
     filed = [(a, a + s, n * (edits + 1) + i) for i, (a, s) in enumerate(segments(n, allowance(n, edits, min_bytes)))]
     wanted = []
@@ -109,7 +123,7 @@ def _lines(text: str | None) -> list[bytes]:
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for piece in text_pieces(batch, 1):
+        for piece in text_pieces(batch, 1, PIECE_BYTES):
             ids, places, keys = [], [], []
             for id_, text in zip(piece.column(0).to_pylist(), piece.column(1).to_pylist(), strict=True):
                 for place, line in enumerate(_lines(text)):
@@ -127,7 +141,7 @@ def _long_lines(piece: pa.RecordBatch, column: int, min_bytes: int) -> list[byte
 def _signature_rows(edits: int, min_bytes: int, filed: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in text_pieces(batch, 0):
+            for piece in text_pieces(batch, 0, PIECE_BYTES):
                 found, keys, sizes = [], [], []
                 for line in _long_lines(piece, 0, min_bytes):
                     places = _places(len(line), edits, min_bytes)[0 if filed else 1]
@@ -176,11 +190,11 @@ def similar_lines(docs: DataFrame, text_col: str = "text", edits: int = 2, min_b
     """``(line, component)``: groups of different lines that are joined by steps of as many edits as the shorter one takes."""
     texts = docs.select(F.col(text_col))
     met = connected_components(meetings(texts, edits, min_bytes))
-    near = met.select(F.col("node").alias("line"), F.col("component").alias("area")).persist(StorageLevel.DISK_ONLY)
+    near = met.select(F.col("node").alias("line"), F.col("component").alias("area")).checkpoint()
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in text_pieces(batch, 0):
+            for piece in text_pieces(batch, 0, PIECE_BYTES):
                 lines = _long_lines(piece, 0, min_bytes)
                 yield pa.RecordBatch.from_arrays([pa.array(_signed([xxhash.xxh3_64_intdigest(x) for x in lines])), pa.array(lines, pa.binary())], ["line", "content"])
 
@@ -211,8 +225,11 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     lines = lines.join(groups, "line", "left").select("id", "place", F.coalesce("component", "line").alias("line"))
     at = F.struct("id", "place")
     firsts = lines.groupBy("line").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first != last")
-    repeats = lines.join(firsts, "line").where(at != F.col("first")).groupBy(F.col("id").alias(id_col)).agg(F.collect_set("place").alias("_repeats"))
-    out = docs.join(repeats, id_col, "left")
+    repeats = lines.join(firsts, "line").where(at != F.col("first")).groupBy(F.col("id").alias(id_col)).agg(F.sort_array(F.collect_set("place")).alias("_repeats"))
+    repeats = repeats.checkpoint()
+    # A short list goes to the texts; a long one has the texts shuffled to it.
+    short = repeats.agg(F.coalesce(F.sum(F.size("_repeats") + 4), F.lit(0))).first()[0] <= BROADCAST_PLACES
+    out = docs.join(F.broadcast(repeats) if short else repeats, id_col, "left")
     kept = F.filter(F.split(F.col(text_col), "\n"), lambda x, i: ~F.array_contains("_repeats", i))
     text = F.when(F.col("_repeats").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
     removed = F.coalesce(F.size("_repeats"), F.lit(0))

@@ -24,9 +24,11 @@ from pyspark.sql import types as T
 
 from topiary.llm.components import connected_components
 from topiary.llm.tokens import mix, text_pieces, tokenize
+from topiary.session import checkpoint_root
 
 MISSED = 0.00004
 TILE_ROWS = 1500
+PIECE_BYTES = 1 << 20
 
 _MINIMA = 256
 _RANDOM = np.random.default_rng(7)
@@ -41,7 +43,7 @@ _SLACK = 0.15
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted distinct hashes of each text's runs of ``width`` words; of a shorter text, all of it as one."""
-    tokens = tokenize(texts)
+    tokens = tokenize(texts, PIECE_BYTES)
     h, starts = tokens.hashes, tokens.starts
     runs = np.zeros(max(0, len(h) - width + 1), np.uint64)
     for k in range(width):
@@ -97,7 +99,7 @@ def _digest(width: int, percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in text_pieces(batch, 1):
+            for piece in text_pieces(batch, 1, PIECE_BYTES):
                 sets = shingle_sets(piece.column(1), width)
                 bands, packed, keys = [], [], []
                 for s in sets:
@@ -122,7 +124,7 @@ def _digest(width: int, percent: int):
 def _shingles(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in text_pieces(batch, 1):
+            for piece in text_pieces(batch, 1, PIECE_BYTES):
                 sets = pa.array([s.tobytes() for s in shingle_sets(piece.column(1), width)], pa.binary())
                 yield pa.RecordBatch.from_arrays([piece.column(0), sets], ["id", "shingles"])
 
@@ -170,16 +172,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     words have no shingles and stand alone. Ids are integers; rows that repeat an id come back once each, in one
     group. An empty table gives an empty result, and other columns are ignored.
     """
+    checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    digests = texts.mapInArrow(_digest(width, percent), "id bigint, n_shingles bigint, key binary, bands array<bigint>, packed binary").persist()
+    digests = texts.mapInArrow(_digest(width, percent), "id bigint, n_shingles bigint, key binary, bands array<bigint>, packed binary").checkpoint()
 
     # One document stands for all with the same shingles.
     classes = digests.where(F.col("key").isNotNull()).groupBy("key").agg(F.min(F.struct("id", "bands", "packed")).alias("first"))
-    classes = classes.select("key", "first.*").persist()
+    classes = classes.select("key", "first.*").checkpoint()
     members = classes.select("id", F.posexplode("bands").alias("band", "value"))
     leaders = members.groupBy("band", "value").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
     meeting = members.join(leaders, ["band", "value"]).select(F.col("id").alias("a"), F.col("leader").alias("b"))
-    near = connected_components(meeting).select(F.col("node").alias("id"), F.col("component").alias("area")).persist()
+    near = connected_components(meeting).select(F.col("node").alias("id"), F.col("component").alias("area")).checkpoint()
 
     areas = near.groupBy("area").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).cast("int").alias("parts"))
     placed = near.join(areas, "area").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
