@@ -26,9 +26,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     labelled = lettered.where(F.col("lang").isNotNull())
     if labelled.isEmpty():
         return lettered
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    found = language_id.predict(rows, language_id.train(labelled), id_col="row").where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return found.select(*[F.col("lang_pred" if c == "lang" else f"row.{c}").alias(c) for c in docs.columns])
+    found = language_id.with_language(docs, language_id.train(labelled), output_col="_found").where(F.col("_found.lang_pred") != language_id.UNDETERMINED)
+    return found.select(*[F.col("_found.lang_pred" if c == "lang" else c).alias(c) for c in docs.columns])
 
 
 def remove_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
