@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from topiary.llm import bpe, jobs, line_dedup
+from topiary.llm import bpe, jobs, language_model, line_dedup
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -107,9 +109,42 @@ def test_held_out_accuracy(spark, sf001, job):
     assert np.mean(hits) >= 0.95
 
 
-def test_bigrams_beat_unigrams_on_held_out_texts(spark, sf001):
-    rows = [r for r in jobs.score_likelihood(spark, sf001).collect() if r["held_out"]]
-    assert sum(r["score"] for r in rows) > sum(r["base_score"] for r in rows)
+def _plain_scores(texts, learn, order, mass):
+    """A dictionary of counts and one recursive formula."""
+    tokens = {i: ["<start>", *WORD.findall(_fold(t)), "<end>"] for i, t in texts.items()}
+    counts = Counter(tuple(w[i : i + k]) for d, w in tokens.items() if d in learn for k in range(1, order + 1) for i in range(len(w) - k + 1))
+    words = {g[0]: c for g, c in counts.items() if len(g) == 1 and g[0] != "<start>"}
+    total, once, twice = sum(words.values()), sum(c == 1 for c in words.values()), sum(c == 2 for c in words.values())
+    discount = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
+
+    def p(history, word):
+        if not history:
+            return (words[word] - discount) / total if word in words else discount * len(words) / total
+        if counts[history] < (1 if len(history) == 1 else 2):
+            return p(history[1:], word)
+        return (counts[*history, word] + mass * p(history[1:], word)) / (counts[history] + mass)
+
+    return {d: sum(math.log10(p(tuple(w[max(0, i - order + 1) : i]), w[i])) for i in range(1, len(w))) for d, w in tokens.items()}
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_automaton_equals_a_dictionary_of_counts(spark, order):
+    rng = np.random.default_rng(order)
+    # Made-up texts: few words, so that long sequences repeat; one is longer than a run, one empty and one null.
+    texts = {i: " ".join(rng.choice(list("abcdeFGh"), rng.integers(1, 40))) for i in range(60)}
+    texts |= {60: " ".join(rng.choice(list("abcxyz"), 3000)), 61: "", 62: None, 63: texts[1], 64: "never seen words"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    expected = _plain_scores({i: t or "" for i, t in texts.items()}, {i for i in texts if i % 4}, order, 10.0)
+    for block_bytes in (1000, 1 << 20):
+        found = language_model.score_texts(docs, F.col("doc_id") % 4 != 0, order=order, block_bytes=block_bytes)
+        assert {r["doc_id"]: r["score"] for r in found.collect()} == pytest.approx(expected)
+
+
+def test_word_triples_beat_pairs_and_single_words_on_held_out_texts(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    triples = [r for r in jobs.score_likelihood(spark, sf001).collect() if r["held_out"]]
+    pairs = language_model.score_texts(docs, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 != 2, order=2).where("not learned")
+    assert sum(r["score"] for r in triples) > pairs.agg(F.sum("score")).first()[0] > sum(r["base_score"] for r in triples)
 
 
 def test_mixture_reaches_its_targets(spark, sf001):

@@ -94,7 +94,7 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely every document is to a bigram model of the six sevenths that are not held out."""
+    """How likely every document is to a model of word triples from the six sevenths that are not held out."""
     scored = language_model.score_texts(_documents(spark, data_dir), _remainder(7) != 2)
     return scored.withColumn("learned", ~F.col("learned")).withColumnRenamed("learned", "held_out")
 

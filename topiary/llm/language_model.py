@@ -1,16 +1,18 @@
 """Scoring texts with an n-gram language model held as a weighted backoff automaton.
 
-States are the word sequences seen in training; the empty one is the root. From a state, an arc leads along
-every word that followed it; for any other word the failure arc leads, at a price, to the state of the shorter
-sequence, in the end to the root, where unknown words share the mass that discounting took from known ones.
-A text is read once from left to right: its state is the words just read, and every arc taken adds its
-logarithm. With ``c`` for counts, ``h`` for a state and ``h'`` for its shorter one, the weights are
+States are the word sequences met in training: single words, and longer sequences met at least twice; the empty
+one is the root. From a state, an arc leads along every word that followed it; for any other word the failure arc
+leads, at a price, to the state of the shorter sequence, in the end to the root, from where every word has an arc
+and unknown ones share the mass that discounting took from the known. A text is read once from left to right:
+every arc taken adds its logarithm and leads to the next state. With ``c`` for counts, ``h`` for a state and
+``h'`` for its shorter one, the weights are
 
-    p(w | h) = (c(h w) + m * p(w | h')) / (c(h) + m)        failure arc: m / (c(h) + m)
+    arc: p(w | h) = (c(h w) + m * p(w | h')) / (c(h) + m)        failure arc: m / (c(h) + m)
 
 The automaton grows with the corpus, so no task holds it whole. Documents are dealt into blocks; each block
-asks for the counts of its own distinct n-grams, and every range of n-gram keys adds up what all blocks
-counted and answers each of them. A block then holds the part of the automaton that its texts can reach.
+asks for the counts of its own distinct sequences, and every range of sequence keys adds up what all blocks
+counted and answers each of them. Sequences of three words or more are only asked for once the shorter ones are
+answered, and only where they follow a state. A block then builds the part of the automaton that its texts can reach.
 """
 
 from __future__ import annotations
@@ -20,15 +22,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topiary.llm.tokens import mix, text_pieces, tokenize
 
-START, END = np.uint64(0x5354415254), np.uint64(0x454E44)  # stand before and after every text
+START, END = np.uint64(0x535441525400), np.uint64(0x454E4400)  # stand before and after every text
 BLOCK_BYTES = 6 << 20
+CENSUS_KEYS = 1 << 20  # a task sends on its word counts when it holds more distinct words than this
+RUN = 512  # long texts are read in runs of so many tokens, side by side
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_KEY = np.uint64(2**64 - 256)  # sequences are known by 56 bits
 
 
 @dataclass(frozen=True)
@@ -67,7 +73,7 @@ def _texts_with_ends(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     flat = np.empty(int(ends[-1]) if len(ends) else 0, np.uint64)
     inner = np.ones(len(flat), bool)
     inner[ends - 1] = inner[ends - sizes] = False
-    flat[inner] = tokens.hashes
+    flat[inner] = tokens.hashes & _KEY
     flat[ends - 1], flat[ends - sizes] = END, START
     return flat, sizes
 
@@ -79,19 +85,29 @@ def _grams(flat: np.ndarray, sizes: np.ndarray, order: int) -> list[np.ndarray]:
     for k in range(1, order):
         longer = np.zeros(len(flat), np.uint64)
         longer[1:] = mix(out[-1][:-1] * _STEP + flat[1:])
-        out.append(np.where(place >= k, longer, np.uint64(0)))
+        out.append(np.where(place >= k, longer & _KEY, np.uint64(0)))
     return out
 
 
 def _census(buckets: int):
+    def rows(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        at = _ranges(keys, buckets)
+        full = [b for b in range(buckets) if at[b + 1] > at[b]]
+        cut = lambda x: pa.array([_planes(x[at[b] : at[b + 1]]) for b in full], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), cut(keys), cut(counts)], ["bucket", "keys", "counts"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
         for batch in batches:
             for piece in text_pieces(batch, 0):
                 flat, _ = _texts_with_ends(piece.column(0))
-                keys, counts = np.unique(flat[flat != START], return_counts=True)
-                at = _ranges(keys, buckets)
-                rows = [(b, _planes(keys[at[b] : at[b + 1]]), _planes(counts[at[b] : at[b + 1]].astype("<u4"))) for b in range(buckets) if at[b + 1] > at[b]]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["bucket", "keys", "counts"])
+                more, times = np.unique(flat[flat != START], return_counts=True)
+                keys, at = np.unique(np.concatenate((keys, more)), return_inverse=True)
+                counts = np.bincount(at, np.concatenate((counts, times)), len(keys)).astype(np.int64)
+                if len(keys) > CENSUS_KEYS:
+                    yield rows(keys, counts)
+                    keys, counts = keys[:0], counts[:0]
+        yield rows(keys, counts)
 
     return run
 
@@ -109,7 +125,7 @@ def _column(table: pa.Table, name: str, kind: str) -> np.ndarray:
 
 def _totals(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """For every key in the table's rows its place among the distinct keys, and their summed counts."""
-    keys, counts = _column(table, "keys", "<u8"), _column(table, "counts", "<u4")
+    keys, counts = _column(table, "keys", "<u8"), _column(table, "counts", "<i8")
     distinct, at = np.unique(keys, return_inverse=True)
     return at, np.bincount(at, counts, len(distinct)).astype(np.int64)
 
@@ -126,14 +142,137 @@ def count_corpus(texts: DataFrame, buckets: int) -> CorpusCounts:
     return CorpusCounts(*[x or 0 for x in parts.agg(*[F.sum(c) for c in ("tokens", "types", "once", "twice")]).first()])
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each block in a batch as one compressed value, which makes them small to send."""
+    for batch in batches:
+        for piece in text_pieces(batch, 2, 8 * BLOCK_BYTES):
+            blocks, at = np.unique(piece.column(0).to_numpy(), return_inverse=True)
+            order, ends = np.argsort(at, kind="stable"), np.cumsum(np.bincount(at, minlength=len(blocks)))
+            packed = []
+            for rows in np.split(order, ends[:-1]):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, piece.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_batch(piece.take(pa.array(rows)))
+                packed.append(sink.getvalue().to_pybytes())
+            yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), pa.array(packed, pa.binary())], ["block", "packed"])
+
+
+class _Block:
+    """The texts of one block, and the corpus counts of their sequences as far as replies have come.
+
+    Step 0 asks for words and pairs, every later step for sequences one word longer than the step before.
+    """
+
+    def __init__(self, table: pa.Table, order: int):
+        self.rows = pa.concat_tables([pa.ipc.open_stream(x.as_buffer()).read_all() for x in table["packed"]])
+        self.flat, self.sizes = _texts_with_ends(self.rows["text"])
+        self.grams = _grams(self.flat, self.sizes, order)
+        self.counts: list[np.ndarray] = []
+
+    def before(self, k: int) -> np.ndarray:
+        """For every token, how often the k tokens before it were met."""
+        return np.append(0, self.counts[k - 1][:-1])
+
+    def wanted(self, step: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The keys to ask for, in order, and for each length of sequence the key's place at every token."""
+        if step == 0:
+            asked = self.grams[:2]
+        else:
+            asked = self.grams[step + 1 : step + 2] = [np.where(self.before(step + 1) >= 2, self.grams[step + 1], np.uint64(0))]
+        found = [np.unique(g, return_inverse=True) for g in asked]
+        keys = np.unique(np.concatenate([distinct for distinct, _ in found]))
+        return keys, [np.searchsorted(keys, distinct)[at] for distinct, at in found]
+
+    def take_replies(self, replies: pa.Table, steps: int) -> None:
+        for step in range(steps):
+            keys, places = self.wanted(step)
+            own = replies.filter(pc.equal(replies["step"], step)).sort_by("bucket")
+            sums = _column(own, "counts", "<i8")
+            sums[keys == 0] = 0  # stands for all sequences that are too short or not asked for
+            self.counts += [sums[at] for at in places]
+
+
+class Automaton:
+    """States with failure arcs, and arcs sorted by state and word.
+
+    ``grams[k]`` and ``counts[k]`` describe the sequence of k + 1 words that ends at each token of some texts.
+    """
+
+    def __init__(self, grams: list[np.ndarray], counts: list[np.ndarray], corpus: CorpusCounts, mass: float):
+        _, first, self.words = np.unique(grams[0], return_index=True, return_inverse=True)
+        states = [np.zeros(len(self.words), np.int64)]  # for each length, the state that the last words are in
+        self.failure, self.price = [np.zeros(1, np.int64)], [np.zeros(1)]
+        size = 1
+        for k in range(len(grams) - 1):
+            is_state = counts[k] >= (2 if k else 1)
+            _, one, at = np.unique(grams[k][is_state], return_index=True, return_inverse=True)
+            one = np.flatnonzero(is_state)[one]
+            states.append(states[-1].copy())
+            states[-1][is_state] = size + at
+            self.failure.append(states[-2][one])
+            self.price.append(np.log10(mass / (counts[k][one] + mass)))
+            size += len(one)
+        p = corpus.root(counts[0])
+        arcs = [(self.words[first], p[first], states[min(1, len(states) - 1)][first])]
+        for k in range(1, len(grams)):
+            history = np.append(0, counts[k - 1][:-1])
+            p = (counts[k] + mass * p) / (history + mass)
+            _, one = np.unique(grams[k], return_index=True)
+            one = one[counts[k][one] > 0]
+            keys = states[k][one - 1] << 32 | self.words[one]
+            arcs.append((keys, p[one], states[min(k + 1, len(states) - 1)][one]))
+        keys, weights, targets = (np.concatenate([a[i] for a in arcs]) for i in range(3))
+        order = np.argsort(keys)
+        self.arcs, self.weights, self.targets = keys[order], np.log10(weights[order]), targets[order]
+        self.failure, self.price = np.concatenate(self.failure), np.concatenate(self.price)
+
+    def step(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Read one word from each state: the states reached, and the logarithms gathered on the way."""
+        states, gained, still = states.copy(), np.zeros(len(states)), np.arange(len(states))
+        while len(still):
+            keys = states[still] << 32 | words[still]
+            at = np.minimum(np.searchsorted(self.arcs, keys), len(self.arcs) - 1)
+            found = self.arcs[at] == keys
+            there, at, still = still[found], at[found], still[~found]
+            gained[there] += self.weights[at]
+            states[there] = self.targets[at]
+            gained[still] += self.price[states[still]]
+            states[still] = self.failure[states[still]]
+        return states, gained
+
+    def read(self, sizes: np.ndarray, order: int) -> np.ndarray:
+        """The logarithm of each text's probability; ``sizes`` are the texts' tokens with START and END.
+
+        All texts are read side by side. A state depends on the last ``order - 1`` words alone, so long texts are
+        read in several runs, each of which first reads those words without counting them.
+        """
+        begins = np.cumsum(sizes) - sizes
+        runs = -(-(sizes - 1) // RUN)
+        text = np.repeat(np.arange(len(sizes)), runs)
+        first = begins[text] + 1 + RUN * (np.arange(len(text)) - np.repeat(np.cumsum(runs) - runs, runs))
+        last = np.minimum(first + RUN, (begins + sizes)[text])
+        at = np.maximum(first - (order - 1), begins[text])
+        longest = np.argsort(at - last, kind="stable")
+        text, first, last, at = text[longest], first[longest], last[longest], at[longest]
+        lengths = last - at
+        states, total = np.zeros(len(text), np.int64), np.zeros(len(text))
+        for n in range(lengths.max(initial=0)):
+            live = np.searchsorted(-lengths, -n)  # runs longer than n come first
+            now = at[:live] + n
+            states[:live], gained = self.step(states[:live], self.words[now])
+            total[:live] += np.where(now >= first[:live], gained, 0)
+        return np.bincount(text, total, len(sizes))
+
+
 def score_texts(
-    docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", order: int = 2, mass: float = 10.0, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", order: int = 3, mass: float = 10.0, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Score every document with a model of those for which ``learn`` is true.
 
     Returns ``(id, learned, n_tokens, n_known, train_tokens, base_score, score)``: tokens are the words and one
     end; ``n_known`` were seen in training; ``base_score`` is the log10 probability by add-one unigrams and
-    ``score`` the automaton's. ``mass`` is ``m`` above. Null texts count as empty ones, which consist of an end.
+    ``score`` the automaton's. ``order``, two at least, is the length of the longest sequences; ``mass`` is ``m``
+    above. Null texts count as empty ones, which consist of an end.
     Repeated rows are each counted and scored, an empty table gives none, and other columns are ignored.
     """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
@@ -142,52 +281,51 @@ def score_texts(
     known = F.coalesce(learn, F.lit(False))
     totals = count_corpus(docs.where(known).select(text_col), buckets)
     id_type = docs.schema[id_col].dataType.simpleString()
-    dealt = docs.select(
-        F.pmod(F.xxhash64(id_col), F.lit(blocks)).cast("int").alias("block"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), known.alias("learned")
-    )
-
-    def ask(table: pa.Table) -> pa.Table:
-        flat, sizes = _texts_with_ends(table["text"])
-        learned = np.repeat(table["learned"].to_numpy(), sizes)
-        keys, counts = [], []
-        for grams in _grams(flat, sizes, order):
-            distinct, at = np.unique(grams, return_inverse=True)
-            keys.append(distinct)
-            counts.append(np.bincount(at, learned, len(distinct)))
-        keys, at = np.unique(np.concatenate(keys), return_inverse=True)
-        counts = np.bincount(at, np.concatenate(counts), len(keys)).astype("<u4")
-        edges = _ranges(keys, buckets)
-        full = [b for b in range(buckets) if edges[b + 1] > edges[b]]
-        cut = lambda x: pa.array([_planes(x[edges[b] : edges[b + 1]]) for b in full], pa.binary())
-        return pa.table({"bucket": pa.array(full, pa.int32()), "block": pa.array([table["block"][0].as_py()] * len(full), pa.int32()), "keys": cut(keys), "counts": cut(counts)})
-
-    def answer(table: pa.Table) -> pa.Table:
-        at, sums = _totals(table)
-        replies = np.minimum(sums, 2**32 - 1).astype("<u4")[at]
-        ends = np.cumsum([len(k) // 8 for k in table["keys"].to_pylist()])
-        return pa.table({"block": table["block"], "bucket": table["bucket"], "counts": pa.array([_planes(x) for x in np.split(replies, ends[:-1])], pa.binary())})
+    block = F.pmod(F.xxhash64(id_col), F.lit(blocks)).cast("int")
+    dealt = docs.select(block.alias("block"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), known.alias("learned"))
+    dealt = dealt.mapInArrow(_pack, "block int, packed binary").repartition(buckets, "block")
+
+    def ask(step: int):
+        def run(table: pa.Table, replies: pa.Table | None = None) -> pa.Table:
+            own = _Block(table, order)
+            if step:
+                own.take_replies(replies, step)
+            learned = np.repeat(own.rows["learned"].to_numpy(), own.sizes)
+            keys, places = own.wanted(step)
+            counts = sum(np.bincount(at, learned, len(keys)) for at in places).astype(np.int64)
+            edges = _ranges(keys, buckets)
+            full = [b for b in range(buckets) if edges[b + 1] > edges[b]]
+            cut = lambda x: pa.array([_planes(x[edges[b] : edges[b + 1]]) for b in full], pa.binary())
+            return pa.table({"bucket": pa.array(full, pa.int32()), "block": pa.array([table["block"][0].as_py()] * len(full), pa.int32()), "keys": cut(keys), "counts": cut(counts)})
+
+        # Spark tells the two kinds of grouped function apart by their number of arguments.
+        return run if step else lambda table: run(table)
+
+    def answer(step: int):
+        def run(table: pa.Table) -> pa.Table:
+            at, sums = _totals(table)
+            ends = np.cumsum([len(k) // 8 for k in table["keys"].to_pylist()])
+            replies = pa.array([_planes(x) for x in np.split(sums[at], ends[:-1])], pa.binary())
+            return pa.table({"block": table["block"], "step": pa.array([step] * len(table), pa.int32()), "bucket": table["bucket"], "counts": replies})
+
+        return run
 
     def read(table: pa.Table, replies: pa.Table) -> pa.Table:
-        flat, sizes = _texts_with_ends(table["text"])
-        grams = _grams(flat, sizes, order)
-        keys = np.unique(np.concatenate([np.unique(g) for g in grams]))
-        seen = _column(replies.sort_by("bucket"), "counts", "<u4").astype(np.float64)
-        counts = [seen[np.searchsorted(keys, g)] for g in grams]
-        p = totals.root(counts[0])
-        for k in range(1, order):
-            state = np.append(0.0, counts[k - 1][:-1])
-            arc = (counts[k] + mass * p) / (state + mass)
-            failure = mass / (state + mass) * p
-            p = np.where(grams[k] == 0, p, np.where(counts[k] > 0, arc, failure))
+        own = _Block(table, order)
+        own.take_replies(replies, order - 1)
+        sizes, seen = own.sizes, own.counts[0]
+        scores = Automaton(own.grams, own.counts, totals, mass).read(sizes, order)
         starts = np.cumsum(sizes) - sizes
-        logs, base = np.log10(p), np.log10(counts[0] + 1) - np.log10(totals.tokens + totals.types + 1)
-        hits = (counts[0] > 0).astype(np.int64)
-        logs[starts] = base[starts] = hits[starts] = 0  # nothing is read at START
-        add = lambda x: np.add.reduceat(x, starts)
-        columns = {"id": table["id"], "learned": table["learned"], "n_tokens": sizes - 1, "n_known": add(hits), "train_tokens": np.full(len(sizes), totals.tokens), "base_score": add(base), "score": add(logs)}
-        return pa.table(columns)
-
-    asked = dealt.groupBy("block").applyInArrow(ask, "bucket int, block int, keys binary, counts binary")
-    answers = asked.groupBy("bucket").applyInArrow(answer, "block int, bucket int, counts binary")
+        base, hits = np.log10(seen + 1) - np.log10(totals.tokens + totals.types + 1), (seen > 0).astype(np.int64)
+        base[starts] = hits[starts] = 0  # nothing is read at START
+        columns = {"id": own.rows["id"], "learned": own.rows["learned"], "n_tokens": sizes - 1, "n_known": np.add.reduceat(hits, starts)}
+        return pa.table(columns | {"train_tokens": np.full(len(sizes), totals.tokens), "base_score": np.add.reduceat(base, starts), "score": scores})
+
+    asked, answers = "bucket int, block int, keys binary, counts binary", None
+    for step in range(order - 1):
+        groups = dealt.groupBy("block")
+        questions = groups.cogroup(answers.groupBy("block")).applyInArrow(ask(step), asked) if step else groups.applyInArrow(ask(step), asked)
+        replies = questions.groupBy("bucket").applyInArrow(answer(step), "block int, step int, bucket int, counts binary").repartition(buckets, "block")
+        answers = answers.unionByName(replies) if step else replies
     result = f"id {id_type}, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(read, result).withColumnRenamed("id", id_col)
