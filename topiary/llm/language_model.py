@@ -31,7 +31,7 @@ from topiary.llm.tokens import mix, text_pieces, tokenize
 START, END = np.uint64(0x535441525400), np.uint64(0x454E4400)  # stand before and after every text
 BLOCK_BYTES = 6 << 20
 CENSUS_KEYS = 1 << 20  # a task sends on its word counts when it holds more distinct words than this
-RUN = 512  # long texts are read in runs of so many tokens, side by side
+RUN = 64  # long texts are read in runs of so many tokens, side by side
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _KEY = np.uint64(2**64 - 256)  # sequences are known by 56 bits
@@ -89,6 +89,12 @@ def _grams(flat: np.ndarray, sizes: np.ndarray, order: int) -> list[np.ndarray]:
     return out
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for numbers that hardly repeat, sorting is much faster than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def _census(buckets: int):
     def rows(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         at = _ranges(keys, buckets)
@@ -168,6 +174,7 @@ class _Block:
         self.flat, self.sizes = _texts_with_ends(self.rows["text"])
         self.grams = _grams(self.flat, self.sizes, order)
         self.counts: list[np.ndarray] = []
+        self.places: list[np.ndarray] = []
 
     def before(self, k: int) -> np.ndarray:
         """For every token, how often the k tokens before it were met."""
@@ -180,7 +187,7 @@ class _Block:
         else:
             asked = self.grams[step + 1 : step + 2] = [np.where(self.before(step + 1) >= 2, self.grams[step + 1], np.uint64(0))]
         found = [np.unique(g, return_inverse=True) for g in asked]
-        keys = np.unique(np.concatenate([distinct for distinct, _ in found]))
+        keys = _distinct(np.concatenate([distinct for distinct, _ in found]))
         return keys, [np.searchsorted(keys, distinct)[at] for distinct, at in found]
 
     def take_replies(self, replies: pa.Table, steps: int) -> None:
@@ -190,47 +197,57 @@ class _Block:
             sums = _column(own, "counts", "<i8")
             sums[keys == 0] = 0  # stands for all sequences that are too short or not asked for
             self.counts += [sums[at] for at in places]
+            self.places += places
+
+
+def _one_of_each(names: np.ndarray, where: np.ndarray) -> np.ndarray:
+    """A place of every different name among those that ``where`` marks."""
+    place = np.full(names.max(initial=0) + 1, -1)
+    marked = np.flatnonzero(where)
+    place[names[marked]] = marked
+    return place[place >= 0]
 
 
 class Automaton:
     """States with failure arcs, and arcs sorted by state and word.
 
-    ``grams[k]`` and ``counts[k]`` describe the sequence of k + 1 words that ends at each token of some texts.
+    ``names[k]`` and ``counts[k]`` give a number and the count of the sequence of k + 1 words that ends at each
+    token of some texts.
     """
 
-    def __init__(self, grams: list[np.ndarray], counts: list[np.ndarray], corpus: CorpusCounts, mass: float):
-        _, first, self.words = np.unique(grams[0], return_index=True, return_inverse=True)
+    def __init__(self, names: list[np.ndarray], counts: list[np.ndarray], corpus: CorpusCounts, mass: float):
+        self.words = names[0]
         states = [np.zeros(len(self.words), np.int64)]  # for each length, the state that the last words are in
-        self.failure, self.price = [np.zeros(1, np.int64)], [np.zeros(1)]
-        size = 1
-        for k in range(len(grams) - 1):
-            is_state = counts[k] >= (2 if k else 1)
-            _, one, at = np.unique(grams[k][is_state], return_index=True, return_inverse=True)
-            one = np.flatnonzero(is_state)[one]
-            states.append(states[-1].copy())
-            states[-1][is_state] = size + at
-            self.failure.append(states[-2][one])
-            self.price.append(np.log10(mass / (counts[k][one] + mass)))
+        failure, price, size = [np.zeros(1, np.int64)], [np.zeros(1)], 1
+        for name, count in zip(names[:-1], counts, strict=False):
+            one = _one_of_each(name, count >= (2 if len(states) > 1 else 1))
+            number = np.zeros(name.max(initial=0) + 1, np.int64)
+            number[name[one]] = size + np.arange(len(one))
+            failure.append(states[-1][one])
+            price.append(np.log10(mass / (count[one] + mass)))
+            own = number[name]
+            states.append(np.where(own > 0, own, states[-1]))
             size += len(one)
+        self.failure, self.price = np.concatenate(failure), np.concatenate(price)
+
         p = corpus.root(counts[0])
-        arcs = [(self.words[first], p[first], states[min(1, len(states) - 1)][first])]
-        for k in range(1, len(grams)):
-            history = np.append(0, counts[k - 1][:-1])
-            p = (counts[k] + mass * p) / (history + mass)
-            _, one = np.unique(grams[k], return_index=True)
-            one = one[counts[k][one] > 0]
-            keys = states[k][one - 1] << 32 | self.words[one]
-            arcs.append((keys, p[one], states[min(k + 1, len(states) - 1)][one]))
-        keys, weights, targets = (np.concatenate([a[i] for a in arcs]) for i in range(3))
+        one = _one_of_each(names[0], np.ones(len(self.words), bool))
+        arcs = [(self.words[one], p[one], states[1][one])]
+        for k in range(1, len(names)):
+            p = (counts[k] + mass * p) / (np.append(0, counts[k - 1][:-1]) + mass)
+            one = _one_of_each(names[k], counts[k] > 0)
+            arcs.append((states[k][one - 1] << 32 | self.words[one], p[one], states[min(k + 1, len(states) - 1)][one]))
+        keys, weights, targets = (np.concatenate(x) for x in zip(*arcs, strict=True))
         order = np.argsort(keys)
         self.arcs, self.weights, self.targets = keys[order], np.log10(weights[order]), targets[order]
-        self.failure, self.price = np.concatenate(self.failure), np.concatenate(self.price)
 
     def step(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read one word from each state: the states reached, and the logarithms gathered on the way."""
         states, gained, still = states.copy(), np.zeros(len(states)), np.arange(len(states))
         while len(still):
             keys = states[still] << 32 | words[still]
+            order = np.argsort(keys)  # searching in order stays within the processor's cache
+            keys, still = keys[order], still[order]
             at = np.minimum(np.searchsorted(self.arcs, keys), len(self.arcs) - 1)
             found = self.arcs[at] == keys
             there, at, still = still[found], at[found], still[~found]
@@ -314,7 +331,7 @@ def score_texts(
         own = _Block(table, order)
         own.take_replies(replies, order - 1)
         sizes, seen = own.sizes, own.counts[0]
-        scores = Automaton(own.grams, own.counts, totals, mass).read(sizes, order)
+        scores = Automaton(own.places, own.counts, totals, mass).read(sizes, order)
         starts = np.cumsum(sizes) - sizes
         base, hits = np.log10(seen + 1) - np.log10(totals.tokens + totals.types + 1), (seen > 0).astype(np.int64)
         base[starts] = hits[starts] = 0  # nothing is read at START
