@@ -96,6 +96,22 @@ def test_mixture_leaves_out_texts_without_words(docs):
     assert mixing.mix_sources(docs.where("false"), ["lang", "source"]).collect() == []
 
 
+def test_mixture_keeps_columns_named_like_its_own(spark, docs):
+    names = ["_epochs", "_id", "_key", "_level0", "_bucket", "_rest", "_cut", "_last", "_own1", "_n"]
+    clashing = docs.withColumns({c: F.lit(c) for c in names})
+    mixed = mixing.mix_sources(clashing, ["lang", "source"], temperature=1, max_epochs=1)
+    assert {r["doc_id"] for r in mixed.collect()} == {1, 5, 6, 7, 8}
+    assert {tuple(r) for r in mixed.select(*names).collect()} == {tuple(names)}
+
+
+def test_quality_without_labels_is_even(docs):
+    labels = docs.select("doc_id", F.lit(None).cast("int").alias("quality"))
+    for known in (labels, labels.where("false")):
+        model = quality_model.train(docs, known)
+        assert {r["score"] for r in quality_model.score(docs, model).collect()} == {0.5}
+    assert quality_model.score(docs.where("false"), quality_model.train(docs.where("false"), labels)).collect() == []
+
+
 def test_unlisted_languages_keep_their_share_at_every_size(spark):
     targets = {("en",): 5.0, ("de",): 2.0, ("fr",): 2.0, ("es",): 1.0}
     tokens = {"en": 35, "de": 10, "fr": 10, "es": 10, "": 35}

@@ -105,8 +105,11 @@ def mix_sources(
     """
     names = [f"_level{i}" for i in range(len(levels))]
     level = {n: F.coalesce(F.col(c).cast("string"), F.lit("")) for n, c in zip(names, levels, strict=True)}
-    counted = docs.withColumns(level | {"n_tokens": F.size(words(F.col(text_col))).cast("bigint")}).where("n_tokens > 0")
-    slim = counted.select(F.col(id_col).alias("_id"), *names, "n_tokens").persist()
+    # The table's own columns go by number until the end, so that none clashes with a column made here.
+    own = {c: f"_own{i}" for i, c in enumerate(docs.columns)}
+    n_tokens = F.size(words(F.col(text_col))).cast("bigint").alias("n_tokens")
+    counted = docs.select(*[F.col(c).alias(o) for c, o in own.items()], *[c.alias(n) for n, c in level.items()], n_tokens).where("n_tokens > 0")
+    slim = counted.select(F.col(own[id_col]).alias("_id"), *names, "n_tokens").persist()
 
     leaves = slim.groupBy(*names).agg(F.sum("n_tokens").alias("_tokens"))
     leaves = leaf_budgets(leaves, names, weights or {}, budget, max_epochs, temperature, unlisted_share)
@@ -131,7 +134,7 @@ def mix_sources(
     cuts = inside.groupBy(*names).agg(F.max("_key").alias("_cut"))
     plan = leaves.join(ends.select(*names, F.col("_end._bucket").alias("_last")), names, "left").join(cuts, names, "left")
 
-    out = with_leaf(counted, plan).withColumn("_key", order_key(id_col))
+    out = with_leaf(counted, plan).withColumn("_key", order_key(own[id_col]))
     partly = F.coalesce((F.shiftright("_key", _BITS) < F.col("_last")) | (F.col("_key") <= F.col("_cut")), F.lit(False))
     out = out.withColumn("copies", (F.col("_epochs") + F.when(partly, 1).otherwise(0)).cast("int")).where("copies > 0")
-    return out.select(*[c for c in docs.columns if c not in ("n_tokens", "copies")], "n_tokens", "copies")
+    return out.select(*[F.col(o).alias(c) for c, o in own.items() if c not in ("n_tokens", "copies")], "n_tokens", "copies")

@@ -130,12 +130,17 @@ def fit(x: np.ndarray, y: np.ndarray, rounds: int = 150, rate: float = 0.15, bin
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", rows: int = TRAINING_ROWS) -> AdditiveModel:
-    """Fit a model on at most ``rows`` labelled documents; only their features reach the driver."""
+    """Fit a model on at most ``rows`` labelled documents; only their features reach the driver.
+
+    Without any labelled document, the model gives every text a score of 0.5.
+    """
     known = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("int").alias("_label"))
     wanted = docs.select(id_col).join(known, id_col).orderBy(F.xxhash64(id_col), id_col).limit(rows)
     chosen = docs.select(id_col, text_col).join(F.broadcast(wanted), id_col)
     sample = chosen.select("_label", features(F.col(text_col)).alias("x")).collect()
-    x = np.array([r["x"] for r in sample], float).reshape(len(sample), -1)
+    if not sample:
+        return AdditiveModel(0.0, [], [], [])
+    x = np.array([r["x"] for r in sample], float)
     return fit(x, np.array([r["_label"] for r in sample], float))
 
 
