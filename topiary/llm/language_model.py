@@ -30,7 +30,7 @@ from topiary.llm.tokens import mix, text_pieces, tokenize
 
 START, END = np.uint64(0x535441525400), np.uint64(0x454E4400)  # stand before and after every text
 BLOCK_BYTES = 6 << 20
-CENSUS_KEYS = 1 << 20  # a task sends on its word counts when it holds more distinct words than this
+CENSUS_KEYS = 1 << 20  # a task sends on its word counts when its pieces of text have more distinct words than this
 RUN = 64  # long texts are read in runs of so many tokens, side by side
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -96,24 +96,26 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 
 
 def _census(buckets: int):
-    def rows(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    def rows(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys, at = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
+        counts = np.bincount(at, np.concatenate([n for _, n in found]), len(keys)).astype(np.int64)
         at = _ranges(keys, buckets)
         full = [b for b in range(buckets) if at[b + 1] > at[b]]
         cut = lambda x: pa.array([_planes(x[at[b] : at[b + 1]]) for b in full], pa.binary())
         return pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), cut(keys), cut(counts)], ["bucket", "keys", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+        found, held = [], 0
         for batch in batches:
             for piece in text_pieces(batch, 0):
                 flat, _ = _texts_with_ends(piece.column(0))
-                more, times = np.unique(flat[flat != START], return_counts=True)
-                keys, at = np.unique(np.concatenate((keys, more)), return_inverse=True)
-                counts = np.bincount(at, np.concatenate((counts, times)), len(keys)).astype(np.int64)
-                if len(keys) > CENSUS_KEYS:
-                    yield rows(keys, counts)
-                    keys, counts = keys[:0], counts[:0]
-        yield rows(keys, counts)
+                found.append(np.unique(flat[flat != START], return_counts=True))
+                held += len(found[-1][0])
+                if held > CENSUS_KEYS:
+                    yield rows(found)
+                    found, held = [], 0
+        if found:
+            yield rows(found)
 
     return run
 
