@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -152,3 +153,57 @@ def test_mixture_reaches_its_targets(spark, sf001):
     total = sum(r["n_tokens"] * r["copies"] for r in rows)
     english = sum(r["n_tokens"] * r["copies"] for r in rows if (r["domain"], r["lang"]) == ("long", "en"))
     assert abs(english / total - 0.375) < 0.05
+
+
+def _plain_components(lines: list[bytes], edits: int, min_bytes: int) -> list[int]:
+    """Each line's component, found by comparing every two lines."""
+    component = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            if line_dedup.within(b, a, line_dedup.allowance(min(len(a), len(b)), edits, min_bytes)):
+                old, new = component[i], component[j]
+                component = [new if c == old else c for c in component]
+    return component
+
+
+def test_links_by_rarest_pieces_equal_all_comparisons():
+    rng = random.Random(5)
+    for edits in (1, 2):
+        words = [bytes(rng.choices(b"abc", k=rng.randint(2, 5))) for _ in range(12)]
+        lines = [b" ".join(rng.choices(words, k=rng.randint(4, 7))) for _ in range(150)]
+        for line in rng.choices(lines, k=150):
+            changed = bytearray(line)
+            for _ in range(rng.randint(1, 3)):
+                at = rng.randrange(len(changed))
+                changed[at : at + rng.randint(0, 1)] = rng.choice([b"", b"x", b"a"])
+            lines.append(bytes(changed))
+        lines = sorted({x for x in lines if len(x) >= 12}, key=lambda x: rng.random())
+        label = list(range(len(lines)))
+        links = line_dedup.link(lines, edits, 12)
+        for i, j in links:
+            assert label[i] != label[j]
+            label = [label[j] if c == label[i] else c for c in label]
+        plain = _plain_components(lines, edits, 12)
+        assert len(set(zip(label, plain, strict=True))) == len(set(label)) == len(set(plain)) < len(lines)
+
+
+def test_repeated_lines_equal_all_comparisons(spark):
+    rng = random.Random(6)
+    words = ["red", "green", "blue", "house", "tree", "é"]
+    lines = [" ".join(rng.choices(words, k=rng.randint(1, 6))) for _ in range(400)]
+    texts = ["\n".join(lines[i : i + 4]) for i in range(0, 400, 4)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in line_dedup.remove_repeated_lines(table).collect()}
+    distinct = list(dict.fromkeys(x.encode() for x in lines))
+    long = [x for x in distinct if len(x) >= line_dedup.MIN_BYTES]
+    component = dict(zip(long, _plain_components(long, 2, line_dedup.MIN_BYTES), strict=True))
+    seen, expected = set(), {}
+    for id_, text in enumerate(texts):
+        kept = []
+        for line in text.split("\n"):
+            key = component.get(line.encode(), line)
+            if key not in seen:
+                kept.append(line)
+            seen.add(key)
+        expected[id_] = ("\n".join(kept), 4 - len(kept))
+    assert found == expected

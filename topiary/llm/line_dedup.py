@@ -3,7 +3,8 @@
 Two lines within k edits share one of k + 1 segments of the shorter one, at almost the same place. So every
 line files its own segments under its length, and looks up, for each length up to k bytes shorter, the few
 substrings where an untouched segment could lie. Lines that meet this way are then compared by a bit-parallel
-automaton that follows only the 2k + 1 diagonals an alignment within k edits can use.
+automaton that follows only the 2k + 1 diagonals an alignment within k edits can use. Where very many lines meet,
+their rarest pieces tell which of them to compare.
 
 A line takes one edit for every ``MIN_BYTES`` bytes, up to the greatest number: in a few letters, one more edit
 makes another word. Lines are known by a 64-bit hash of their bytes.
@@ -11,25 +12,32 @@ makes another word. Lines are known by a 64-bit hash of their bytes.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topiary.llm.components import connected_components
 from topiary.llm.tokens import text_pieces
+from topiary.session import checkpoint_root
 
 MIN_BYTES = 12
-TILE_LINES = 1500
+TILE_LINES = 5000
 PIECE_BYTES = 1 << 20
 
+#: Up to this many lines are compared without an index.
+SMALL_GROUP = 16
+#: Bytes of the pieces that index a larger group.
+PIECE = 4
+
 #: Tables of line keys up to this many rows are sent to all tasks; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 500_000
-#: Likewise for the places of repeated lines, each of four bytes.
-BROADCAST_PLACES = 5_000_000
+#: Likewise for the marks of repeated lines, in bytes.
+BROADCAST_BYTES = 20_000_000
 
 
 def segments(length: int, edits: int) -> list[tuple[int, int]]:
@@ -154,43 +162,102 @@ def _signature_rows(edits: int, min_bytes: int, filed: bool):
 
 
 def meetings(texts: DataFrame, edits: int, min_bytes: int) -> DataFrame:
-    """``(a, b)``: every line that looks up a signature, tied to the smallest line filed under it."""
+    """``(key, a, b)``: every line that looks up a signature, with the smallest line filed under it."""
     filed, wanted = (texts.mapInArrow(_signature_rows(edits, min_bytes, x), "found bigint, line bigint") for x in (True, False))
     least = filed.groupBy("found").agg(F.min("line").alias("b"))
     # Hashed anew, so that both sides are dealt out for the join and a signature of very many lines can be split over tasks.
     least = least.select(F.xxhash64("found").alias("key"), "b")
-    return wanted.select(F.xxhash64("found").alias("key"), F.col("line").alias("a")).join(least, "key").where("a != b").select("a", "b")
+    return wanted.select(F.xxhash64("found").alias("key"), F.col("line").alias("a")).join(least, "key").where("a != b")
+
+
+def _pieces(length: int, edits: int) -> list[tuple[int, int]]:
+    """Start and size of nearly equal pieces of a line, of about ``PIECE`` bytes, and at least ``edits + 1`` of them."""
+    return segments(length, max(edits, min(8 * edits + 7, length // PIECE - 1)))
+
+
+def link(lines: list[bytes], edits: int, min_bytes: int) -> list[tuple[int, int]]:
+    """Links that join all lines connected by few enough edits, one fewer than lines at most.
+
+    An edit spoils one piece of a line, so any ``k + 1`` pieces keep one whole. Every line is indexed under its
+    rarest ones, and only lines that hold such a piece at almost the same place are compared, unless others link them.
+    """
+    label, out = np.arange(len(lines)), []
+    bytes_of = np.array([np.bincount(np.frombuffer(x, np.uint8) & 31, minlength=32) for x in lines], np.int32) if len(lines) > SMALL_GROUP else None
+
+    def meet(i: int, others: np.ndarray) -> None:
+        others = others[label[others] != label[i]]
+        if len(others) > SMALL_GROUP:
+            # An edit takes away one byte and adds one, at most.
+            others = others[np.abs(bytes_of[others] - bytes_of[i]).sum(axis=1) <= 2 * edits]
+        while len(others):
+            j = int(others[0])
+            if within(lines[j], lines[i], allowance(min(len(lines[i]), len(lines[j])), edits, min_bytes)):
+                out.append((i, j))
+                label[label == label[j]] = label[i]
+                others = others[label[others] != label[i]]
+            else:
+                others = others[1:]
+
+    if len(lines) <= SMALL_GROUP:
+        for i in range(1, len(lines)):
+            meet(i, np.arange(i))
+        return out
+
+    cuts = {n: _pieces(n, allowance(n, edits, min_bytes)) for n in {len(x) for x in lines}}
+    common = Counter((len(x), a, x[a : a + s]) for x in lines for a, s in cuts[len(x)])
+    index = defaultdict(list)
+    for i, x in enumerate(lines):
+        held = sorted(((len(x), a, x[a : a + s]) for a, s in cuts[len(x)]), key=common.__getitem__)
+        for piece in held[: allowance(len(x), edits, min_bytes) + 1]:
+            index[piece].append(i)
+    index = {piece: np.array(found) for piece, found in index.items()}
+    for i, x in enumerate(lines):
+        for n in range(len(x) - edits, len(x) + 1):
+            extra, k = len(x) - n, allowance(n, edits, min_bytes)
+            if n not in cuts or extra > k:
+                continue
+            # A piece moved by d bytes costs d edits before it, and as many after it as bring the lengths in line.
+            moves = range(-((k - extra) // 2), (k + extra) // 2 + 1)
+            for a, s in cuts[n]:
+                for place in {a + d for d in moves if 0 <= a + d <= len(x) - s}:
+                    if (found := index.get((n, a, x[place : place + s]))) is not None:
+                        meet(i, found)
+    return out
 
 
 def _compare(edits: int, min_bytes: int):
-    def run(table: pa.Table) -> pa.Table:
-        ids, texts = table["line"].to_pylist(), table["content"].to_pylist()
-        order = sorted(range(len(ids)), key=lambda i: len(texts[i]))
-        label, out = list(range(len(ids))), []
-
-        def root(i: int) -> int:
-            while label[i] != i:
-                label[i] = i = label[label[i]]
-            return i
-
-        first = 0
-        for n, i in enumerate(order):
-            while len(texts[order[first]]) < len(texts[i]) - edits:
-                first += 1
-            for j in order[first:n]:
-                if (r := root(j)) != (own := root(i)) and within(texts[j], texts[i], allowance(len(texts[j]), edits, min_bytes)):
-                    label[r] = own
-                    out.append((ids[i], ids[j]))
-        return pa.table({"a": pa.array([a for a, _ in out], pa.int64()), "b": pa.array([b for _, b in out], pa.int64())})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, ids, lines = None, [], []
+
+        def links() -> pa.RecordBatch:
+            found = np.array(link(lines, edits, min_bytes), np.int64).reshape(-1, 2)
+            known = np.array(ids, np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(known[found[:, 0]]), pa.array(known[found[:, 1]])], ["a", "b"])
+
+        for batch in batches:
+            for *at, id_, line in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if at != group:
+                    if len(ids) > 1:
+                        yield links()
+                    group, ids, lines = at, [], []
+                ids.append(id_)
+                lines.append(line)
+        if len(ids) > 1:
+            yield links()
 
     return run
 
 
 def similar_lines(docs: DataFrame, text_col: str = "text", edits: int = 2, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """``(line, component)``: groups of different lines that are joined by steps of as many edits as the shorter one takes."""
+    """``(line, component)``: groups of different lines that are joined by steps of as many edits as the shorter one takes.
+
+    Lines are compared with those that share a signature. Signatures that the same lines share count once, and one of
+    more than ``TILE_LINES`` lines is cut into parts, every two of which meet in a task of their own.
+    """
+    checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(text_col))
-    met = connected_components(meetings(texts, edits, min_bytes))
-    near = met.select(F.col("node").alias("line"), F.col("component").alias("area")).checkpoint()
+    met = meetings(texts, edits, min_bytes).select("key", F.explode(F.array("a", "b")).alias("line")).distinct().checkpoint()
+    near = met.select("line").distinct()
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -198,14 +265,16 @@ def similar_lines(docs: DataFrame, text_col: str = "text", edits: int = 2, min_b
                 lines = _long_lines(piece, 0, min_bytes)
                 yield pa.RecordBatch.from_arrays([pa.array(_signed([xxhash.xxh3_64_intdigest(x) for x in lines])), pa.array(lines, pa.binary())], ["line", "content"])
 
-    wanted = F.broadcast(near) if near.count() <= BROADCAST_ROWS else near
+    wanted = F.broadcast(near) if met.count() <= BROADCAST_ROWS else near
     texts_of = texts.mapInArrow(contents, "line bigint, content binary").join(wanted, "line", "left_semi").groupBy("line").agg(F.min("content").alias("content"))
-    areas = near.groupBy("area").agg(F.ceil(F.count(F.lit(1)) / TILE_LINES).cast("int").alias("parts"))
-    placed = near.join(areas, "area").withColumn("part", F.pmod(F.xxhash64("line"), F.col("parts")).cast("int"))
-    # Large groups are cut into parts; every two parts meet in one task.
+    members = F.count(F.lit(1)).alias("n"), F.bit_xor("line").alias("x"), F.bit_xor(F.xxhash64("line")).alias("y")
+    groups = met.groupBy("key").agg(*members).groupBy("n", "x", "y").agg(F.min("key").alias("key"))
+    placed = met.join(groups.select("key", F.ceil(F.col("n") / TILE_LINES).cast("int").alias("parts")), "key")
+    placed = placed.withColumn("part", F.pmod(F.xxhash64("line"), F.col("parts")).cast("int"))
     others = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.struct(F.least(p, "part").alias("one"), F.greatest(p, "part").alias("two")))
-    tiles = placed.select("line", "area", F.explode(others).alias("tile")).join(texts_of, "line")
-    links = tiles.groupBy("area", "tile").applyInArrow(_compare(edits, min_bytes), "a bigint, b bigint")
+    tiles = placed.select("key", "line", F.explode(others).alias("tile")).select("key", "tile.*", "line").join(texts_of, "line")
+    tiles = tiles.select("key", "one", "two", "line", "content").repartition("key", "one", "two").sortWithinPartitions("key", "one", "two")
+    links = tiles.mapInArrow(_compare(edits, min_bytes), "a bigint, b bigint")
     return connected_components(links).select(F.col("node").alias("line"), "component")
 
 
@@ -225,12 +294,24 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     lines = lines.join(groups, "line", "left").select("id", "place", F.coalesce("component", "line").alias("line"))
     at = F.struct("id", "place")
     firsts = lines.groupBy("line").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first != last")
-    repeats = lines.join(firsts, "line").where(at != F.col("first")).groupBy(F.col("id").alias(id_col)).agg(F.sort_array(F.collect_set("place")).alias("_repeats"))
-    repeats = repeats.checkpoint()
+    # Hashed anew, so that a line of very many texts can be split over tasks.
+    firsts = firsts.select(F.xxhash64("line").alias("key"), "first")
+    repeats = lines.select(F.xxhash64("line").alias("key"), "id", "place").join(firsts, "key").where(at != F.col("first"))
+    repeats = repeats.groupBy("id").agg(F.sort_array(F.collect_set("place")).alias("places"))
+
+    # One byte for each line of a text up to its last repeat, so that no line has to be searched for.
+    def mark(place: Column, i: Column) -> Column:
+        return F.concat(F.repeat(F.lit("0"), place - F.coalesce(F.get("places", i - 1), F.lit(-1)) - 1), F.lit("1"))
+
+    marks = F.array_join(F.transform("places", mark), "").cast("binary")
+    name = "_repeats"
+    while name in docs.columns:
+        name += "_"
+    repeats = repeats.select(F.col("id").alias(id_col), F.struct(marks.alias("marks"), F.size("places").alias("n")).alias(name)).checkpoint()
     # A short list goes to the texts; a long one has the texts shuffled to it.
-    short = repeats.agg(F.coalesce(F.sum(F.size("_repeats") + 4), F.lit(0))).first()[0] <= BROADCAST_PLACES
+    short = repeats.agg(F.coalesce(F.sum(F.length(f"{name}.marks") + 16), F.lit(0))).first()[0] <= BROADCAST_BYTES
     out = docs.join(F.broadcast(repeats) if short else repeats, id_col, "left")
-    kept = F.filter(F.split(F.col(text_col), "\n"), lambda x, i: ~F.array_contains("_repeats", i))
-    text = F.when(F.col("_repeats").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    removed = F.coalesce(F.size("_repeats"), F.lit(0))
+    kept = F.filter(F.split(F.col(text_col), "\n"), lambda x, i: F.substr(F.col(f"{name}.marks"), i + 1, F.lit(1)) != F.lit(b"1"))
+    text = F.when(F.col(name).isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
+    removed = F.coalesce(f"{name}.n", F.lit(0))
     return out.select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns if c != "removed_lines"], removed.alias("removed_lines"))
