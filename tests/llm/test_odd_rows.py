@@ -76,6 +76,14 @@ def test_short_lines_that_differ_slightly_are_repeats(spark):
     assert found == {1, 3, 6, 7}
 
 
+def test_texts_of_very_many_lines_and_columns_named_like_marks(spark):
+    # Made-up lines of which no two are alike.
+    many = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(40_000)), lambda i: F.md5(i.cast("string"))), "\n")
+    table = spark.range(2).select(F.col("id").alias("doc_id"), many.alias("text"), F.lit(7).alias("_repeats"), F.lit(8).alias("n"))
+    found = line_dedup.remove_repeated_lines(table).select("doc_id", F.length("text"), "removed_lines", "_repeats", "n").collect()
+    assert sorted(map(tuple, found)) == [(0, 40_000 * 33 - 1, 0, 7, 8), (1, 0, 40_000, 7, 8)]
+
+
 def test_lines_with_one_signature_do_not_meet_in_one_group(spark):
     # Made-up log lines: one length and one first third.
     texts = spark.range(3000).select(F.format_string("2020-01-01 service started on node %020d", F.col("id") * 7_919_000_033).alias("text"))
