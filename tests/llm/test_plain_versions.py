@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from topiary.llm import bpe, jobs, language_model, line_dedup
+from topiary.llm import bpe, jobs, language_model, line_dedup, vector_search
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -83,6 +83,14 @@ def _distance(a, b):
     return row[-1]
 
 
+def test_queries_repeated_for_every_bucket_are_not_broadcast(spark):
+    queries = spark.createDataFrame([(0, [1], [[1, 2]], [None])], "bucket int, q_ids array<bigint>, q array<array<bigint>>, least array<bigint>")
+    buckets = spark.createDataFrame([(0, [1, 2], [[1, 2], [3, 4]])], "bucket int, ids array<bigint>, v array<array<bigint>>")
+    found = vector_search._tiles(queries, buckets, 5)
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 11)]
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_line_automaton_and_signatures():
     rng = np.random.default_rng(1)
     for _ in range(1500):

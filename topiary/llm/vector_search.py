@@ -99,7 +99,8 @@ def _tiles(queries: DataFrame, buckets: DataFrame, k: int) -> DataFrame:
                 table = np.concatenate(found, axis=1) if found else np.empty((3, 0), np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in table], ["query_id", "vec_id", "score"])
 
-    return queries.join(buckets, "bucket").select("q_ids", "q", "least", "ids", "v").mapInArrow(search, _HITS)
+    # Blocks repeated for every bucket are far larger than Spark estimates, so they must not be broadcast.
+    return queries.hint("merge").join(buckets, "bucket").select("q_ids", "q", "least", "ids", "v").mapInArrow(search, _HITS)
 
 
 def _blocks(rows: DataFrame, names: dict[str, str], by: str) -> DataFrame:
