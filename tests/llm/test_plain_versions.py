@@ -37,6 +37,17 @@ def test_tokens_equal_the_library(texts):
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_known_chunks_are_not_encoded_again(monkeypatch):
+    encoder, asked = bpe.Encoder(bpe.load_vocabulary(VOCABULARY)), []
+    merge = bpe.encode_words
+    monkeypatch.setattr(bpe, "encode_words", lambda words, v: asked.extend(words) or merge(words, v))
+    first, again = encoder.encode(["one two<|endoftext|>"]), encoder.encode(["two one", "three one"])
+    assert sorted(asked) == sorted([b"one", b"two", b" <|endoftext|>", b"three"])
+    monkeypatch.setattr(bpe, "_KNOWN_CHARACTERS", 0)  # everything known is forgotten first
+    assert [x.tolist() for x in encoder.encode(["two one", "three one"])] == [x.tolist() for x in again]
+    assert first[0].tolist()[:2] == again[0].tolist()[::-1]
+
+
 def test_near_duplicates_equal_all_pairs(spark, sf0001, texts):
     sets = {}
     for i, text in texts.items():

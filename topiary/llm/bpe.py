@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding of whole documents with a published vocabulary file.
 
-Words of a piece of text are encoded together: the distinct words' symbols lie in one flat numpy array,
-and every round merges, in each word, its adjacent pair of lowest rank. Ranks are found by binary search
-over the sorted keys of all mergeable pairs. A word leaves the array when none of its pairs can merge.
+What stands between white space is encoded when it is first met, and looked up from then on. New words of a piece
+of text are encoded together: the distinct words' symbols lie in one flat numpy array, and every round merges, in
+each word, its adjacent pair of lowest rank. Ranks are found by binary search over the sorted keys of all mergeable pairs. A word leaves the array when none of its pairs can merge.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ _WHITE_SPACE = r"\t\n\x0b\f\r \x85\xa0  -     　"
 _SHIFT = 32
 _NONE = np.iinfo(np.int64).max
 
+# Chunks with this many characters in all are remembered, then forgotten together; that takes some 100 MB.
+_KNOWN_CHARACTERS = 4 << 20
+
 
 def byte_characters() -> list[str]:
     """The printable character that stands for each byte value in byte-level vocabularies."""
@@ -119,19 +122,13 @@ def encode_words(words: list[bytes], v: Vocabulary) -> tuple[np.ndarray, np.ndar
     return np.concatenate(done_symbols)[order], np.bincount(word, minlength=len(words))
 
 
-def _gather(values: np.ndarray, ends: np.ndarray, sizes: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of runs in ``values`` that end at ``ends``, the chosen ones in order, and their sizes."""
-    n = sizes[chosen]
-    starts = ends[chosen] - n
-    ends = np.cumsum(n)
-    return values[np.repeat(starts - (ends - n), n) + np.arange(n.sum())], n
-
-
 class Encoder:
-    """Encodes lists of texts with one vocabulary."""
+    """Encodes lists of texts with one vocabulary, and remembers the chunks between white space that it has met."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
+        self.known: dict[str, bytes] = {}
+        self.known_characters = 0
         self.words = regex.compile(vocabulary.split.replace(r"\s", _WHITE_SPACE))
         self.spaces = regex.compile(f"[{_WHITE_SPACE}]+")
         self.controls = regex.compile("[\x1c-\x1f]")  # white space to str.split, not to the vocabulary
@@ -149,27 +146,32 @@ class Encoder:
         return self.spaces.split(text) if self.controls.search(text) else text.split()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The token ids of every text. Words are found, and merged, once per distinct chunk."""
+        """The token ids of every text."""
+        return [np.frombuffer(packed, "<u4") for packed in self.encode_packed(texts)]
+
+    def encode_packed(self, texts: list[str]) -> list[bytes]:
+        """The token ids of every text, packed as little-endian 32-bit integers."""
         chunks = [self.chunks(t) for t in texts]
-        chunk_index = {c: i for i, c in enumerate(dict.fromkeys(chain.from_iterable(chunks)))}
-        words = [[c] if c[:1] == " " else self.words.findall(c) for c in chunk_index]
-        word_index = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(words)))}
-        if not word_index:
-            return [np.empty(0, np.uint32) for _ in texts]
-        ids, sizes = encode_words([w.encode("utf-8", "replace") for w in word_index], self.vocabulary)
+        if self.known_characters > _KNOWN_CHARACTERS:
+            self.known, self.known_characters = {}, 0
+        new = list(set(chain.from_iterable(chunks)).difference(self.known))
+        self.known.update(zip(new, self._encode_chunks(new), strict=True))
+        self.known_characters += sum(map(len, new))
+        return [b"".join(map(self.known.__getitem__, c)) for c in chunks]
+
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        """The packed token ids of every chunk. Words are merged once, however many chunks have them."""
+        words = [[c] if c[:1] == " " else self.words.findall(c) for c in chunks]
+        distinct = list(dict.fromkeys(chain.from_iterable(words)))
+        if not distinct:
+            return [b""] * len(chunks)
+        ids, sizes = encode_words([w.encode("utf-8", "replace") for w in distinct], self.vocabulary)
+        data, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(sizes)).tolist()
+        packed = {w: data[start:end] for w, start, end in zip(distinct, [0, *ends], ends)}
         for text, i in self.vocabulary.special.items():
-            at = word_index.get(f" {text}")
-            if at is not None:  # one id instead of the pieces of its spelling
-                start = int(sizes[:at].sum())
-                ids = np.concatenate([ids[:start], [i], ids[start + sizes[at] :]])
-                sizes[at] = 1
-        flat = np.fromiter(map(word_index.__getitem__, chain.from_iterable(words)), np.int64)
-        ids, sizes = _gather(ids, np.cumsum(sizes), sizes, flat)
-        ends = np.append(0, np.cumsum(sizes))
-        bounds = np.append(0, np.cumsum(np.fromiter(map(len, words), np.int64, len(words))))
-        sizes = np.diff(ends[bounds])
-        ids, chunk_ends = ids.astype(np.uint32), ends[bounds][1:]
-        return [_gather(ids, chunk_ends, sizes, np.fromiter(map(chunk_index.__getitem__, c), np.int64, len(c)))[0] for c in chunks]
+            if f" {text}" in packed:  # one id instead of the pieces of its spelling
+                packed[f" {text}"] = i.to_bytes(4, "little")
+        return [b"".join(map(packed.__getitem__, w)) for w in words]
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -186,8 +188,8 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc
         encoder = Encoder(Vocabulary(**shared.value))
         for batch in batches:
             for piece in text_pieces(batch, 1, 1 << 20):
-                ids = encoder.encode([t or "" for t in piece.column(1).to_pylist()])
-                columns = [piece.column(0), pa.array([len(x) for x in ids], pa.int64()), pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())]
+                ids = encoder.encode_packed([t or "" for t in piece.column(1).to_pylist()])
+                columns = [piece.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "tokens"])
 
     out = docs.select(F.col(id_col), F.col(text_col)).mapInArrow(encode, f"id {id_type}, n_tokens bigint, tokens binary")
