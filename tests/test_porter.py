@@ -2,6 +2,7 @@
 
 import pytest
 
+from topiary.functions import stemming
 from topiary.functions.porter import porter_stem
 
 PAPER_EXAMPLES = {
@@ -46,3 +47,9 @@ def test_non_ascii_letters_are_consonants() -> None:
     # "ö" is a consonant, so "bö" + "ing" has no vowel in the stem and keeps its suffix.
     assert porter_stem("bröing") == "bröing"
     assert porter_stem("thorés") == "thoré"
+
+
+def test_memo_of_stems_stays_small():
+    for first in range(0, 300_000, 10_000):
+        stemming.stem_words([f"w{i}" for i in range(first, first + 10_000)])
+    assert len(stemming._process_memo()) <= 110_000
