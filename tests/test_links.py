@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +66,15 @@ def test_ranks_solve_their_equations(spark, data_root, links_per_part):
     assert n == articles.where("text is null or not text rlike '(?i)^\\\\s*#redirect\\\\s*:?\\\\s*\\\\[\\\\['").count()
 
 
+def test_ranks_are_not_broadcast_in_every_pass(spark, monkeypatch):
+    pages = spark.createDataFrame([(1, "a", "[[b]]"), (2, "b", "[[a]] [[c]]"), (3, "c", "")], "doc_id bigint, title string, text string")
+    plans, checkpoint = [], type(pages).checkpoint
+    monkeypatch.setattr(type(pages), "checkpoint", lambda df, *a: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or checkpoint(df, *a))
+    links.rank_articles(pages)
+    passes = [p for p in plans if "passed" in p]
+    assert passes and all(len(re.findall(r"\bJoin (?:Inner|LeftOuter)", p)) == p.count("strategy=merge") == 2 for p in passes)
+
+
 def test_links_between_articles(spark):
     rows = [
         (1, "A", "[[B]] [[B|again]] [[A]] [[R]] [[Gone]] [[Loop]]"), (2, "B", None), (3, "C", "[[Twice]]"), (4, "R", "#REDIRECT [[S]]"),

@@ -121,7 +121,7 @@ def rank_articles(articles: DataFrame, damping: float = 0.85, tolerance: float =
     parts = F.ceil(F.col("out_links") / links_per_part).cast("int")
     placed = links.join(out_links.select(F.col("doc_id").alias("source"), parts.alias("parts")), "source")
     placed = placed.select("source", F.pmod(F.xxhash64("target"), "parts").cast("int").alias("part"), "target")
-    placed = placed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "source", "part").persist(StorageLevel.MEMORY_AND_DISK)
+    placed = placed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "source", "part").sortWithinPartitions("source", "part").persist(StorageLevel.MEMORY_AND_DISK)
 
     ranks = nodes.select("doc_id", "out_links", F.lit(1 / n).alias("rank"))
     idle_rank, change = idle / n, 1.0
@@ -129,9 +129,10 @@ def rank_articles(articles: DataFrame, damping: float = 0.85, tolerance: float =
         given = ranks.where("out_links > 0").select(
             F.col("doc_id").alias("source"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), (F.col("rank") / F.col("out_links")).alias("share")
         )
-        passed = placed.join(given, ["source", "part"]).groupBy(F.col("target").alias("doc_id")).agg(F.sum("share").alias("passed"))
+        # Merged in every pass: a broadcast would send all ranks through the driver each time.
+        passed = placed.join(given.hint("merge"), ["source", "part"]).groupBy(F.col("target").alias("doc_id")).agg(F.sum("share").alias("passed"))
         rank = F.lit((1 - damping + damping * idle_rank) / n) + damping * F.coalesce("passed", F.lit(0.0))
-        ranks = ranks.withColumnRenamed("rank", "before").join(passed, "doc_id", "left").select("doc_id", "out_links", rank.alias("rank"), "before").checkpoint()
+        ranks = ranks.withColumnRenamed("rank", "before").join(passed.hint("merge"), "doc_id", "left").select("doc_id", "out_links", rank.alias("rank"), "before").checkpoint()
         idle_rank, change = ranks.agg(F.sum(F.when(F.col("out_links") == 0, F.col("rank")).otherwise(0.0)), F.sum(F.abs(F.col("rank") - F.col("before")))).first()
         ranks = ranks.drop("before")
     placed.unpersist()
