@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from topiary.operators import topics as tp
+from topiary.operators import topics_em
 from topiary.operators import vocabulary as vb
 from topiary.operators.topics_em import fit_lda_em
 
@@ -84,6 +86,18 @@ def test_em_weights_ignore_input_partitioning(spark, tmp_path):
     assert all(abs(s - 1) < 1e-9 for s in sums.values())
 
 
+def test_em_documents_are_updated_in_small_groups(monkeypatch):
+    rng, sizes, mixtures = np.random.default_rng(3), [], topics_em._mixtures
+    rows, terms = np.repeat(np.arange(60), 50), rng.integers(0, 40, 3000)
+    case = rows, terms, rng.integers(1, 4, 3000).astype(float), topics_em._start(40, 4, 1), 2.0
+    together = topics_em.expect(*case)
+    monkeypatch.setattr(topics_em, "_MIXTURE_ENTRIES", 120)
+    monkeypatch.setattr(topics_em, "_mixtures", lambda starts, weights, *a: sizes.append(len(weights)) or mixtures(starts, weights, *a))
+    apart = topics_em.expect(*case)
+    assert sizes == [100] * 30
+    assert np.array_equal(together[0], apart[0]) and together[1] == apart[1]
+
+
 def test_em_resumes_and_its_posterior_never_falls(spark, tmp_path):
     terms = planted_corpus(spark).unionByName(spark.createDataFrame([(1000, []), (1001, ["axaa"])], "doc_id bigint, terms array<string>"))
     vocab = vb.build_vocabulary(terms).cache()
