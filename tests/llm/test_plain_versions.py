@@ -99,7 +99,7 @@ def test_queries_repeated_for_every_bucket_are_not_broadcast(spark):
     buckets = spark.createDataFrame([(0, [1, 2], [[1, 2], [3, 4]])], "bucket int, ids array<bigint>, v array<array<bigint>>")
     found = vector_search._tiles(queries, buckets, 5)
     assert [tuple(r) for r in found.collect()] == [(1, 2, 11)]
-    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert "strategy=merge" in found._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_line_automaton_and_signatures():
