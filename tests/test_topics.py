@@ -59,6 +59,18 @@ def test_mixtures_sum_to_one(spark):
         assert abs(sum(r.weights) - 1) < 1e-6
 
 
+def test_likelihood_follows_from_the_mixtures(spark, monkeypatch):
+    terms = planted_corpus(spark).unionByName(spark.createDataFrame([(1000, []), (1001, ["axaa"])], "doc_id bigint, terms array<string>"))
+    model, vectors = _model(spark, terms, k=3)
+    expected = model.model.logLikelihood(vectors)
+    # Spark's own method works out the whole topic matrix again for every document, so the report must do without it.
+    monkeypatch.setattr(type(model.model), "logLikelihood", None)
+    found = tp.log_perplexity(model, vectors, 20_001).first()
+    assert found.log_likelihood == pytest.approx(expected, rel=1e-4)
+    assert found.log_perplexity == pytest.approx(-found.log_likelihood / 20_001, rel=1e-12)
+    assert np.isfinite(tp.log_likelihood(model, vectors.limit(0)))
+
+
 def test_one_document_trains_and_empty_corpus_fails(spark):
     one = spark.createDataFrame([(1, ["a", "b", "a"])], "doc_id bigint, terms array<string>")
     model, _ = _model(spark, one, k=2, partitions=2)
