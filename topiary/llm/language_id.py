@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -23,16 +23,18 @@ from topiary.llm.tokens import text_pieces
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
-_WORD = re.compile(r"[^\W\d_]+")
 _MIN_PIECE = 1 << 20
+# Listing the letters makes the search about twice as fast as describing them by classes of characters. Beyond
+# U+FFFF, where a list would slow it down again, every character is taken for a letter at first.
+_WORD = re.compile(f"[{''.join(c for c in map(chr, range(1 << 16)) if c.isalpha())}\U00010000-\U0010ffff]+")
 
 
 def words(text: str | None) -> list[str]:
     """Runs of letters, lower-cased."""
-    found = _WORD.findall(text.lower()) if text else []
-    if all(map(str.isalpha, found)):
+    text = text.lower() if text else ""
+    found = _WORD.findall(text)
+    if text.isascii() or all(map(str.isalpha, found)):
         return found
-    # Signs such as superscripts and fractions are no digits to the pattern, but no letters either.
     return "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
 
 
@@ -61,21 +63,25 @@ class LanguageModel:
     def score_words(self, words: list[str]) -> np.ndarray:
         """One row of scores per word; words without any known n-gram score 0 in all languages."""
         out = np.zeros((len(words), len(self.languages)))
-        unseen = _fill(out, range(len(words)), [[w] for w in words], self.words)
+        found = list(map(self.words.get, words))
+        known = [i for i, s in enumerate(found) if s is not None]
+        if known:
+            out[known] = np.concatenate([found[i] for i in known]).reshape(len(known), -1)
+        unseen = [i for i, s in enumerate(found) if s is None]
         for n in range(LONGEST_GRAM, 0, -1):
             unseen = _fill(out, unseen, [grams(words[i], n) for i in unseen], self.grams[n - 1])
         return out
 
 
-def _fill(out: np.ndarray, rows: Iterable[int], items: list[list[str]], table: dict[str, np.ndarray]) -> list[int]:
+def _fill(out: np.ndarray, rows: list[int], items: list[list[str]], table: dict[str, np.ndarray]) -> list[int]:
     """Set each row to the mean score of its items that ``table`` knows; return the rows without any."""
-    found = [[s for x in own if (s := table.get(x)) is not None] for own in items]
-    sizes = np.array([len(f) for f in found], np.int64)
+    found = [[s for s in map(table.get, own) if s is not None] for own in items]
+    sizes = np.fromiter(map(len, found), np.int64, len(found))
     hit = sizes > 0
     if hit.any():
         starts = np.cumsum(sizes[hit]) - sizes[hit]
-        sums = np.add.reduceat(np.array(list(chain.from_iterable(found))), starts, axis=0)
-        out[np.array(rows)[hit]] = sums / sizes[hit][:, None]
+        scores = np.concatenate(list(chain.from_iterable(found))).reshape(-1, out.shape[1])
+        out[np.array(rows)[hit]] = np.add.reduceat(scores, starts, axis=0) / sizes[hit][:, None]
     return [row for row, known in zip(rows, hit.tolist(), strict=True) if not known]
 
 
@@ -136,16 +142,17 @@ def train(
 
 def judge(texts: list[str | None], model: LanguageModel) -> tuple[list[str], list[float]]:
     """The likeliest language of each text, and its share of the evidence."""
-    found_words = [words(t) for t in texts]
-    index = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(found_words)))}
+    index: defaultdict[str, int] = defaultdict()
+    index.default_factory = index.__len__  # numbers every new word
+    places = [np.fromiter(map(index.__getitem__, found), np.int64, len(found)) for found in map(words, texts)]
     table = model.score_words(list(index)) if model.languages else None
     names, scores = [], []
-    for found in found_words:
-        if not found or table is None:
+    for found in places:
+        if not len(found) or table is None:
             names.append(UNDETERMINED)
             scores.append(0.0)
             continue
-        total = model.prior + table[np.fromiter(map(index.__getitem__, found), np.int64, len(found))].sum(axis=0)
+        total = model.prior + table[found].sum(axis=0)
         best = int(total.argmax())
         names.append(model.languages[best])
         scores.append(float(1 / np.exp(total - total[best]).sum()))
