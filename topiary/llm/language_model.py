@@ -202,6 +202,17 @@ class _Block:
             self.places += places
 
 
+def _order(keys: np.ndarray) -> np.ndarray:
+    """Places of numbers from 0 on in rising order.
+
+    Sorting the numbers with their places as last bits is several times faster than ``np.argsort``, where both fit.
+    """
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(keys)
+    return np.sort(keys << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+
+
 def _one_of_each(names: np.ndarray, where: np.ndarray) -> np.ndarray:
     """A place of every different name among those that ``where`` marks."""
     place = np.full(names.max(initial=0) + 1, -1)
@@ -219,6 +230,7 @@ class Automaton:
 
     def __init__(self, names: list[np.ndarray], counts: list[np.ndarray], corpus: CorpusCounts, mass: float):
         self.words = names[0]
+        self.width = int(self.words.max(initial=0)) + 1  # an arc's key is its state times this, plus its word
         states = [np.zeros(len(self.words), np.int64)]  # for each length, the state that the last words are in
         failure, price, size = [np.zeros(1, np.int64)], [np.zeros(1)], 1
         for name, count in zip(names[:-1], counts, strict=False):
@@ -238,17 +250,17 @@ class Automaton:
         for k in range(1, len(names)):
             p = (counts[k] + mass * p) / (np.append(0, counts[k - 1][:-1]) + mass)
             one = _one_of_each(names[k], counts[k] > 0)
-            arcs.append((states[k][one - 1] << 32 | self.words[one], p[one], states[min(k + 1, len(states) - 1)][one]))
+            arcs.append((states[k][one - 1] * self.width + self.words[one], p[one], states[min(k + 1, len(states) - 1)][one]))
         keys, weights, targets = (np.concatenate(x) for x in zip(*arcs, strict=True))
-        order = np.argsort(keys)
+        order = _order(keys)
         self.arcs, self.weights, self.targets = keys[order], np.log10(weights[order]), targets[order]
 
     def step(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read one word from each state: the states reached, and the logarithms gathered on the way."""
         states, gained, still = states.copy(), np.zeros(len(states)), np.arange(len(states))
         while len(still):
-            keys = states[still] << 32 | words[still]
-            order = np.argsort(keys)  # searching in order stays within the processor's cache
+            keys = states[still] * self.width + words[still]
+            order = _order(keys)  # searching in order stays within the processor's cache
             keys, still = keys[order], still[order]
             at = np.minimum(np.searchsorted(self.arcs, keys), len(self.arcs) - 1)
             found = self.arcs[at] == keys

@@ -24,9 +24,12 @@ _BYTE[65:91] = _BYTE[97:123]
 _RADIX = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_RADIX, -1, 2**64)
 
-# Texts are hashed in pieces of about this many bytes, which bounds the working arrays.
+# Batches are cut into pieces of about this many bytes, which bounds the arrays that callers work with.
 PIECE_BYTES = 4 << 20
 
+# Texts are hashed about this many bytes at a time, so that the working arrays stay within a core's cache.
+HASHED_BYTES = 1 << 16
+
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all their bits (the splitmix64 finaliser)."""
@@ -71,7 +74,7 @@ def _piece_tokens(data: np.ndarray, ends: np.ndarray, powers: np.ndarray, invers
     return Tokens(hashes, np.diff(np.searchsorted(first, np.concatenate(([0], ends)))))
 
 
-def tokenize(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Tokens:
+def tokenize(texts: pa.Array, piece_bytes: int = HASHED_BYTES) -> Tokens:
     """Tokens of every text of an Arrow string array; a null text has none."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
