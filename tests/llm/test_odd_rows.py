@@ -112,6 +112,12 @@ def test_mixture_keeps_columns_named_like_its_own(spark, docs):
     assert {tuple(r) for r in mixed.select(*names).collect()} == {tuple(names)}
 
 
+def test_mixture_is_planned_without_the_steps_before_it(docs):
+    mixed = mixing.mix_sources(docs, ["lang", "source"])
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "InMemoryTableScan" not in plan
+
+
 def test_quality_without_labels_is_even(docs):
     labels = docs.select("doc_id", F.lit(None).cast("int").alias("quality"))
     for known in (labels, labels.where("false")):

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topiary.llm.expressions import words
+from topiary.session import checkpoint_root
 
 #: Tables with one row per leaf are sent to all tasks up to this size; larger ones are joined by a shuffle.
 BROADCAST_LEAVES = 200_000
@@ -102,7 +103,11 @@ def mix_sources(
     level form a node named ''. Documents without words, null texts among them, carry no tokens and are left out.
     Rows that repeat an id are used alike, an empty table gives an empty result, and all columns are returned; ``n_tokens``
     and ``copies`` replace columns of these names.
+
+    What is found for each leaf is checkpointed at every step. Each step reads it more than once, and a plan that repeats
+    all steps before it takes hundreds of megabytes where the job is planned.
     """
+    checkpoint_root(docs.sparkSession)
     names = [f"_level{i}" for i in range(len(levels))]
     level = {n: F.coalesce(F.col(c).cast("string"), F.lit("")) for n, c in zip(names, levels, strict=True)}
     # The table's own columns go by number until the end, so that none clashes with a column made here.
@@ -111,14 +116,14 @@ def mix_sources(
     counted = docs.select(*[F.col(c).alias(o) for c, o in own.items()], *[c.alias(n) for n, c in level.items()], n_tokens).where("n_tokens > 0")
     slim = counted.select(F.col(own[id_col]).alias("_id"), *names, "n_tokens").persist()
 
-    leaves = slim.groupBy(*names).agg(F.sum("n_tokens").alias("_tokens"))
+    leaves = slim.groupBy(*names).agg(F.sum("n_tokens").alias("_tokens")).checkpoint()
     leaves = leaf_budgets(leaves, names, weights or {}, budget, max_epochs, temperature, unlisted_share)
     leaves = leaves.select(*names, F.floor(F.col("_budget") / F.col("_tokens") + 1e-9).alias("_epochs"), "_budget", "_tokens")
-    leaves = leaves.withColumn("_rest", F.greatest(F.lit(0.0), F.col("_budget") - F.col("_epochs") * F.col("_tokens"))).select(*names, "_epochs", "_rest").persist()
+    leaves = leaves.withColumn("_rest", F.greatest(F.lit(0.0), F.col("_budget") - F.col("_epochs") * F.col("_tokens"))).select(*names, "_epochs", "_rest").checkpoint()
     small = leaves.count() <= BROADCAST_LEAVES
 
-    def with_leaf(rows: DataFrame, table: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(table) if small else table, names)
+    def with_leaf(rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        return rows.join(F.broadcast(table) if small else table, names, how)
 
     def order_key(of: str) -> Column:
         return F.xxhash64(F.col(of), F.lit(seed), F.col("_epochs"))
@@ -127,12 +132,13 @@ def mix_sources(
     keyed = with_leaf(slim, leaves).withColumn("_key", order_key("_id")).withColumn("_bucket", F.shiftright("_key", _BITS))
     sums = keyed.groupBy(*names, "_bucket", "_rest").agg(F.sum("n_tokens").alias("_n"))
     so_far = F.sum("_n").over(Window.partitionBy(*names).orderBy("_bucket"))
-    ends = sums.withColumn("_until", so_far).where("_until > _rest").groupBy(*names).agg(F.min(F.struct("_bucket", (F.col("_until") - F.col("_n")).alias("before"))).alias("_end"))
+    ends = sums.withColumn("_until", so_far).where("_until > _rest").groupBy(*names).agg(F.min(F.struct("_bucket", (F.col("_until") - F.col("_n")).alias("before"))).alias("_end")).checkpoint()
     last = with_leaf(keyed, ends).where("_bucket = _end._bucket")
     running = F.sum("n_tokens").over(Window.partitionBy(*names).orderBy("_key", "_id"))
     inside = last.withColumn("_until", F.col("_end.before") + running).where("_until - n_tokens / 2 <= _rest")
     cuts = inside.groupBy(*names).agg(F.max("_key").alias("_cut"))
-    plan = leaves.join(ends.select(*names, F.col("_end._bucket").alias("_last")), names, "left").join(cuts, names, "left")
+    plan = with_leaf(with_leaf(leaves, ends.select(*names, F.col("_end._bucket").alias("_last")), "left"), cuts, "left").checkpoint()
+    slim.unpersist()
 
     out = with_leaf(counted, plan).withColumn("_key", order_key(own[id_col]))
     partly = F.coalesce((F.shiftright("_key", _BITS) < F.col("_last")) | (F.col("_key") <= F.col("_cut")), F.lit(False))
