@@ -1,5 +1,6 @@
 """Porter stemmer: the paper's examples and the published program's own variations."""
 
+import pyarrow as pa
 import pytest
 
 from topiary.functions import stemming
@@ -53,3 +54,12 @@ def test_memo_of_stems_stays_small():
     for first in range(0, 300_000, 10_000):
         stemming.stem_words([f"w{i}" for i in range(first, first + 10_000)])
     assert len(stemming._process_memo()) <= 110_000
+
+
+def test_a_batch_of_many_words_is_stemmed_in_pieces():
+    # Made-up words, no two alike but the last of each document.
+    batch = pa.array([None, [], *([f"v{i}x{j}" for j in range(250)] + ["cats", None] for i in range(1_000))], pa.list_(pa.string()))
+    pieces = list(stemming.stem_arrow_pieces(batch))
+    assert max(map(len, pieces)) <= 500 and len(stemming._process_memo()) <= 120_000
+    found = pa.concat_arrays(pieces).to_pylist()
+    assert found[:2] == [None, []] and found[2:] == [[porter_stem(w) for w in words[:-1]] + [None] for words in batch.to_pylist()[2:]]
